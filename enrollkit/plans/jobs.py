@@ -1,33 +1,101 @@
 """Runnable jobs: each takes a session and the folder holding the source tables
-and returns the job's result as a DataFrame (lazily; nothing is collected).
+and returns the job's result as a DataFrame.
 
-These are the packaged report queries with their default parameters. Each
-composes the operators of ``enrollkit.operators``; parameterised forms are the
-operator functions themselves.
+These are the packaged report queries with their default parameters (no
+dashboard filter, report date 2025-06-15 for the usage reports, the current
+time as the clock). Each composes the operators of ``enrollkit.operators``;
+the operator functions take the parameters for other settings.
+
+Jobs that publish or export write under ``output_root(spark)``, in a folder per
+source location, and return what they wrote, read back.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+from datetime import date, datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from enrollkit.config import ReportConfig
-from enrollkit.operators import enrich, orders
+from enrollkit.config import FilterState, ReportConfig
+from enrollkit.operators import (analysis, chains, dashboard, enrich, metrics_panel, orders,
+                                 profile, quality, usage)
+from enrollkit.plans import publishing
+from enrollkit.schema import DETAIL, LOADED_DETAIL
+from enrollkit.session import output_root
+from enrollkit.sinks import exports
+from enrollkit.sinks.current_table import CurrentOrdersTable
+from enrollkit.sinks.publish import Output, publish, read_current
+from enrollkit.sinks.snapshot import cached_snapshot
+from enrollkit.sources.report_grid import load_enrollments as load_tabs
 from enrollkit.sources.tables import read_table, scan_sources
 
+USAGE_DAY = date(2025, 6, 15)
+
+
+def _now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def _root(spark: SparkSession, location: str) -> str:
+    """Output folder for one source location."""
+    tail = re.sub(r"[^A-Za-z0-9_.-]+", "_", location.rstrip("/").split("/")[-1])
+    digest = hashlib.sha1(location.encode()).hexdigest()[:8]
+    return f"{output_root(spark)}/{tail}-{digest}"
+
+
+def _exports(spark: SparkSession, location: str) -> str:
+    return f"{_root(spark, location)}/exports"
+
+
+# Orders ---------------------------------------------------------------------
 
 def current_orders(spark: SparkSession, location: str) -> DataFrame:
-    """The current version of every order."""
-    return orders.current_orders(read_table(spark, location, "order_fact"))
+    """Upsert the order feed into the current-orders table and return the table."""
+    table = CurrentOrdersTable(_root(spark, location))
+    feed = read_table(spark, location, "order_fact")
+    table.merge(feed, change_id=f"feed-{hashlib.sha1(location.encode()).hexdigest()[:12]}", now=_now())
+    return table.read(spark)
 
 
 def qualifying_orders(spark: SparkSession, location: str) -> DataFrame:
     """Current orders that pass the report's eligibility tests."""
-    return orders.qualifying_orders(current_orders(spark, location), ReportConfig())
+    cur = orders.current_orders(read_table(spark, location, "order_fact"))
+    return orders.qualifying_orders(cur, ReportConfig())
 
 
 def exam_category_mapping(spark: SparkSession, location: str) -> DataFrame:
     """Normalised exam category and owner of every current order."""
-    return orders.exam_category_mapping(current_orders(spark, location), ReportConfig())
+    cur = orders.current_orders(read_table(spark, location, "order_fact"))
+    return orders.exam_category_mapping(cur, ReportConfig())
+
+
+def unmapped_categories(spark: SparkSession, location: str) -> DataFrame:
+    """Exam categories of qualifying orders that no owner covers."""
+    return analysis.unmapped_categories(orders.current_orders(read_table(spark, location, "order_fact")))
+
+
+def owner_monthly_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """Orders, upgrades and revenue per month, owner and exam category."""
+    return analysis.owner_monthly_revenue(orders.current_orders(read_table(spark, location, "order_fact")))
+
+
+def upgrade_chain_roots(spark: SparkSession, location: str) -> DataFrame:
+    """Root purchase of every upgrade chain."""
+    return chains.upgrade_chain_roots(orders.current_orders(read_table(spark, location, "order_fact")))
+
+
+def late_order_arrivals(spark: SparkSession, location: str) -> DataFrame:
+    """Late and revised order rows per month of order time."""
+    return quality.late_order_arrivals(read_table(spark, location, "order_fact"))
+
+
+def source_validation(spark: SparkSession, location: str) -> DataFrame:
+    """Rows of the order sources that break the enrichment's assumptions."""
+    sources = scan_sources(spark, location)
+    return quality.source_validation(sources, orders.current_orders(sources.order_fact))
 
 
 def addon_totals(spark: SparkSession, location: str) -> DataFrame:
@@ -41,11 +109,282 @@ def plan_eligibility(spark: SparkSession, location: str) -> DataFrame:
                                    read_table(spark, location, "batches"))
 
 
-def enrollment_detail(spark: SparkSession, location: str) -> DataFrame:
-    """The 17-column enrollment detail."""
+# Enrollment report ----------------------------------------------------------
+
+def _detail(spark: SparkSession, location: str) -> DataFrame:
     return enrich.enrollment_detail(scan_sources(spark, location), ReportConfig())
 
 
+def enrollment_detail(spark: SparkSession, location: str) -> DataFrame:
+    """Build the 17-column detail, store it as a table and return the stored rows."""
+    out = Output(_root(spark, location), "enrollment_detail_table")
+    publish(_detail(spark, location), out, title="Enrollment Detail", label="all", now=_now())
+    return read_current(spark, out, DETAIL)
+
+
 def enrollment_summary_report(spark: SparkSession, location: str) -> DataFrame:
     """The flagship enrollment summary, sorted."""
     return enrich.enrollment_summary_report(scan_sources(spark, location), ReportConfig())
+
+
+def category_revision_impact(spark: SparkSession, location: str) -> DataFrame:
+    """Daily detail rows and revenue at current versus first order versions."""
+    sources = scan_sources(spark, location)
+    args = (sources.store_orders, sources.batch_plans, sources.batches)
+    current = enrich.detail_from_orders(orders.current_orders(sources.order_fact), *args)
+    first = enrich.detail_from_orders(orders.first_orders(sources.order_fact), *args)
+    return analysis.category_revision_impact(current, first)
+
+
+def upgrade_share_by_exam(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.upgrade_share_by_exam(_detail(spark, location))
+
+
+def addon_attach_rate_by_batch(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.addon_attach_rate_by_batch(_detail(spark, location))
+
+
+def coupon_usage(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.coupon_usage(_detail(spark, location))
+
+
+def enrollment_lead_days(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.enrollment_lead_days(_detail(spark, location))
+
+
+def tier_mix_by_batch(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.tier_mix_by_batch(_detail(spark, location))
+
+
+def labeled_daily_revenue(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.labeled_daily_revenue(_detail(spark, location))
+
+
+def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.approx_order_value_quantiles(_detail(spark, location))
+
+
+def detail_preview(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.detail_preview(_detail(spark, location))
+
+
+def batch_engagement(spark: SparkSession, location: str) -> DataFrame:
+    """Enrollments and revenue per batch beside its viewers and watch time."""
+    clean, _ = usage.clean_video_stats(read_table(spark, location, "video_stats"))
+    return analysis.batch_engagement(_detail(spark, location), clean)
+
+
+# Publishing -----------------------------------------------------------------
+
+def summary_report_publish(spark: SparkSession, location: str) -> DataFrame:
+    summary = enrich.enrollment_summary_report(scan_sources(spark, location), ReportConfig())
+    return publishing.publish_summary(summary, _root(spark, location), _now())
+
+
+def monthly_detail_publish(spark: SparkSession, location: str) -> DataFrame:
+    return publishing.publish_monthly_detail(_detail(spark, location), _root(spark, location), _now())
+
+
+def dated_detail_publish(spark: SparkSession, location: str) -> DataFrame:
+    now = _now()
+    sources = scan_sources(spark, location)
+    publishing.require_unique_batches(sources)
+    report_date = publishing.resolve_report_date("today", now)
+    return publishing.publish_dated_detail(enrich.enrollment_detail(sources), _root(spark, location),
+                                           report_date, now)
+
+
+def daily_refresh(spark: SparkSession, location: str) -> DataFrame:
+    return publishing.daily_refresh(scan_sources(spark, location), _root(spark, location), _now())
+
+
+def video_day_extract(spark: SparkSession, location: str) -> DataFrame:
+    now = _now()
+    day = publishing.resolve_report_date("specific", now, specific=USAGE_DAY)
+    return publishing.publish_video_day(read_table(spark, location, "video_stats"),
+                                        _root(spark, location), day, now)
+
+
+# Dashboard ------------------------------------------------------------------
+
+def _filtered(spark: SparkSession, location: str, state: FilterState = FilterState()) -> DataFrame:
+    return dashboard.filter_enrollments(_detail(spark, location), state)
+
+
+def _with_anchor(spark: SparkSession, location: str, state: FilterState = FilterState()):
+    filtered = _filtered(spark, location, state)
+    return filtered, dashboard.trailing_anchor(filtered, state)
+
+
+def filter_enrollments(spark: SparkSession, location: str) -> DataFrame:
+    return _filtered(spark, location)
+
+
+def kpi_cards(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.kpi_cards(*_with_anchor(spark, location))
+
+
+def top_batches(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.top_batches(_filtered(spark, location))
+
+
+def daily_enrollment(spark: SparkSession, location: str) -> DataFrame:
+    """Enrollments per date of the trailing week; exported as CSV when not empty."""
+    result = dashboard.daily_enrollment(*_with_anchor(spark, location))
+    exports.export_csv(result, _exports(spark, location), "last_7_days", _now(), skip_empty=True)
+    return result
+
+
+def daily_revenue(spark: SparkSession, location: str) -> DataFrame:
+    result = dashboard.daily_revenue(*_with_anchor(spark, location))
+    exports.export_csv(result, _exports(spark, location), "revenue_trend", _now(), skip_empty=True)
+    return result
+
+
+def daily_enrollment_by_batch(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.daily_enrollment_by_batch(*_with_anchor(spark, location))
+
+
+def exam_distribution(spark: SparkSession, location: str) -> DataFrame:
+    result = dashboard.exam_distribution(_filtered(spark, location))
+    exports.export_csv(result, _exports(spark, location), "exam_distribution", _now(), skip_empty=True)
+    return result
+
+
+def eligibility_distribution(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.eligibility_distribution(_filtered(spark, location))
+
+
+def average_order_value(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.average_order_value(_filtered(spark, location))
+
+
+def top_exams_by_revenue(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.top_exams_by_revenue(_filtered(spark, location))
+
+
+def revenue_by_exam(spark: SparkSession, location: str) -> DataFrame:
+    result = dashboard.revenue_by_exam(_filtered(spark, location))
+    exports.export_csv(result, _exports(spark, location), "revenue_by_exam", _now(), skip_empty=True)
+    return result
+
+
+def enrollment_by_batch(spark: SparkSession, location: str) -> DataFrame:
+    result = dashboard.enrollment_by_batch(_filtered(spark, location))
+    exports.export_csv(result, _exports(spark, location), "overall_enrollment", _now())
+    return result
+
+
+def batch_summary(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.batch_summary(_filtered(spark, location))
+
+
+def summary_totals(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.summary_totals(_filtered(spark, location))
+
+
+def batch_summary_export(spark: SparkSession, location: str) -> DataFrame:
+    result = dashboard.batch_summary_export(_filtered(spark, location))
+    exports.export_csv(result, _exports(spark, location), "batch_summary", _now())
+    return result
+
+
+def facet_values(spark: SparkSession, location: str) -> DataFrame:
+    """Batch-name options (no search term)."""
+    return dashboard.facet_values(_detail(spark, location), "name", "")
+
+
+def dashboard_metrics(spark: SparkSession, location: str) -> DataFrame:
+    """All seven dashboard panels for the default filter, in long format."""
+    return metrics_panel.dashboard_metrics(_detail(spark, location), FilterState())
+
+
+def json_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    """Filtered rows saved as JSON lines and read back."""
+    path = exports.write_json_snapshot(_filtered(spark, location), _exports(spark, location), _now())
+    return exports.read_json_snapshot(spark, path, DETAIL)
+
+
+def export_full_data(spark: SparkSession, location: str) -> DataFrame:
+    """Every filtered row exported as CSV, read back and typed again."""
+    path = exports.export_csv(_filtered(spark, location), _exports(spark, location), "full_data", _now())
+    return exports.read_csv_export(spark, path, DETAIL)
+
+
+# Report tabs ----------------------------------------------------------------
+
+def load_enrollments(spark: SparkSession, location: str) -> DataFrame:
+    return load_tabs(read_table(spark, location, "report_lines")).rows
+
+
+def report_header_detection(spark: SparkSession, location: str) -> DataFrame:
+    from enrollkit.sources.report_grid import report_header_detection as detect
+    return detect(read_table(spark, location, "report_lines"))
+
+
+def dataset_profile(spark: SparkSession, location: str) -> DataFrame:
+    return profile.dataset_profile(load_enrollments(spark, location))
+
+
+def cardinality_profile(spark: SparkSession, location: str) -> DataFrame:
+    return profile.cardinality_profile(load_enrollments(spark, location))
+
+
+def cached_enrollment_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    """The cleaned tab table, served from a snapshot younger than 300 seconds."""
+    out = Output(_root(spark, location), "enrollment_snapshot")
+    return cached_snapshot(spark, lambda: load_enrollments(spark, location), out, LOADED_DETAIL,
+                           now=_now())
+
+
+# Usage ----------------------------------------------------------------------
+
+def clean_video_stats(spark: SparkSession, location: str) -> DataFrame:
+    """Deduplicate viewing records; store clean and quarantined records; return the clean ones."""
+    clean, quarantined = usage.clean_video_stats(read_table(spark, location, "video_stats"))
+    root, now = _root(spark, location), _now()
+    publish(quarantined, Output(root, "video_stats_quarantine"), title="quarantine", label="all", now=now)
+    out = Output(root, "video_stats_clean")
+    publish(clean, out, title="clean video stats", label="all", now=now)
+    return read_current(spark, out, clean.schema)
+
+
+def _clean_views(spark: SparkSession, location: str) -> DataFrame:
+    return usage.clean_video_stats(read_table(spark, location, "video_stats"))[0]
+
+
+def daily_usage_series(spark: SparkSession, location: str) -> DataFrame:
+    return usage.daily_usage_series(_clean_views(spark, location))
+
+
+def batch_watch_time(spark: SparkSession, location: str) -> DataFrame:
+    return usage.batch_watch_time(_clean_views(spark, location))
+
+
+def platform_daily_sessions(spark: SparkSession, location: str) -> DataFrame:
+    return usage.platform_daily_sessions(read_table(spark, location, "user_activity"))
+
+
+def daily_active_viewers(spark: SparkSession, location: str) -> DataFrame:
+    return usage.daily_active_viewers(read_table(spark, location, "user_activity"),
+                                      read_table(spark, location, "video_stats"))
+
+
+def sessions_per_user(spark: SparkSession, location: str) -> DataFrame:
+    return usage.sessions_per_user(read_table(spark, location, "user_activity"), USAGE_DAY)
+
+
+def daily_usage_metrics(spark: SparkSession, location: str) -> DataFrame:
+    return usage.daily_usage_metrics(read_table(spark, location, "video_stats"), USAGE_DAY)
+
+
+def count_by_keys(spark: SparkSession, location: str) -> DataFrame:
+    return usage.count_by_keys(read_table(spark, location, "video_stats"), USAGE_DAY)
+
+
+def approx_daily_distinct_viewers(spark: SparkSession, location: str) -> DataFrame:
+    return usage.approx_daily_distinct_viewers(read_table(spark, location, "video_stats"))
+
+
+def approx_top_viewed_batches(spark: SparkSession, location: str) -> DataFrame:
+    return usage.approx_top_viewed_batches(read_table(spark, location, "video_stats"))

@@ -1,0 +1,69 @@
+"""The current-orders table: upserts keyed by orderid, newest ``updatedat`` wins.
+
+Each merge appends a change set (already reduced to one row per order) as a
+committed version of the ``current_orders`` output; reading resolves all change
+sets since the last compaction to the newest version per order. Because the
+resolution is "greatest updatedat wins", applying a change set twice, or change
+sets in any order, gives the same table: reruns after a stop are harmless, and
+an older version arriving late never replaces a newer one. ``compact`` folds the
+change sets into one new base version to keep reads short.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from enrollkit.operators.orders import current_orders
+from enrollkit.schema import ORDER_FACT
+from enrollkit.sinks.publish import Output, publish
+
+
+@dataclass(frozen=True)
+class CurrentOrdersTable:
+    root: str
+    name: str = "current_orders"
+
+    @property
+    def output(self) -> Output:
+        return Output(self.root, self.name)
+
+    def _live_paths(self, spark: SparkSession) -> list[str]:
+        manifests = [r.asDict() for r in self.output.manifests(spark).collect()]
+        bases = [m for m in manifests if m["label"] == "base"]
+        since = max((m["generated_at"], m["attempt"]) for m in bases) if bases else ("", "")
+        return [m["data_path"] for m in manifests
+                if (m["generated_at"], m["attempt"]) >= since]
+
+    def has_change(self, spark: SparkSession, change_id: str) -> bool:
+        return bool(self.output.committed(spark, change_id))
+
+    def merge(self, changes: DataFrame, change_id: str, now: datetime) -> bool:
+        """Upsert order rows; returns False when this change set was already applied."""
+        spark = changes.sparkSession
+        if self.has_change(spark, change_id):
+            return False
+        publish(current_orders(changes.select(*ORDER_FACT.names)), self.output,
+                title="current orders change", label="change", now=now, run_id=change_id,
+                part=change_id)
+        return True
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One row per orderid: its newest version across all change sets."""
+        paths = self._live_paths(spark)
+        if not paths:
+            return spark.createDataFrame([], ORDER_FACT)
+        return current_orders(spark.read.schema(ORDER_FACT).parquet(*paths))
+
+    def compact(self, spark: SparkSession, now: datetime) -> None:
+        """Write the resolved table as a new base version."""
+        publish(self.read(spark), self.output, title="current orders base", label="base",
+                now=now, run_id=f"compact-{now.isoformat()}", part="base")
+
+
+def latest_per_order(df: DataFrame) -> DataFrame:
+    """Newest row per orderid of a batch of order rows (exact copies collapse)."""
+    return current_orders(df.select(*ORDER_FACT.names)).select(*[F.col(c) for c in ORDER_FACT.names])
