@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from enrollkit.sinks.fs import exists
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("output", T.StringType()),
     T.StructField("part", T.StringType()),
@@ -64,10 +66,9 @@ class Output:
 
     def manifests(self, spark: SparkSession) -> DataFrame:
         """Every committed manifest row (one per output part)."""
-        try:
-            return spark.read.schema(MANIFEST_SCHEMA).json(f"{self.base}/_manifests/*")
-        except Exception:  # no manifest folder yet: nothing committed
+        if not exists(spark, f"{self.base}/_manifests"):
             return spark.createDataFrame([], MANIFEST_SCHEMA)
+        return spark.read.schema(MANIFEST_SCHEMA).json(f"{self.base}/_manifests/*")
 
     def current(self, spark: SparkSession) -> list[dict]:
         """The newest committed manifest of each part (manifests are tiny)."""

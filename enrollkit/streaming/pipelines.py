@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from enrollkit.config import ReportConfig
 from enrollkit.operators import enrich, usage
 from enrollkit.schema import DETAIL, VIDEO_STATS
+from enrollkit.sinks.fs import is_directory
 from enrollkit.sinks.current_table import CurrentOrdersTable, latest_per_order
 from enrollkit.sinks.publish import Output, publish
 from enrollkit.sources.tables import OrderSources
@@ -34,18 +35,11 @@ def _stream_id(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
-
-
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
     """A Parquet folder read as a stream of arriving files. A table stored as a
     single file is streamed from its folder, filtered to that file name."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(folder or "/")
