@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing whitespace: spaces, tabs, line breaks, form feeds.
-# ``trim`` alone removes spaces only.
-_EDGE_WS = r"^\s+|\s+$"
+# Whitespace removed from both ends: space, tab, line feed, carriage return,
+# form feed, vertical tab. ``trim`` alone removes spaces only.
+WHITESPACE = " \t\n\r\f\u000b"
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove surrounding whitespace of every kind, like Python's ``str.strip``."""
-    return F.regexp_replace(col, _EDGE_WS, "")
+    """Remove surrounding whitespace (spaces, tabs, line breaks), like ``str.strip``."""
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def blank_to_null(col: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from enrollkit.config import TOP_BATCHES, TOP_EXAMS, TRAILING_DAYS, FilterState
 from enrollkit.functions.labels import to_crores
+from enrollkit.functions.text import strip_ws
 from enrollkit.operators.ranking import global_position
 
 
@@ -210,7 +211,7 @@ def facet_values(detail: DataFrame, facet: str, term: str = "") -> DataFrame:
         raise ValueError(f"unknown facet {facet!r}")
     values = detail.select(F.col(facet).alias("value")).filter(F.col("value").isNotNull())
     if facet == "plan":
-        cleaned = F.lower(F.regexp_replace(F.col("value"), r"^\s+|\s+$", ""))
+        cleaned = F.lower(strip_ws(F.col("value")))
         values = values.filter(~cleaned.isin("", "none"))
     needle = term.strip().lower()
     if needle:

@@ -57,8 +57,11 @@ def plan_eligibility(batch_plans: DataFrame, batches: DataFrame) -> DataFrame:
 
 def scoped_orders(orders: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Qualifying orders, classified, kept when they fall in the report scope,
-    projected to the detail's order columns."""
-    classified = with_exam_category(orders.filter(qualifying_predicate(cfg)), cfg)
+    projected to the detail's order columns. Orders already classified (with
+    ``Exam_2`` and ``leader_fin``) are not classified again."""
+    if "Exam_2" not in orders.columns:
+        orders = with_exam_category(orders, cfg)
+    classified = orders.filter(qualifying_predicate(cfg))
     in_scope = classified.filter((F.col("leader_fin") == F.lit(cfg.scope_owner))
                                  & F.col("Exam_2").isin(*cfg.scope_categories))
     return in_scope.select(
@@ -93,10 +96,21 @@ def detail_from_orders(orders: DataFrame, store_orders: DataFrame, batch_plans:
     return enriched.withColumn("type_2", tier).select(*DETAIL_COLUMNS)
 
 
+def classified_current_orders(order_fact: DataFrame, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Current orders with their exam category and owner.
+
+    A row's classification depends on that row alone, so it is computed while
+    scanning, before current versions are picked. The scope filter then reads
+    plain columns above the version window instead of re-evaluating the rule
+    expressions that Catalyst would otherwise inline into a pushed-down filter.
+    """
+    return current_orders(with_exam_category(order_fact, cfg).drop("financeexamcategory", "exam"))
+
+
 def enrollment_detail(sources: OrderSources, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Four sources to the 17-column enrollment detail, one row per qualifying,
     in-scope current order. The joins never multiply rows."""
-    return detail_from_orders(current_orders(sources.order_fact), sources.store_orders,
+    return detail_from_orders(classified_current_orders(sources.order_fact, cfg), sources.store_orders,
                               sources.batch_plans, sources.batches, cfg)
 
 
