@@ -46,13 +46,14 @@ def _top(grouped: DataFrame, order: list, k: int) -> DataFrame:
 
 def dashboard_metrics(detail: DataFrame, state: FilterState = FilterState()) -> DataFrame:
     filtered = filter_enrollments(detail, state)
-    anchor = trailing_anchor(filtered, state)
     groups = filtered.groupBy("converteddate", "name", "Exam_2", "order_type", "leader_fin").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("net_amount").alias("revenue"),
         F.min(F.when(F.col("Exam_2").isNotNull(), F.col("_id"))).alias("exam_id"),
         F.min(F.when(F.col("leader_fin").isNotNull(), F.col("_id"))).alias("leader_id"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
+    # The latest date, when the state has no end, comes from the persisted groups.
+    anchor = trailing_anchor(groups, state)
 
     if anchor is not None:
         in_window = F.col("converteddate").between(

@@ -16,6 +16,7 @@ import hashlib
 import re
 from datetime import date, datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +51,15 @@ def _exports(spark: SparkSession, location: str) -> str:
     return f"{_root(spark, location)}/exports"
 
 
+def _exported(result: DataFrame, spark: SparkSession, location: str, name: str,
+              skip_empty: bool = False) -> DataFrame:
+    """Export a small aggregated result as CSV and return it. The result is kept
+    in memory (spilling to disk) so the export and the caller share one computation."""
+    result = result.persist(StorageLevel.MEMORY_AND_DISK)
+    exports.export_csv(result, _exports(spark, location), name, _now(), skip_empty=skip_empty)
+    return result
+
+
 # Orders ---------------------------------------------------------------------
 
 def current_orders(spark: SparkSession, location: str) -> DataFrame:
@@ -230,15 +240,13 @@ def top_batches(spark: SparkSession, location: str) -> DataFrame:
 
 def daily_enrollment(spark: SparkSession, location: str) -> DataFrame:
     """Enrollments per date of the trailing week; exported as CSV when not empty."""
-    result = dashboard.daily_enrollment(*_with_anchor(spark, location))
-    exports.export_csv(result, _exports(spark, location), "last_7_days", _now(), skip_empty=True)
-    return result
+    return _exported(dashboard.daily_enrollment(*_with_anchor(spark, location)), spark, location,
+                     "last_7_days", skip_empty=True)
 
 
 def daily_revenue(spark: SparkSession, location: str) -> DataFrame:
-    result = dashboard.daily_revenue(*_with_anchor(spark, location))
-    exports.export_csv(result, _exports(spark, location), "revenue_trend", _now(), skip_empty=True)
-    return result
+    return _exported(dashboard.daily_revenue(*_with_anchor(spark, location)), spark, location,
+                     "revenue_trend", skip_empty=True)
 
 
 def daily_enrollment_by_batch(spark: SparkSession, location: str) -> DataFrame:
@@ -246,9 +254,8 @@ def daily_enrollment_by_batch(spark: SparkSession, location: str) -> DataFrame:
 
 
 def exam_distribution(spark: SparkSession, location: str) -> DataFrame:
-    result = dashboard.exam_distribution(_filtered(spark, location))
-    exports.export_csv(result, _exports(spark, location), "exam_distribution", _now(), skip_empty=True)
-    return result
+    return _exported(dashboard.exam_distribution(_filtered(spark, location)), spark, location,
+                     "exam_distribution", skip_empty=True)
 
 
 def eligibility_distribution(spark: SparkSession, location: str) -> DataFrame:
@@ -264,15 +271,13 @@ def top_exams_by_revenue(spark: SparkSession, location: str) -> DataFrame:
 
 
 def revenue_by_exam(spark: SparkSession, location: str) -> DataFrame:
-    result = dashboard.revenue_by_exam(_filtered(spark, location))
-    exports.export_csv(result, _exports(spark, location), "revenue_by_exam", _now(), skip_empty=True)
-    return result
+    return _exported(dashboard.revenue_by_exam(_filtered(spark, location)), spark, location,
+                     "revenue_by_exam", skip_empty=True)
 
 
 def enrollment_by_batch(spark: SparkSession, location: str) -> DataFrame:
-    result = dashboard.enrollment_by_batch(_filtered(spark, location))
-    exports.export_csv(result, _exports(spark, location), "overall_enrollment", _now())
-    return result
+    return _exported(dashboard.enrollment_by_batch(_filtered(spark, location)), spark, location,
+                     "overall_enrollment")
 
 
 def batch_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -284,9 +289,8 @@ def summary_totals(spark: SparkSession, location: str) -> DataFrame:
 
 
 def batch_summary_export(spark: SparkSession, location: str) -> DataFrame:
-    result = dashboard.batch_summary_export(_filtered(spark, location))
-    exports.export_csv(result, _exports(spark, location), "batch_summary", _now())
-    return result
+    return _exported(dashboard.batch_summary_export(_filtered(spark, location)), spark, location,
+                     "batch_summary")
 
 
 def facet_values(spark: SparkSession, location: str) -> DataFrame:

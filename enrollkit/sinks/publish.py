@@ -23,7 +23,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,13 +98,15 @@ def publish(df: DataFrame, out: Output, *, title: str, label: str, now: datetime
     spark = df.sparkSession
     attempt = new_attempt(now)
     path = out.data_path(attempt)
-    writer = df.write.format(fmt).options(**(options or {}))
+    # Row count (and order sum) are gathered while writing; Spark applies the
+    # metrics of each write task once, retries included.
+    observed = Observation(f"publish-{attempt}")
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if "total_orders" in df.columns:
+        metrics.append(F.coalesce(F.sum("total_orders"), F.lit(0)).cast("long").alias("total_orders"))
+    writer = df.observe(observed, *metrics).write.format(fmt).options(**(options or {}))
     writer.mode("errorifexists").save(path)
-    written = spark.read.format(fmt).schema(df.schema).options(**(options or {})).load(path)
-    has_orders = "total_orders" in df.columns
-    stats = written.agg(F.count(F.lit(1)).alias("rows"),
-                        (F.coalesce(F.sum("total_orders"), F.lit(0)) if has_orders
-                         else F.lit(None)).cast("long").alias("total_orders")).first()
+    stats = {"total_orders": None, **observed.get}
     if stats["rows"] == 0 and not commit_if_empty:
         return None
     manifest = {"output": out.name, "part": part, "attempt": attempt, "run_id": run_id,
