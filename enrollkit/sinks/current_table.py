@@ -32,7 +32,7 @@ class CurrentOrdersTable:
         return Output(self.root, self.name)
 
     def _live_paths(self, spark: SparkSession) -> list[str]:
-        manifests = [r.asDict() for r in self.output.manifests(spark).collect()]
+        manifests = self.output.manifest_rows(spark)
         bases = [m for m in manifests if m["label"] == "base"]
         since = max((m["generated_at"], m["attempt"]) for m in bases) if bases else ("", "")
         return [m["data_path"] for m in manifests

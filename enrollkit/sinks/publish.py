@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from enrollkit.sinks.fs import exists
+from enrollkit.sinks.fs import read_committed_json_lines
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("output", T.StringType()),
@@ -64,23 +64,27 @@ class Output:
     def manifest_path(self, attempt: str) -> str:
         return f"{self.base}/_manifests/{attempt}"
 
+    def manifest_rows(self, spark: SparkSession) -> list[dict]:
+        """Every committed manifest row (one per output part), read as metadata."""
+        rows = read_committed_json_lines(spark, f"{self.base}/_manifests")
+        return [{k: r.get(k) for k in MANIFEST_SCHEMA.names} for r in rows]
+
     def manifests(self, spark: SparkSession) -> DataFrame:
-        """Every committed manifest row (one per output part)."""
-        if not exists(spark, f"{self.base}/_manifests"):
-            return spark.createDataFrame([], MANIFEST_SCHEMA)
-        return spark.read.schema(MANIFEST_SCHEMA).json(f"{self.base}/_manifests/*")
+        """Every committed manifest row as a DataFrame."""
+        return spark.createDataFrame(self.manifest_rows(spark), MANIFEST_SCHEMA)
 
     def current(self, spark: SparkSession) -> list[dict]:
-        """The newest committed manifest of each part (manifests are tiny)."""
-        rows = (self.manifests(spark)
-                .groupBy("part").agg(F.max_by(F.struct(*MANIFEST_SCHEMA.names),
-                                              F.struct("generated_at", "attempt")).alias("m"))
-                .select("m.*").collect())
-        return [r.asDict() for r in rows]
+        """The newest committed manifest of each part."""
+        newest: dict[str, dict] = {}
+        for m in self.manifest_rows(spark):
+            seen = newest.get(m["part"])
+            if seen is None or (m["generated_at"], m["attempt"]) > (seen["generated_at"], seen["attempt"]):
+                newest[m["part"]] = m
+        return list(newest.values())
 
     def committed(self, spark: SparkSession, run_id: str) -> list[dict]:
         """Manifests committed by a given run."""
-        return [r.asDict() for r in self.manifests(spark).filter(F.col("run_id") == run_id).collect()]
+        return [m for m in self.manifest_rows(spark) if m["run_id"] == run_id]
 
 
 def _write_manifest(spark: SparkSession, out: Output, attempt: str, rows: list[dict]) -> None:

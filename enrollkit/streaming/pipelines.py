@@ -93,7 +93,7 @@ class SummaryState:
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """The summary over every committed delta: groups whose orders net to zero vanish."""
-        manifests = self.deltas.manifests(spark).collect()
+        manifests = self.deltas.manifest_rows(spark)
         if not manifests:
             return enrich.sort_summary(enrich.enrollment_summary(spark.createDataFrame([], DETAIL)))
         deltas = spark.read.parquet(*[m["data_path"] for m in manifests])
@@ -156,7 +156,7 @@ class WatchState:
 
     @staticmethod
     def _read(spark: SparkSession, out: Output, schema) -> DataFrame:
-        paths = [m["data_path"] for m in out.manifests(spark).collect()]
+        paths = [m["data_path"] for m in out.manifest_rows(spark)]
         return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
     def clean_records(self, spark: SparkSession) -> DataFrame:
