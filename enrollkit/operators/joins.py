@@ -19,13 +19,13 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str, *,
                    row_limit: int, salt_buckets: int, salt_by: str) -> DataFrame:
     """``fact.join(dim, key, how)`` for a dimension that holds at most one row per key.
 
-    The dimension is counted first (an aggregate over the small side). At most
-    ``row_limit`` rows: broadcast hash join. More: salted shuffle join, salted by
+    The dimension is counted first, up to ``row_limit`` + 1 rows (the count stops
+    there). At most ``row_limit`` rows: broadcast hash join. More: salted shuffle join, salted by
     a deterministic hash of ``salt_by`` so retried tasks see the same buckets.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    if dim.count() <= row_limit:
+    if dim.limit(row_limit + 1).count() <= row_limit:
         return fact.join(F.broadcast(dim), key, how)
     salted_fact = fact.withColumn(
         "_salt", F.pmod(F.xxhash64(F.col(salt_by)), F.lit(salt_buckets)).cast("int"))

@@ -18,7 +18,6 @@ from datetime import date, datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from enrollkit.config import FilterState, ReportConfig
 from enrollkit.operators import (analysis, chains, dashboard, enrich, metrics_panel, orders,
@@ -209,10 +208,8 @@ def daily_refresh(spark: SparkSession, location: str) -> DataFrame:
 
 
 def video_day_extract(spark: SparkSession, location: str) -> DataFrame:
-    now = _now()
-    day = publishing.resolve_report_date("specific", now, specific=USAGE_DAY)
     return publishing.publish_video_day(read_table(spark, location, "video_stats"),
-                                        _root(spark, location), day, now)
+                                        _root(spark, location), _usage_day(), _now())
 
 
 # Dashboard ------------------------------------------------------------------
@@ -374,16 +371,21 @@ def daily_active_viewers(spark: SparkSession, location: str) -> DataFrame:
                                       read_table(spark, location, "video_stats"))
 
 
+def _usage_day(mode: str = "specific", days_back: int = 1) -> date:
+    """The usage report date: today, N days back or the default date."""
+    return publishing.resolve_report_date(mode, _now(), days_back, USAGE_DAY)
+
+
 def sessions_per_user(spark: SparkSession, location: str) -> DataFrame:
-    return usage.sessions_per_user(read_table(spark, location, "user_activity"), USAGE_DAY)
+    return usage.sessions_per_user(read_table(spark, location, "user_activity"), _usage_day())
 
 
 def daily_usage_metrics(spark: SparkSession, location: str) -> DataFrame:
-    return usage.daily_usage_metrics(read_table(spark, location, "video_stats"), USAGE_DAY)
+    return usage.daily_usage_metrics(read_table(spark, location, "video_stats"), _usage_day())
 
 
 def count_by_keys(spark: SparkSession, location: str) -> DataFrame:
-    return usage.count_by_keys(read_table(spark, location, "video_stats"), USAGE_DAY)
+    return usage.count_by_keys(read_table(spark, location, "video_stats"), _usage_day())
 
 
 def approx_daily_distinct_viewers(spark: SparkSession, location: str) -> DataFrame:
