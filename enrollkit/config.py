@@ -114,3 +114,17 @@ TOP_BATCHES = 15
 TOP_EXAMS = 10
 CELL_LIMIT = 10_000_000
 GRID_PREAMBLE_ROWS = 6
+
+
+# Display labels of the batch export, in column order.
+EXPORT_LABELS: tuple[tuple[str, str], ...] = (
+    ("batch_name", "Batch Name"), ("total_enrollments", "Total Enrollments"),
+    ("exam_category", "Exam Category"), ("revenue_cr", "Total Revenue (₹ Cr)"),
+    ("primary_orders", "Primary Orders"), ("upgrade_orders", "Upgrade Orders"), ("leader", "Leader"),
+)
+
+# Display labels of the on-screen batch table, in the order it is shown.
+TABLE_LABELS: tuple[tuple[str, str], ...] = (
+    ("name", "Batch Name"), ("exam", "Exam Category"), ("revenue_cr", "Total Revenue (₹ Cr)"),
+    ("order_mix", "Order Types"), ("leader", "Leader"), ("enrollments", "Total Enrollments"),
+)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrollkit.config import CRORE
@@ -38,3 +40,10 @@ def iso_date(d: Column) -> Column:
 def month_key(d: Column) -> Column:
     """Calendar month of a date as yyyy-MM."""
     return F.date_format(d, "yyyy-MM")
+
+
+def report_layout(df: DataFrame, labels: Sequence[tuple[str, str]]) -> DataFrame:
+    """Columns renamed to display labels, in label order; labelled columns that
+    the frame lacks are skipped, unlabelled columns are dropped."""
+    present = set(df.columns)
+    return df.select(*[F.col(c).alias(label) for c, label in labels if c in present])

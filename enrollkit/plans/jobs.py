@@ -19,9 +19,11 @@ from datetime import date, datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from enrollkit.config import FilterState, ReportConfig
+from enrollkit.config import EXPORT_LABELS, FilterState, ReportConfig
+from enrollkit.functions.labels import report_layout
 from enrollkit.operators import (analysis, chains, dashboard, enrich, metrics_panel, orders,
                                  profile, quality, usage)
+from enrollkit.functions.dates import resolve_report_date
 from enrollkit.plans import publishing
 from enrollkit.schema import DETAIL, LOADED_DETAIL
 from enrollkit.session import output_root
@@ -198,7 +200,7 @@ def dated_detail_publish(spark: SparkSession, location: str) -> DataFrame:
     now = _now()
     sources = scan_sources(spark, location)
     publishing.require_unique_batches(sources)
-    report_date = publishing.resolve_report_date("today", now)
+    report_date = resolve_report_date("today", now)
     return publishing.publish_dated_detail(enrich.enrollment_detail(sources), _root(spark, location),
                                            report_date, now)
 
@@ -286,8 +288,10 @@ def summary_totals(spark: SparkSession, location: str) -> DataFrame:
 
 
 def batch_summary_export(spark: SparkSession, location: str) -> DataFrame:
-    return _exported(dashboard.batch_summary_export(_filtered(spark, location)), spark, location,
-                     "batch_summary")
+    """Per-batch export table; the CSV export carries the display labels."""
+    result = dashboard.batch_summary_export(_filtered(spark, location)).persist(StorageLevel.MEMORY_AND_DISK)
+    exports.export_csv(report_layout(result, EXPORT_LABELS), _exports(spark, location), "batch_summary", _now())
+    return result
 
 
 def facet_values(spark: SparkSession, location: str) -> DataFrame:
@@ -373,7 +377,7 @@ def daily_active_viewers(spark: SparkSession, location: str) -> DataFrame:
 
 def _usage_day(mode: str = "specific", days_back: int = 1) -> date:
     """The usage report date: today, N days back or the default date."""
-    return publishing.resolve_report_date(mode, _now(), days_back, USAGE_DAY)
+    return resolve_report_date(mode, _now(), days_back, USAGE_DAY)
 
 
 def sessions_per_user(spark: SparkSession, location: str) -> DataFrame:

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrollkit.config import CELL_LIMIT, GRID_PREAMBLE_ROWS, ReportConfig
+from enrollkit.config import ReportConfig
+from enrollkit.functions.dates import resolve_report_date
 from enrollkit.functions.labels import month_key
 from enrollkit.operators import enrich, quality, usage
+from enrollkit.operators.sizing import cell_budget, monthly_partition_sizes, monthly_running_total
 from enrollkit.schema import DETAIL, DETAIL_COLUMNS
 from enrollkit.sinks.publish import Output, publish, publish_by_month, read_current
 from enrollkit.sources.tables import OrderSources
@@ -26,27 +28,6 @@ SUMMARY_OUTPUT = "enrollment_summary"
 VIDEO_OUTPUT = "video_day_extract"
 
 
-def resolve_report_date(mode: str, now: datetime, days_back: int = 1,
-                        specific: date | None = None) -> date:
-    """'today', 'days_back' (N days before today) or 'specific'; anything else is an error."""
-    if mode == "today":
-        return now.date()
-    if mode == "days_back":
-        return now.date() - timedelta(days=days_back)
-    if mode == "specific":
-        if specific is None:
-            raise ValueError("mode 'specific' needs a date")
-        return specific
-    raise ValueError(f"unknown date mode {mode!r}")
-
-
-def cell_budget(rows: F.Column, columns: int, limit: int = CELL_LIMIT) -> tuple[F.Column, F.Column]:
-    """Cells a grid of ``rows`` data rows needs (with preamble and header rows)
-    and how far that exceeds ``limit``."""
-    cells = (rows + F.lit(GRID_PREAMBLE_ROWS)) * F.lit(columns)
-    return cells.cast("bigint"), F.greatest(cells - F.lit(limit), F.lit(0)).cast("bigint")
-
-
 def require_unique_batches(sources: OrderSources) -> None:
     """Stop when a batch id repeats: the plan join would multiply orders."""
     dupes = quality.duplicate_batch_ids(sources.batches)
@@ -90,16 +71,10 @@ def publish_monthly_detail(detail: DataFrame, root: str, now: datetime, run_id:
     if not paths:
         return spark.createDataFrame([], "year_month string, rows bigint, cells bigint, "
                                          "running_rows bigint, total_rows bigint")
-    written = spark.read.schema(DETAIL).parquet(*paths).withColumn(
-        "year_month", month_key(F.col("converteddate")))
-    per_month = written.groupBy("year_month").agg(F.count(F.lit(1)).alias("rows"))
-    # One row per month: the running and grand totals are windows over a few rows.
-    order = Window.orderBy("year_month")
-    cells, _ = cell_budget(F.col("rows"), len(DETAIL_COLUMNS))
-    return per_month.select(
-        "year_month", "rows", cells.alias("cells"),
-        F.sum("rows").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("running_rows"),
-        F.sum("rows").over(Window.partitionBy()).alias("total_rows"))
+    written = spark.read.schema(DETAIL).parquet(*paths)
+    sizes = monthly_partition_sizes(written, len(DETAIL_COLUMNS))
+    return monthly_running_total(sizes).select("year_month", "rows", "cells", "running_rows",
+                                                "total_rows")
 
 
 def publish_summary(summary: DataFrame, root: str, now: datetime, run_id: str = "") -> DataFrame:

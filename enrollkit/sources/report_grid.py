@@ -39,27 +39,36 @@ DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
 HEADER_ROW_LIMIT = 1_000_000
 
 
-def _marker(line: Column, markers: tuple[str, ...]) -> Column:
-    low = F.lower(line)
-    return reduce(lambda a, b: a | b, [low.contains(m) for m in markers])
-
-
-def find_headers(lines: DataFrame, markers: tuple[str, ...] = HEADER_MARKERS) -> DataFrame:
+def _marker(line: Column, markers: tuple[str, ...], match: str) -> Column:
+    """Whether a line names a marker: anywhere in its text ('substring', the
+    default, so a title such as 'Tournament report' counts), or as a whole
+    cell ('cell')."""
+    if match == "substring":
+        low = F.lower(line)
+        return reduce(lambda a, b: a | b, [low.contains(m) for m in markers])
+    if match == "cell":
+        wanted = F.array(*[F.lit(m) for m in markers])
+        return F.exists(csv_cells(line), lambda c: F.array_contains(wanted, F.lower(strip_ws(c))))
+    raise ValueError(f"unknown header match {match!r}")
+
+
+def find_headers(lines: DataFrame, markers: tuple[str, ...] = HEADER_MARKERS,
+                 match: str = "substring") -> DataFrame:
     """Per sheet: ``header_pos`` (position of the header line) and ``header`` (its text).
 
     ``lines`` has ``sheet``, ``pos`` (any orderable position) and ``line``.
     """
-    marked = F.when(_marker(F.col("line"), markers), F.col("pos"))
+    marked = F.when(_marker(F.col("line"), markers, match), F.col("pos"))
     return lines.groupBy("sheet").agg(
         F.coalesce(F.min(marked), F.min("pos")).alias("header_pos"),
         F.coalesce(F.min_by("line", marked), F.min_by("line", F.col("pos"))).alias("header"))
 
 
-def report_header_detection(report_lines: DataFrame,
-                            markers: tuple[str, ...] = HEADER_MARKERS) -> DataFrame:
+def report_header_detection(report_lines: DataFrame, markers: tuple[str, ...] = HEADER_MARKERS,
+                            match: str = "substring") -> DataFrame:
     """Per tab: header line number, its text, and how many later lines are not empty."""
     lines = report_lines.withColumn("pos", F.col("line_no"))
-    headers = find_headers(lines, markers)
+    headers = find_headers(lines, markers, match)
     joined = _attach(lines, headers)
     counts = joined.groupBy("sheet").agg(F.count_if(
         (F.col("pos") > F.col("header_pos")) & (F.col("line") != "")).alias("data_lines"))
@@ -126,9 +135,10 @@ class LoadedTabs:
     dropped: Observation
 
 
-def load_lines(lines: DataFrame, markers: tuple[str, ...] = HEADER_MARKERS) -> LoadedTabs:
+def load_lines(lines: DataFrame, markers: tuple[str, ...] = HEADER_MARKERS,
+               match: str = "substring") -> LoadedTabs:
     """Typed detail rows from tab lines (``sheet``, ``pos``, ``line``)."""
-    headers = find_headers(lines, markers)
+    headers = find_headers(lines, markers, match)
     named = headers.withColumn("_names", F.transform(csv_cells(F.col("header")),
                                                     lambda c: F.lower(strip_ws(c))))
     positions = _column_positions(F.col("_names"))
@@ -159,10 +169,16 @@ def load_lines(lines: DataFrame, markers: tuple[str, ...] = HEADER_MARKERS) -> L
     return LoadedTabs(observed.filter(F.col("converteddate").isNotNull()), unreadable, dropped)
 
 
-def load_enrollments(report_lines: DataFrame, markers: tuple[str, ...] = HEADER_MARKERS) -> LoadedTabs:
+def load_enrollments(report_lines: DataFrame, markers: tuple[str, ...] = HEADER_MARKERS,
+                     match: str = "substring") -> LoadedTabs:
     """Typed detail rows from the report-lines table (sheet, line_no, line)."""
     lines = report_lines.select("sheet", F.col("line_no").alias("pos"), "line")
-    return load_lines(lines, markers)
+    return load_lines(lines, markers, match)
+
+
+def union_sources(frames: list[DataFrame]) -> DataFrame:
+    """Stack tables by column name, keeping duplicates; absent columns are NULL."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def read_report_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, list[str]]:

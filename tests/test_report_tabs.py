@@ -206,3 +206,17 @@ def test_profiles(spark):
     distinct_plans = len({r[idx("plan")] for r in expected if r[idx("plan")] is not None})
     assert card["plan"]["distinct_values"] == distinct_plans
     assert card["plan"]["low_cardinality"] == (distinct_plans / len(expected) < 0.5)
+
+
+def test_whole_cell_matching_ignores_marker_words_in_titles(spark):
+    # Made-up tab whose title contains the marker word 'name'.
+    sheets = {"t": ["Report by name", HEADER, _row(_id="z1")]}
+    loaded = report_grid.load_enrollments(_tab_lines(spark, sheets), match="cell")
+    assert [r["_id"] for r in loaded.rows.collect()] == ["z1"]
+
+
+def test_union_sources_fills_absent_columns(spark):
+    a = spark.createDataFrame([("x", "1")], "_id string, plan string")
+    b = spark.createDataFrame([("y",)], "_id string")
+    rows = sorted(tuple(r) for r in report_grid.union_sources([a, b, a]).collect())
+    assert rows == [("x", "1"), ("x", "1"), ("y", None)]

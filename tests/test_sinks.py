@@ -10,7 +10,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from enrollkit.operators import enrich
+from enrollkit.operators import enrich, sizing
+from enrollkit.functions.dates import resolve_report_date
 from enrollkit.plans import publishing
 from enrollkit.schema import DETAIL
 from enrollkit.sinks import exports
@@ -90,16 +91,16 @@ def test_dated_publish_keeps_old_output_when_empty(spark, scratch):
 
 def test_cell_budget_matches_worked_example(spark):
     df = spark.createDataFrame([(2_004_530,)], "rows bigint")
-    cells, over = publishing.cell_budget(F.col("rows"), 17)
+    cells, over = sizing.cell_budget(F.col("rows"), 17)
     assert tuple(df.select(cells, over).first()) == (34_077_112, 24_077_112)
 
 
 def test_report_date_modes():
-    assert publishing.resolve_report_date("today", NOW) == date(2025, 11, 7)
-    assert publishing.resolve_report_date("days_back", NOW, 3) == date(2025, 11, 4)
-    assert publishing.resolve_report_date("specific", NOW, specific=date(2025, 1, 2)) == date(2025, 1, 2)
+    assert resolve_report_date("today", NOW) == date(2025, 11, 7)
+    assert resolve_report_date("days_back", NOW, 3) == date(2025, 11, 4)
+    assert resolve_report_date("specific", NOW, specific=date(2025, 1, 2)) == date(2025, 1, 2)
     with pytest.raises(ValueError):
-        publishing.resolve_report_date("yesterday", NOW)
+        resolve_report_date("yesterday", NOW)
 
 
 def test_summary_publish_reads_back_in_order(spark, scratch):
