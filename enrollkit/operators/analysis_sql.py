@@ -2,7 +2,8 @@
 quality checks."""
 
 from enrollkit.operators.enrich_sql import (CURRENT_ORDERS_SQL, ENROLLMENT_DETAIL_SQL, FIRST_ORDERS_SQL,
-                                            _QUALIFY_WHERE, classified_orders_sql, detail_sql)
+                                            _QUALIFY_WHERE, classified_orders_sql, detail_sql,
+                                            summary_sql)
 
 _D = f"d AS ({ENROLLMENT_DETAIL_SQL})"
 
@@ -130,3 +131,22 @@ w AS (SELECT batch_id, count(DISTINCT user_id) AS viewers, sum(time_watched_in_s
 SELECT e.batchid, e.enrollments, e.revenue, coalesce(w.viewers, 0) AS viewers, w.watch_seconds
 FROM e LEFT JOIN w ON e.batchid = w.batch_id
 """
+
+REPORT_RECONCILIATION_SQL = f"""
+WITH {_D},
+t AS (SELECT CAST(count(*) AS DECIMAL(38,2)) AS rows, CAST(sum(net_amount) AS DECIMAL(38,2)) AS revenue,
+             CAST(count(*) FILTER (WHERE order_type IN ('PRIMARY', 'UPGRADE')) AS DECIMAL(38,2)) AS typed
+      FROM d),
+s AS (SELECT CAST(coalesce(sum(total_orders), 0) AS DECIMAL(38,2)) AS orders,
+             CAST(sum(total_revenue) AS DECIMAL(38,2)) AS revenue
+      FROM ({summary_sql("SELECT * FROM d")})),
+m AS (SELECT CAST(coalesce(sum(n), 0) AS DECIMAL(38,2)) AS month_rows
+      FROM (SELECT strftime(converteddate, '%Y-%m') AS ym, count(*) AS n FROM d GROUP BY 1))
+SELECT 'summary_orders_equal_detail_rows' AS "check", t.rows AS expected, s.orders AS actual,
+       t.rows IS NOT DISTINCT FROM s.orders AS ok FROM t, s
+UNION ALL SELECT 'summary_revenue_equals_detail_revenue', t.revenue, s.revenue,
+       t.revenue IS NOT DISTINCT FROM s.revenue FROM t, s
+UNION ALL SELECT 'month_rows_add_up_to_detail_rows', t.rows, m.month_rows,
+       t.rows IS NOT DISTINCT FROM m.month_rows FROM t, m
+UNION ALL SELECT 'primary_plus_upgrade_equal_rows', t.rows, t.typed, t.rows IS NOT DISTINCT FROM t.typed FROM t
+"""

@@ -72,3 +72,32 @@ def late_order_arrivals(order_fact: DataFrame, late_after_hours: int = 24) -> Da
         F.sum("n").cast("bigint").alias("rows"),
         F.sum("n_late").cast("bigint").alias("late_rows"),
         F.count_if(F.col("v") > 1).cast("bigint").alias("revised_orders"))
+
+
+def report_reconciliation(detail: DataFrame, summary: DataFrame) -> DataFrame:
+    """Checks that the report's numbers agree with each other, one row per check:
+    summary orders and revenue against the detail, month counts against the
+    whole, and primary plus upgrade orders against all orders. ``expected`` and
+    ``actual`` are compared exactly (NULL sums compare equal)."""
+    d = detail.agg(F.count(F.lit(1)).cast("decimal(38,2)").alias("rows"),
+                   F.sum("net_amount").cast("decimal(38,2)").alias("revenue"),
+                   F.count_if(F.col("order_type").isin("PRIMARY", "UPGRADE")).cast("decimal(38,2)").alias("typed"))
+    s = summary.agg(F.coalesce(F.sum("total_orders"), F.lit(0)).cast("decimal(38,2)").alias("orders"),
+                    F.sum("total_revenue").cast("decimal(38,2)").alias("s_revenue"))
+    months = (detail.groupBy(month_key(F.col("converteddate")).alias("m"))
+              .agg(F.count(F.lit(1)).alias("n"))
+              .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("decimal(38,2)").alias("month_rows")))
+    # Three one-row aggregates side by side: stacked, then folded into one row.
+    stacked = d.unionByName(s, allowMissingColumns=True).unionByName(months, allowMissingColumns=True)
+    names = ("rows", "revenue", "typed", "orders", "s_revenue", "month_rows")
+    both = stacked.agg(*[F.max(c).alias(c) for c in names])
+    checks = [("summary_orders_equal_detail_rows", "rows", "orders"),
+              ("summary_revenue_equals_detail_revenue", "revenue", "s_revenue"),
+              ("month_rows_add_up_to_detail_rows", "rows", "month_rows"),
+              ("primary_plus_upgrade_equal_rows", "rows", "typed")]
+    parts = [both.select(F.lit(name).alias("check"), F.col(e).alias("expected"), F.col(a).alias("actual"),
+                         F.col(e).eqNullSafe(F.col(a)).alias("ok")) for name, e, a in checks]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result

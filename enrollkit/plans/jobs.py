@@ -109,6 +109,12 @@ def source_validation(spark: SparkSession, location: str) -> DataFrame:
     return quality.source_validation(sources, orders.current_orders(sources.order_fact))
 
 
+def report_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Consistency checks between the detail, its summary and its months."""
+    detail = _detail(spark, location)
+    return quality.report_reconciliation(detail, enrich.enrollment_summary(detail))
+
+
 def addon_totals(spark: SparkSession, location: str) -> DataFrame:
     """Add-on store spend per parent order."""
     return enrich.addon_totals(read_table(spark, location, "store_orders"))

@@ -26,6 +26,7 @@ UNORDERED = [
     (jobs.owner_monthly_revenue, analysis_sql.OWNER_MONTHLY_REVENUE_SQL),
     (jobs.late_order_arrivals, analysis_sql.LATE_ORDER_ARRIVALS_SQL),
     (jobs.source_validation, analysis_sql.SOURCE_VALIDATION_SQL),
+    (jobs.report_reconciliation, analysis_sql.REPORT_RECONCILIATION_SQL),
     (jobs.batch_engagement, analysis_sql.BATCH_ENGAGEMENT_SQL),
     (jobs.clean_video_stats, usage_sql.CLEAN_VIDEO_STATS_SQL),
     (jobs.daily_usage_series, usage_sql.DAILY_USAGE_SERIES_SQL),
