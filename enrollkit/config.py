@@ -87,8 +87,9 @@ class ReportConfig:
     category_rules: tuple[CategoryRule, ...] = CATEGORY_RULES
     owners: dict[str, tuple[str, ...]] = field(default_factory=lambda: dict(OWNER_CATEGORIES))
     # Plan-eligibility join: broadcast the per-batch plan table when it has at
-    # most this many rows, otherwise use a salted shuffle join.
-    broadcast_row_limit: int = 2_000_000
+    # most this many rows (about 100 bytes each, so about 50 MB), otherwise use a
+    # salted shuffle join.
+    broadcast_row_limit: int = 500_000
     join_salt_buckets: int = 32
 
 
