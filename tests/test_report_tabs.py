@@ -50,7 +50,7 @@ def _amount(v):
 
 
 def load_by_hand(sheets: dict[str, list[tuple[int, str]]]) -> list[tuple]:
-    """Straightforward single-machine loader used as the reference."""
+    """Straightforward single-machine loader giving the expected rows."""
     out = []
     for lines in sheets.values():
         lines = sorted(lines)
