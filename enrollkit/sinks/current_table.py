@@ -24,19 +24,29 @@ from enrollkit.sinks.publish import Output, publish
 
 @dataclass(frozen=True)
 class CurrentOrdersTable:
+    """Upsert table of orders under ``root``. After a merge leaves more than
+    ``compact_after`` change sets since the last base, they are folded into a
+    new base, so reads never resolve an unbounded number of change sets."""
+
     root: str
     name: str = "current_orders"
+    compact_after: int = 32
 
     @property
     def output(self) -> Output:
         return Output(self.root, self.name)
 
     def _live_paths(self, spark: SparkSession) -> list[str]:
+        """The newest base and every change set committed after the changes it
+        folded (commit order, not the callers' clocks, decides what a base covers)."""
         manifests = self.output.manifest_rows(spark)
         bases = [m for m in manifests if m["label"] == "base"]
-        since = max((m["generated_at"], m["attempt"]) for m in bases) if bases else ("", "")
-        return [m["data_path"] for m in manifests
-                if (m["generated_at"], m["attempt"]) >= since]
+        changes = [m for m in manifests if m["label"] == "change"]
+        if not bases:
+            return [m["data_path"] for m in changes]
+        base = max(bases, key=lambda m: (m["committed_at"] or "", m["attempt"]))
+        until = base["covers_until"] or ""
+        return [base["data_path"]] + [m["data_path"] for m in changes if (m["committed_at"] or "") > until]
 
     def has_change(self, spark: SparkSession, change_id: str) -> bool:
         return bool(self.output.committed(spark, change_id))
@@ -49,6 +59,8 @@ class CurrentOrdersTable:
         publish(current_orders(changes.select(*ORDER_FACT.names)), self.output,
                 title="current orders change", label="change", now=now, run_id=change_id,
                 part=change_id)
+        if len(self._live_paths(spark)) > self.compact_after:
+            self.compact(spark, now)
         return True
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -59,9 +71,14 @@ class CurrentOrdersTable:
         return current_orders(spark.read.schema(ORDER_FACT).parquet(*paths))
 
     def compact(self, spark: SparkSession, now: datetime) -> None:
-        """Write the resolved table as a new base version."""
-        publish(self.read(spark), self.output, title="current orders base", label="base",
-                now=now, run_id=f"compact-{now.isoformat()}", part="base")
+        """Write the resolved table as a new base version. The base records the
+        latest commit time among the change sets it folds; later ones stay live."""
+        changes = [m for m in self.output.manifest_rows(spark) if m["label"] == "change"]
+        until = max((m["committed_at"] or "" for m in changes), default="")
+        paths = self._live_paths(spark)
+        resolved = current_orders(spark.read.schema(ORDER_FACT).parquet(*paths))
+        publish(resolved, self.output, title="current orders base", label="base", now=now,
+                run_id=f"compact-{now.isoformat()}", part="base", covers_until=until)
 
 
 def latest_per_order(df: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,8 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("total_orders", T.LongType()),
     T.StructField("data_path", T.StringType()),
+    T.StructField("committed_at", T.StringType()),
+    T.StructField("covers_until", T.StringType()),
 ])
 
 
@@ -88,13 +90,15 @@ class Output:
 
 
 def _write_manifest(spark: SparkSession, out: Output, attempt: str, rows: list[dict]) -> None:
-    full = [{k: r.get(k) for k in MANIFEST_SCHEMA.names} for r in rows]
+    committed_at = datetime.now(timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+    full = [{**{k: r.get(k) for k in MANIFEST_SCHEMA.names}, "committed_at": committed_at} for r in rows]
     spark.createDataFrame(full, MANIFEST_SCHEMA).coalesce(1).write.json(out.manifest_path(attempt))
 
 
 def publish(df: DataFrame, out: Output, *, title: str, label: str, now: datetime,
             run_id: str = "", part: str = "", fmt: str = "parquet",
-            options: dict[str, str] | None = None, commit_if_empty: bool = True) -> dict | None:
+            options: dict[str, str] | None = None, commit_if_empty: bool = True,
+            covers_until: str | None = None) -> dict | None:
     """Write ``df`` as the new version of ``out`` and commit it with a manifest
     (title, label, generation time, row count and, when the rows have a
     ``total_orders`` column, its sum). Returns the manifest, or None when the
@@ -116,7 +120,7 @@ def publish(df: DataFrame, out: Output, *, title: str, label: str, now: datetime
     manifest = {"output": out.name, "part": part, "attempt": attempt, "run_id": run_id,
                 "title": title, "label": label, "generated_at": now.isoformat(sep=" "),
                 "rows": stats["rows"], "total_orders": stats["total_orders"],
-                "data_path": path}
+                "data_path": path, "covers_until": covers_until}
     _write_manifest(spark, out, attempt, [manifest])
     return manifest
 

@@ -84,6 +84,16 @@ def test_current_table_ignores_replays_and_older_versions(spark, scratch):
     assert _rows(table.read(spark)) == expected
 
 
+def test_current_table_compacts_itself(spark, scratch):
+    feed = read_table(spark, tables("sf0.001"), "order_fact")
+    table = CurrentOrdersTable(os.path.join(scratch, "out"), compact_after=2)
+    parts = feed.randomSplit([1.0, 1.0, 1.0, 1.0], seed=3)
+    for i, part in enumerate(parts):
+        table.merge(part, f"c{i}", datetime(2025, 6, 1, 0, i))
+    assert len(table._live_paths(spark)) <= 3
+    assert _rows(table.read(spark)) == _rows(orders.current_orders(feed))
+
+
 def test_summary_stream_retracts_revised_orders(spark, scratch, order_parts):
     paths, feed = order_parts
     state = pipelines.SummaryState(os.path.join(scratch, "out"))
