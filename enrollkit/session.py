@@ -67,8 +67,10 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Where the packaged jobs publish: ``enrollkit.output.dir`` or a folder in ``work_dir``."""
+    """Where the packaged jobs publish: ``enrollkit.output.dir`` or a folder in
+    ``work_dir``, with the library version appended."""
+    from enrollkit import __version__
+
     configured = spark.conf.get("enrollkit.output.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    return f"{work_dir(spark)}/outputs"
+    base = configured.rstrip("/") if configured else f"{work_dir(spark)}/outputs"
+    return f"{base}/v{__version__}"
