@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,10 +44,16 @@ def publish_dated_detail(detail: DataFrame, root: str, report_date: date, now: d
     spark = detail.sparkSession
     out = Output(root, DETAIL_OUTPUT)
     done = out.committed(spark, run_id) if run_id else []
-    if not done and not detail.isEmpty():
-        publish(detail, out, title="Enrollment Detail", label=report_date.isoformat(),
-                now=now, run_id=run_id)
-        done = out.committed(spark, run_id) if run_id else out.current(spark)
+    if not done:
+        # Checked for rows, then written: computed once.
+        kept = detail.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not kept.isEmpty():
+                publish(kept, out, title="Enrollment Detail", label=report_date.isoformat(),
+                        now=now, run_id=run_id)
+                done = out.committed(spark, run_id) if run_id else out.current(spark)
+        finally:
+            kept.unpersist()
     if done:
         counted = read_current(spark, out, DETAIL).agg(F.count(F.lit(1)).alias("rows"))
     else:

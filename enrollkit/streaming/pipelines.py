@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,7 +130,14 @@ def start_enrollment_summary(orders: DataFrame, statics: OrderSources, state: Su
         change_id = f"{sid}-{batch_id}"
         if state.orders.has_change(spark, change_id):
             return
-        incoming = latest_per_order(batch)
+        # The batch's newest versions are read several times below; keep them.
+        incoming = latest_per_order(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _apply_summary_change(spark, incoming, change_id)
+        finally:
+            incoming.unpersist()
+
+    def _apply_summary_change(spark: SparkSession, incoming: DataFrame, change_id: str) -> None:
         if not state.deltas.committed(spark, change_id):
             keys = incoming.select("orderid")
             prior = state.orders.read(spark).join(keys, "orderid", "left_semi")
@@ -178,13 +186,16 @@ def start_daily_watch_time(views: DataFrame, state: WatchState, checkpoint: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         change_id = f"{sid}-{batch_id}"
-        flagged = batch.withColumn("reason", usage.quarantine_reason())
-        if not state.quarantine.committed(spark, change_id):
-            publish(flagged.filter(F.col("reason").isNotNull()), state.quarantine,
-                    title="quarantine", label="batch", now=_now(), run_id=change_id, part=change_id)
-        if not state.clean.committed(spark, change_id):
-            publish(flagged.filter(F.col("reason").isNull()).drop("reason"), state.clean,
-                    title="clean views", label="batch", now=_now(), run_id=change_id, part=change_id)
+        flagged = batch.withColumn("reason", usage.quarantine_reason()).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if not state.quarantine.committed(spark, change_id):
+                publish(flagged.filter(F.col("reason").isNotNull()), state.quarantine,
+                        title="quarantine", label="batch", now=_now(), run_id=change_id, part=change_id)
+            if not state.clean.committed(spark, change_id):
+                publish(flagged.filter(F.col("reason").isNull()).drop("reason"), state.clean,
+                        title="clean views", label="batch", now=_now(), run_id=change_id, part=change_id)
+        finally:
+            flagged.unpersist()
 
     return _run(unique, apply, checkpoint, available_now)
 
