@@ -41,6 +41,20 @@ def first_orders(order_fact: DataFrame) -> DataFrame:
             .filter(F.col("_version_rank") == 1).drop("_version_rank"))
 
 
+def first_and_current_versions(order_fact: DataFrame) -> DataFrame:
+    """Every order row flagged ``is_first`` (earliest version) and ``is_current``
+    (latest version). Both rankings share one partitioning by orderid, so the
+    feed is shuffled once for the two."""
+    by_order = Window.partitionBy("orderid")
+    return (order_fact
+            .withColumn("_first", F.row_number().over(by_order.orderBy(F.col("updatedat").asc())))
+            .withColumn("_current", F.row_number().over(by_order.orderBy(F.col("updatedat").desc())))
+            .filter((F.col("_first") == 1) | (F.col("_current") == 1))
+            .withColumn("is_first", F.col("_first") == 1)
+            .withColumn("is_current", F.col("_current") == 1)
+            .drop("_first", "_current"))
+
+
 def local_window_bounds(cfg: ReportConfig) -> tuple[datetime, datetime]:
     """Half-open raw-timestamp range equivalent to the inclusive local-date range.
 

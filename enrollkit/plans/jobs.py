@@ -147,9 +147,12 @@ def enrollment_summary_report(spark: SparkSession, location: str) -> DataFrame:
 def category_revision_impact(spark: SparkSession, location: str) -> DataFrame:
     """Daily detail rows and revenue at current versus first order versions."""
     sources = scan_sources(spark, location)
-    args = (sources.store_orders, sources.batch_plans, sources.batches)
-    current = enrich.detail_from_orders(orders.current_orders(sources.order_fact), *args)
-    first = enrich.detail_from_orders(orders.first_orders(sources.order_fact), *args)
+    cfg = ReportConfig()
+    args = (sources.store_orders, sources.batch_plans, sources.batches, cfg)
+    classified = orders.with_exam_category(sources.order_fact, cfg).drop("financeexamcategory", "exam")
+    versions = orders.first_and_current_versions(classified)
+    current = enrich.detail_from_orders(versions.filter("is_current").drop("is_first", "is_current"), *args)
+    first = enrich.detail_from_orders(versions.filter("is_first").drop("is_first", "is_current"), *args)
     return analysis.category_revision_impact(current, first)
 
 
