@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrollkit.functions.text import strip_ws
+from enrollkit.operators.joins import join_dimension
 
 SECONDS_PER_DAY = 86_400
 
@@ -144,3 +145,26 @@ def approx_top_viewed_batches(video_stats: DataFrame, share: float = 0.01) -> Da
     total = video_stats.count()
     counts = video_stats.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
     return counts.filter(F.col("records") >= F.lit(share * total))
+
+
+def batch_viewing_by_week(clean: DataFrame, batches: DataFrame, *, row_limit: int = 500_000,
+                          salt_buckets: int = 32) -> DataFrame:
+    """Per batch and week since the batch's start (week 0 is its first seven
+    days; negative weeks are viewing before the start): distinct viewers,
+    records and watch time of the clean viewing records. Batches without a
+    start date, and records of unknown batches, are left out.
+
+    The per-batch start dates are joined by a counted broadcast (salted shuffle
+    beyond the limit), so a batch with a large share of viewing stays spread.
+    """
+    starts = (batches.filter(F.col("startdate").isNotNull())
+              .select(F.col("_id").alias("batch_id"), F.to_date("startdate").alias("start")))
+    views = clean.filter(F.col("batch_id").isNotNull()).select(
+        "glob_unique_id", "batch_id", "user_id", "session_date", "time_watched_in_sec")
+    joined = join_dimension(views, starts, "batch_id", "inner", row_limit=row_limit,
+                            salt_buckets=salt_buckets, salt_by="glob_unique_id")
+    week = F.floor(F.datediff(F.to_date("session_date"), F.col("start")) / 7).cast("int")
+    return joined.groupBy("batch_id", week.alias("week")).agg(
+        F.count_distinct("user_id").alias("viewers"),
+        F.count(F.lit(1)).alias("records"),
+        F.sum("time_watched_in_sec").alias("watch_seconds"))

@@ -71,3 +71,12 @@ APPROX_TOP_VIEWED_BATCHES_SQL = """
 SELECT batch_id, count(*) AS records FROM video_stats GROUP BY batch_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM video_stats)
 """
+
+BATCH_VIEWING_BY_WEEK_SQL = f"""
+WITH {_CLEAN}
+SELECT c.batch_id, CAST(floor((CAST(c.session_date AS DATE) - CAST(b.startdate AS DATE)) / 7) AS INTEGER) AS week,
+       count(DISTINCT c.user_id) AS viewers, count(*) AS records, sum(c.time_watched_in_sec) AS watch_seconds
+FROM clean c JOIN batches b ON c.batch_id = b._id
+WHERE b.startdate IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -367,6 +367,11 @@ def _clean_views(spark: SparkSession, location: str) -> DataFrame:
     return usage.clean_video_stats(read_table(spark, location, "video_stats"))[0]
 
 
+def batch_viewing_by_week(spark: SparkSession, location: str) -> DataFrame:
+    """Viewers and watch time per batch and week since the batch started."""
+    return usage.batch_viewing_by_week(_clean_views(spark, location), read_table(spark, location, "batches"))
+
+
 def daily_usage_series(spark: SparkSession, location: str) -> DataFrame:
     return usage.daily_usage_series(_clean_views(spark, location))
 

@@ -31,6 +31,7 @@ UNORDERED = [
     (jobs.clean_video_stats, usage_sql.CLEAN_VIDEO_STATS_SQL),
     (jobs.daily_usage_series, usage_sql.DAILY_USAGE_SERIES_SQL),
     (jobs.batch_watch_time, usage_sql.BATCH_WATCH_TIME_SQL),
+    (jobs.batch_viewing_by_week, usage_sql.BATCH_VIEWING_BY_WEEK_SQL),
     (jobs.platform_daily_sessions, usage_sql.PLATFORM_DAILY_SESSIONS_SQL),
     (jobs.daily_active_viewers, usage_sql.DAILY_ACTIVE_VIEWERS_SQL),
     (jobs.sessions_per_user, usage_sql.SESSIONS_PER_USER_SQL),
