@@ -157,34 +157,42 @@ def category_revision_impact(spark: SparkSession, location: str) -> DataFrame:
 
 
 def upgrade_share_by_exam(spark: SparkSession, location: str) -> DataFrame:
+    """Primary and upgrade enrollments and the upgrade share per month and exam category."""
     return analysis.upgrade_share_by_exam(_detail(spark, location))
 
 
 def addon_attach_rate_by_batch(spark: SparkSession, location: str) -> DataFrame:
+    """Per batch name, enrollments with add-ons, attach rate and add-on spend against course revenue."""
     return analysis.addon_attach_rate_by_batch(_detail(spark, location))
 
 
 def coupon_usage(spark: SparkSession, location: str) -> DataFrame:
+    """Per coupon code (case and padding merged), enrollments, discount, revenue and coupon ids."""
     return analysis.coupon_usage(_detail(spark, location))
 
 
 def enrollment_lead_days(spark: SparkSession, location: str) -> DataFrame:
+    """Per batch name, enrollments before the start, in the first week, later, or with no start date."""
     return analysis.enrollment_lead_days(_detail(spark, location))
 
 
 def tier_mix_by_batch(spark: SparkSession, location: str) -> DataFrame:
+    """Per batch name and purchased tier, enrollments, revenue and the tier's share of the batch."""
     return analysis.tier_mix_by_batch(_detail(spark, location))
 
 
 def labeled_daily_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """Daily enrollments and revenue with display labels (date texts, month key, crore text)."""
     return analysis.labeled_daily_revenue(_detail(spark, location))
 
 
 def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Per exam category, exact order count and approximate median, p90 and p99 order value."""
     return analysis.approx_order_value_quantiles(_detail(spark, location))
 
 
 def detail_preview(spark: SparkSession, location: str) -> DataFrame:
+    """The newest 50 detail rows, for a quick look."""
     return dashboard.detail_preview(_detail(spark, location))
 
 
@@ -197,15 +205,18 @@ def batch_engagement(spark: SparkSession, location: str) -> DataFrame:
 # Publishing -----------------------------------------------------------------
 
 def summary_report_publish(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the sorted summary as a fully replaced output with a manifest; returns rows and orders written."""
     summary = enrich.enrollment_summary_report(scan_sources(spark, location), ReportConfig())
     return publishing.publish_summary(summary, _root(spark, location), _now())
 
 
 def monthly_detail_publish(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the detail split by month, replacing only months present; returns per-month sizes and running totals."""
     return publishing.publish_monthly_detail(_detail(spark, location), _root(spark, location), _now())
 
 
 def dated_detail_publish(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the detail labelled with today's report date unless empty; returns its size against the cell limit."""
     now = _now()
     sources = scan_sources(spark, location)
     publishing.require_unique_batches(sources)
@@ -215,10 +226,12 @@ def dated_detail_publish(spark: SparkSession, location: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, location: str) -> DataFrame:
+    """Dated detail, monthly detail and summary from one read of the sources, resumable; returns rows per output."""
     return publishing.daily_refresh(scan_sources(spark, location), _root(spark, location), _now())
 
 
 def video_day_extract(spark: SparkSession, location: str) -> DataFrame:
+    """Publish one report date's viewing records as a replaced output; returns the published rows."""
     return publishing.publish_video_day(read_table(spark, location, "video_stats"),
                                         _root(spark, location), _usage_day(), _now())
 
@@ -235,14 +248,17 @@ def _with_anchor(spark: SparkSession, location: str, state: FilterState = Filter
 
 
 def filter_enrollments(spark: SparkSession, location: str) -> DataFrame:
+    """Detail rows kept by the default filter state (no bounds, empty lists: every row)."""
     return _filtered(spark, location)
 
 
 def kpi_cards(spark: SparkSession, location: str) -> DataFrame:
+    """Headline cards: enrollments, trailing-week enrollments and revenue in crores."""
     return dashboard.kpi_cards(*_with_anchor(spark, location))
 
 
 def top_batches(spark: SparkSession, location: str) -> DataFrame:
+    """The 15 batch names with most enrollments, ranked."""
     return dashboard.top_batches(_filtered(spark, location))
 
 
@@ -253,46 +269,56 @@ def daily_enrollment(spark: SparkSession, location: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue in crores per date of the trailing week; exported as CSV when not empty."""
     return _exported(dashboard.daily_revenue(*_with_anchor(spark, location)), spark, location,
                      "revenue_trend", skip_empty=True)
 
 
 def daily_enrollment_by_batch(spark: SparkSession, location: str) -> DataFrame:
+    """Enrollments per date and batch name over the trailing week."""
     return dashboard.daily_enrollment_by_batch(*_with_anchor(spark, location))
 
 
 def exam_distribution(spark: SparkSession, location: str) -> DataFrame:
+    """Enrollments and share per exam category; exported as CSV when not empty."""
     return _exported(dashboard.exam_distribution(_filtered(spark, location)), spark, location,
                      "exam_distribution", skip_empty=True)
 
 
 def eligibility_distribution(spark: SparkSession, location: str) -> DataFrame:
+    """Enrollments and share per batch eligibility label."""
     return dashboard.eligibility_distribution(_filtered(spark, location))
 
 
 def average_order_value(spark: SparkSession, location: str) -> DataFrame:
+    """Enrollments and mean order value of the filtered rows."""
     return dashboard.average_order_value(_filtered(spark, location))
 
 
 def top_exams_by_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """The 10 exam categories with most revenue in crores, ranked."""
     return dashboard.top_exams_by_revenue(_filtered(spark, location))
 
 
 def revenue_by_exam(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue in crores for every exam category, largest first; exported as CSV when not empty."""
     return _exported(dashboard.revenue_by_exam(_filtered(spark, location)), spark, location,
                      "revenue_by_exam", skip_empty=True)
 
 
 def enrollment_by_batch(spark: SparkSession, location: str) -> DataFrame:
+    """Enrollments for every batch name, largest first; exported as CSV."""
     return _exported(dashboard.enrollment_by_batch(_filtered(spark, location)), spark, location,
                      "overall_enrollment")
 
 
 def batch_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Dashboard batch table: first exam, revenue, order mix, first leader and enrollments per batch."""
     return dashboard.batch_summary(_filtered(spark, location))
 
 
 def summary_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Footer of the batch table: enrollments, revenue in crores and number of batches."""
     return dashboard.summary_totals(_filtered(spark, location))
 
 
@@ -328,19 +354,23 @@ def export_full_data(spark: SparkSession, location: str) -> DataFrame:
 # Report tabs ----------------------------------------------------------------
 
 def load_enrollments(spark: SparkSession, location: str) -> DataFrame:
+    """Exported report tabs loaded into the typed 17-column table."""
     return load_tabs(read_table(spark, location, "report_lines")).rows
 
 
 def report_header_detection(spark: SparkSession, location: str) -> DataFrame:
+    """Header line, its text and the number of data lines of every report tab."""
     from enrollkit.sources.report_grid import report_header_detection as detect
     return detect(read_table(spark, location, "report_lines"))
 
 
 def dataset_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Rows, first and last date, distinct batches and exams of the loaded tabs."""
     return profile.dataset_profile(load_enrollments(spark, location))
 
 
 def cardinality_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct-value counts and low-cardinality flags of nine loaded columns."""
     return profile.cardinality_profile(load_enrollments(spark, location))
 
 
@@ -373,18 +403,22 @@ def batch_viewing_by_week(spark: SparkSession, location: str) -> DataFrame:
 
 
 def daily_usage_series(spark: SparkSession, location: str) -> DataFrame:
+    """Records, distinct viewers and watch time per date of clean viewing records."""
     return usage.daily_usage_series(_clean_views(spark, location))
 
 
 def batch_watch_time(spark: SparkSession, location: str) -> DataFrame:
+    """Viewers, records, watch time and first/last session per batch of clean viewing records."""
     return usage.batch_watch_time(_clean_views(spark, location))
 
 
 def platform_daily_sessions(spark: SparkSession, location: str) -> DataFrame:
+    """App sessions, users and session seconds per date and normalised platform."""
     return usage.platform_daily_sessions(read_table(spark, location, "user_activity"))
 
 
 def daily_active_viewers(spark: SparkSession, location: str) -> DataFrame:
+    """Per date, app users, viewers and users who did both."""
     return usage.daily_active_viewers(read_table(spark, location, "user_activity"),
                                       read_table(spark, location, "video_stats"))
 
@@ -395,20 +429,25 @@ def _usage_day(mode: str = "specific", days_back: int = 1) -> date:
 
 
 def sessions_per_user(spark: SparkSession, location: str) -> DataFrame:
+    """App sessions per user on the usage report date."""
     return usage.sessions_per_user(read_table(spark, location, "user_activity"), _usage_day())
 
 
 def daily_usage_metrics(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct viewers and total watch time on the usage report date."""
     return usage.daily_usage_metrics(read_table(spark, location, "video_stats"), _usage_day())
 
 
 def count_by_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Viewing records per batch and content type on the usage report date, largest first."""
     return usage.count_by_keys(read_table(spark, location, "video_stats"), _usage_day())
 
 
 def approx_daily_distinct_viewers(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate distinct viewers per date (HyperLogLog++)."""
     return usage.approx_daily_distinct_viewers(read_table(spark, location, "video_stats"))
 
 
 def approx_top_viewed_batches(spark: SparkSession, location: str) -> DataFrame:
+    """Batches holding at least one percent of viewing records, with their counts."""
     return usage.approx_top_viewed_batches(read_table(spark, location, "video_stats"))
