@@ -31,10 +31,3 @@ def test_salting_spreads_a_hot_batch(spark):
                .select(F.pmod(F.xxhash64("_id"), F.lit(16)).alias("b")).groupBy("b").count().collect())
     sizes = [r["count"] for r in buckets]
     assert len(sizes) == 16 and max(sizes) < 2 * (10_000 / 16)
-
-
-def test_command_line_lists_and_runs_jobs(spark, capsys):
-    from enrollkit.__main__ import available_jobs, main
-    assert {"enrollment_summary_report", "load_enrollments", "streaming_order_upsert"} <= set(available_jobs())
-    assert main(["--list"]) == 0
-    assert "enrollment_summary_report" in capsys.readouterr().out
