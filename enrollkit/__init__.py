@@ -2,4 +2,4 @@
 
 # Part of every output folder, so stored outputs and stream checkpoints written
 # by a different layout are never mixed with this one.
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -7,15 +7,20 @@ resolution is "greatest updatedat wins", applying a change set twice, or change
 sets in any order, gives the same table: reruns after a stop are harmless, and
 an older version arriving late never replaces a newer one. ``compact`` folds the
 change sets into one new base version to keep reads short.
+
+Every version is stored partitioned by a hash bucket of ``orderid``, so looking
+up the current rows of a set of orders reads only the buckets they fall in.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from enrollkit.operators.orders import current_orders
 from enrollkit.schema import ORDER_FACT
@@ -31,6 +36,24 @@ class CurrentOrdersTable:
     root: str
     name: str = "current_orders"
     compact_after: int = 32
+    buckets: int = 32
+
+    def bucket(self) -> Column:
+        """Hash bucket of ``orderid``: the table's partition key."""
+        return F.pmod(F.xxhash64(F.col("orderid")), F.lit(self.buckets)).cast("int")
+
+    def _newest_by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Newest version per order, laid out one bucket per task: the rows are
+        hash-partitioned by bucket and ranked per (bucket, orderid), which the
+        same shuffle satisfies, so each bucket is written as one file."""
+        w = Window.partitionBy("_bucket", "orderid").orderBy(F.col("updatedat").desc())
+        return (rows.withColumn("_bucket", self.bucket()).repartition("_bucket")
+                .withColumn("_rank", F.row_number().over(w))
+                .filter(F.col("_rank") == 1).drop("_rank"))
+
+    @property
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType(ORDER_FACT.fields + [T.StructField("_bucket", T.IntegerType())])
 
     @property
     def output(self) -> Output:
@@ -56,29 +79,42 @@ class CurrentOrdersTable:
         spark = changes.sparkSession
         if self.has_change(spark, change_id):
             return False
-        publish(current_orders(changes.select(*ORDER_FACT.names)), self.output,
-                title="current orders change", label="change", now=now, run_id=change_id,
-                part=change_id)
+        latest = self._newest_by_bucket(changes.select(*ORDER_FACT.names))
+        publish(latest, self.output, title="current orders change", label="change", now=now,
+                run_id=change_id, part=change_id, partition_by=["_bucket"])
         if len(self._live_paths(spark)) > self.compact_after:
             self.compact(spark, now)
         return True
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """One row per orderid: its newest version across all change sets."""
+    def read(self, spark: SparkSession, keys: DataFrame | None = None) -> DataFrame:
+        """One row per orderid: its newest version across all change sets. With
+        ``keys`` (a frame of ``orderid``), only those orders, read from their
+        buckets alone."""
         paths = self._live_paths(spark)
         if not paths:
             return spark.createDataFrame([], ORDER_FACT)
-        return current_orders(spark.read.schema(ORDER_FACT).parquet(*paths))
+        # Each version is its own partitioned root: read them one by one and stack
+        # them (a base and at most ``compact_after`` change sets).
+        versions = [spark.read.schema(self._stored_schema).option("basePath", path).parquet(path)
+                    for path in paths]
+        stored = reduce(lambda a, b: a.unionByName(b), versions)
+        if keys is not None:
+            wanted = keys.select("orderid").distinct()
+            # At most ``buckets`` values: the partition filter that prunes the scan.
+            touched = [r[0] for r in wanted.select(self.bucket()).distinct().collect()]
+            stored = (stored.filter(F.col("_bucket").isin(touched))
+                      .join(wanted, "orderid", "left_semi"))
+        return current_orders(stored).select(*ORDER_FACT.names)
 
     def compact(self, spark: SparkSession, now: datetime) -> None:
         """Write the resolved table as a new base version. The base records the
         latest commit time among the change sets it folds; later ones stay live."""
         changes = [m for m in self.output.manifest_rows(spark) if m["label"] == "change"]
         until = max((m["committed_at"] or "" for m in changes), default="")
-        paths = self._live_paths(spark)
-        resolved = current_orders(spark.read.schema(ORDER_FACT).parquet(*paths))
+        resolved = self._newest_by_bucket(self.read(spark))
         publish(resolved, self.output, title="current orders base", label="base", now=now,
-                run_id=f"compact-{now.isoformat()}", part="base", covers_until=until)
+                run_id=f"compact-{now.isoformat()}", part="base", covers_until=until,
+                partition_by=["_bucket"])
 
 
 def latest_per_order(df: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def _write_manifest(spark: SparkSession, out: Output, attempt: str, rows: list[d
 def publish(df: DataFrame, out: Output, *, title: str, label: str, now: datetime,
             run_id: str = "", part: str = "", fmt: str = "parquet",
             options: dict[str, str] | None = None, commit_if_empty: bool = True,
-            covers_until: str | None = None) -> dict | None:
+            covers_until: str | None = None, partition_by: list[str] | None = None) -> dict | None:
     """Write ``df`` as the new version of ``out`` and commit it with a manifest
     (title, label, generation time, row count and, when the rows have a
     ``total_orders`` column, its sum). Returns the manifest, or None when the
@@ -113,6 +113,8 @@ def publish(df: DataFrame, out: Output, *, title: str, label: str, now: datetime
     if "total_orders" in df.columns:
         metrics.append(F.coalesce(F.sum("total_orders"), F.lit(0)).cast("long").alias("total_orders"))
     writer = df.observe(observed, *metrics).write.format(fmt).options(**(options or {}))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.mode("errorifexists").save(path)
     stats = {"total_orders": None, **observed.get}
     if stats["rows"] == 0 and not commit_if_empty:

@@ -139,8 +139,7 @@ def start_enrollment_summary(orders: DataFrame, statics: OrderSources, state: Su
 
     def _apply_summary_change(spark: SparkSession, incoming: DataFrame, change_id: str) -> None:
         if not state.deltas.committed(spark, change_id):
-            keys = incoming.select("orderid")
-            prior = state.orders.read(spark).join(keys, "orderid", "left_semi")
+            prior = state.orders.read(spark, keys=incoming.select("orderid"))
             newer = (incoming.join(prior.select("orderid", F.col("updatedat").alias("_prev")),
                                    "orderid", "left")
                      .filter(F.col("_prev").isNull() | (F.col("updatedat") > F.col("_prev")))
