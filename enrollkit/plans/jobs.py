@@ -134,8 +134,11 @@ def _detail(spark: SparkSession, location: str) -> DataFrame:
 
 def enrollment_detail(spark: SparkSession, location: str) -> DataFrame:
     """Build the 17-column detail, store it as a table and return the stored rows."""
+    sources = scan_sources(spark, location)
+    publishing.require_unique_batches(sources)
     out = Output(_root(spark, location), "enrollment_detail_table")
-    publish(_detail(spark, location), out, title="Enrollment Detail", label="all", now=_now())
+    publish(enrich.enrollment_detail(sources, ReportConfig()), out, title="Enrollment Detail",
+            label="all", now=_now())
     return read_current(spark, out, DETAIL)
 
 
@@ -206,13 +209,18 @@ def batch_engagement(spark: SparkSession, location: str) -> DataFrame:
 
 def summary_report_publish(spark: SparkSession, location: str) -> DataFrame:
     """Publish the sorted summary as a fully replaced output with a manifest; returns rows and orders written."""
-    summary = enrich.enrollment_summary_report(scan_sources(spark, location), ReportConfig())
+    sources = scan_sources(spark, location)
+    publishing.require_unique_batches(sources)
+    summary = enrich.enrollment_summary_report(sources, ReportConfig())
     return publishing.publish_summary(summary, _root(spark, location), _now())
 
 
 def monthly_detail_publish(spark: SparkSession, location: str) -> DataFrame:
     """Publish the detail split by month, replacing only months present; returns per-month sizes and running totals."""
-    return publishing.publish_monthly_detail(_detail(spark, location), _root(spark, location), _now())
+    sources = scan_sources(spark, location)
+    publishing.require_unique_batches(sources)
+    return publishing.publish_monthly_detail(enrich.enrollment_detail(sources, ReportConfig()),
+                                             _root(spark, location), _now())
 
 
 def dated_detail_publish(spark: SparkSession, location: str) -> DataFrame:

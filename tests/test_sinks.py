@@ -163,3 +163,13 @@ def test_empty_or_failed_build_is_not_stored(spark, scratch):
 
     served = cached_snapshot(spark, failing, out, empty.schema, now=NOW + timedelta(hours=1))
     assert served.first()[0] == 5
+
+
+def test_publishing_refuses_repeated_batch_ids(spark):
+    from enrollkit.sources.tables import OrderSources
+    sources = scan_sources(spark, tables("sf0.001"))
+    doubled = OrderSources(sources.order_fact, sources.store_orders, sources.batch_plans,
+                           sources.batches.unionByName(sources.batches.limit(1)))
+    with pytest.raises(ValueError):
+        publishing.require_unique_batches(doubled)
+    publishing.require_unique_batches(sources)
