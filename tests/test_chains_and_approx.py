@@ -9,6 +9,8 @@ from datetime import datetime
 
 import duckdb
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from enrollkit.operators import chains, enrich_sql
@@ -123,3 +125,17 @@ def test_top_viewed_batches_bounds(spark, scale):
     assert {b for b, n in exact.items() if n >= 0.01 * total} <= set(got)
     for b, n in got.items():
         assert exact[b] >= 0.009 * total and abs(n - exact[b]) <= 0.001 * total
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(links=st.dictionaries(st.sampled_from([f"o{i}" for i in range(14)]),
+                             st.one_of(st.none(), st.just(""),
+                                       st.sampled_from([f"o{i}" for i in range(17)])),
+                             min_size=1, max_size=14))
+def test_random_link_graphs_match_plain_walk(spark, links):
+    now = datetime(2025, 5, 1)
+    rows = [(k, None, None, None, now, None, None, None, None, None, v, None, None,
+             None, None, None, None, None, None, None, now) for k, v in links.items()]
+    got = {r["orderid"]: (r["root_orderid"], r["depth"], r["broken"], r["cyclic"])
+           for r in chains.upgrade_chain_roots(spark.createDataFrame(rows, ORDER_FACT)).collect()}
+    assert got == walk(links)
