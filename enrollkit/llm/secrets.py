@@ -16,8 +16,9 @@ import zlib
 from collections.abc import Iterable, Iterator
 from urllib.parse import unquote
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollkit.llm.tables import read_corpus, text_of
@@ -196,6 +197,15 @@ def redact(text: str | None) -> str | None:
     return "".join(parts) + text[at:]
 
 
+def redacted(text: str) -> Column:
+    """A text column with its secrets replaced, for use where whole rows pass on."""
+    @F.pandas_udf("string")
+    def replace(texts: pd.Series) -> pd.Series:
+        return texts.map(redact, na_action="ignore")
+
+    return replace(F.col(text))
+
+
 def document_secrets(spark: SparkSession, location: str) -> DataFrame:
     """Counts and places of the secrets in each document of the corpus."""
     found = scan_secrets(read_corpus(spark, location, "documents"))

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -286,17 +287,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     return ToxicityModel(terms, harmless, tuple(map(float, weights)))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
-    """The identifier and score (0 to 1) of every row; null and empty texts score like texts without a hit."""
-    def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def toxicity_of(text: str, model: ToxicityModel) -> Column:
+    """The score (0 to 1) of a text column; null and empty texts score like texts without a hit."""
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = Scorer(model)
-        for batch in batches:
-            found = [scorer.score(text) for text in batch["text"].to_pylist()]
-            yield pa.record_batch([batch["id"], pa.array(found, pa.float64())], ["id", "score"])
+        for texts in batches:
+            yield texts.map(scorer.score)
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
-    return texts.mapInArrow(scores, "id long, score double").withColumnRenamed("id", id_col)
+    return score(text_of(text))
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -308,5 +307,5 @@ def toxic_documents(spark: SparkSession, location: str) -> DataFrame:
     """A toxicity score for each document of the corpus, learned from its labelled ones."""
     docs = read_corpus(spark, location, "documents")
     model = fit_toxicity(docs, read_corpus(spark, location, "labels"), usable=~held_out())
-    return score_toxicity(docs, model).select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity_of("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
