@@ -70,8 +70,9 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.n
         at = end
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words (stretches without ASCII white space, A-Z as a-z) and each text's bounds in them."""
+def word_hashes(data: np.ndarray, bounds: np.ndarray, values: np.ndarray = FOLDED_VALUES) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words (stretches without ASCII white space) and each text's bounds in them.
+    By default A-Z count as a-z."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
     inside = ~_BLANK[data]
@@ -82,7 +83,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     last = inside.copy()
     last[:-1] &= ~inside[1:] | first[1:]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    sums = prefix_sums(data, FOLDED_VALUES)
+    sums = prefix_sums(data, values)
     return mix((sums[ends] - sums[starts]) * powers(INVERSE, len(data))[starts]), np.searchsorted(starts, bounds)
 
 
