@@ -17,17 +17,11 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollkit.llm.tables import read_corpus, text_of
-from enrollkit.llm.word_tokens import SPACE, WordIds
-
-SPLIT = regex.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: Split words remembered with their ids.
-KEEP_WORDS = 500_000
+from enrollkit.llm.word_tokens import WordIds
 
 
 def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
@@ -103,21 +97,12 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.words: dict[str, bytes] = {}
         self.texts = WordIds(self._encode)
 
-    def _encode(self, parts: list[str]) -> list[bytes]:
-        split = [SPLIT.findall(part) for part in parts]
-        new = list(set().union(*split).difference(self.words))
-        if len(self.words) + len(new) > KEEP_WORDS:
-            new, self.words = list(set().union(*split)), {}
-        raw = [word.encode() for word in new]
-        whole = [word for word, text in zip(new, raw) if text in self.ranks]
-        self.words.update((word, np.array([self.ranks[word.encode()]], "<u4").tobytes()) for word in whole)
-        rest = [(word, text) for word, text in zip(new, raw) if text not in self.ranks]
-        for (word, _), ids in zip(rest, replay_merges([text for _, text in rest], self.ranks)):
-            self.words[word] = np.array(ids, "<u4").tobytes()
-        return [b"".join([self.words[word] for word in words]) for words in split]
+    def _encode(self, words: list[str]) -> list[bytes]:
+        raw = [word.encode() for word in words]
+        rest = iter(replay_merges([word for word in raw if word not in self.ranks], self.ranks))
+        return [np.array([self.ranks[word]] if word in self.ranks else next(rest), "<u4").tobytes() for word in raw]
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         return self.texts.of(texts)

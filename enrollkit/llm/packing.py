@@ -11,6 +11,7 @@ sequence in a group stays short.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -116,19 +117,23 @@ PIECES = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("length", pa.int
 
 @cache
 def _tokenizer(path: str) -> tuple[WordIds, int]:
-    """The tokenizer of this process, and the bytes that hold one of its ids."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    """The tokenizer of this process, and the bytes that hold one of its ids.
+
+    Words are already split, so they go straight to the merges, each byte as the letter that stands for
+    it in byte-level vocabularies: itself if it is visible in Latin-1, else the next one from 256 on.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+    merges, kind = tokenizer.model, "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    letters = {b: 256 + n for n, b in enumerate(hidden)}
 
     def encode(words: list[str]) -> list[bytes]:
-        made = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, f"<u{width}").tobytes() for e in made]
+        spelled = (word.encode().decode("latin-1").translate(letters) for word in words)
+        return [array(kind, [token.id for token in merges.tokenize(word)]).tobytes() for word in spelled]
 
-    return WordIds(encode), width
+    return WordIds(encode), array(kind).itemsize
 
 
 def _token_rows(path: str):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,3 +50,16 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread_
                         [key, "_deal"], "left")
     match = F.coalesce("_large", "_small")
     return joined.select(*[joined[c] for c in rows.columns], *[match[c].alias(c) for c in facts])
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df``, written as Parquet to a new place in the shared folder. What it shuffled is given up at once,
+    not when the session ends, so that steps which follow each other can use the same disk."""
+    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    folder, before = f"{work_dir(spark)}/{uuid.uuid4().hex}", spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -1,9 +1,9 @@
 """Byte-level BPE ids of whole texts from the ids of their distinct words.
 
-The split pattern of these vocabularies always starts a new token at a space that is
-followed by something other than white space. So a text can be cut there, each part
-encoded by itself, and the ids of parts seen before looked up. Encoded parts are bytes of
-little-endian ids, which makes the ids of a text one join.
+The split pattern of these vocabularies always starts a new word at a space or line break that
+stands alone. So a text can be cut there, and the ids of parts seen before looked up. Only new parts are split into words by the pattern, and only
+new words are encoded. Encoded parts are bytes of little-endian ids, which makes the ids of
+a text one join.
 """
 
 from __future__ import annotations
@@ -11,28 +11,53 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 
+import regex
+
 #: Unicode white space, as a regular-expression class body.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_RUN = re.compile(f" [{SPACE}]")
+_RUN = re.compile(f"[ \n][{SPACE}]")
 _CUT = re.compile(f" (?=[^{SPACE}])")
 
+#: The pattern whose matches are encoded separately.
+SPLIT = regex.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+
+
+#: A word may be followed by a run of these, which is a word of its own.
+_MARKS = ",.;:!?\"()"
+#: Begins a text's first part; no other part can begin so.
+_START = "\n\n"
+
 
 def parts_of(text: str) -> list[str]:
-    """The parts of a text; all but the first stand for themselves after a space."""
-    return _CUT.split(text) if _RUN.search(text) else text.split(" ")
+    """The parts of a text. They stand for themselves after a space, unless they begin with a line
+    break; the first one is marked."""
+    parts = _CUT.split(text) if _RUN.search(text) else text.replace("\n", " \n").split(" ")
+    parts[0] = _START + parts[0]
+    return parts
+
+
+def _words(part: str) -> list[str]:
+    """The words that a part stands for."""
+    core = part.rstrip(_MARKS)
+    if core.isalpha():
+        return [f" {core}", part[len(core):]] if len(core) < len(part) else [f" {core}"]
+    return SPLIT.findall(part[2:] if part[:2] == _START else part if part[:1] == "\n" else f" {part}")
 
 
 class WordIds:
-    """Ids of texts, by an ``encode`` that turns a list of strings into a list of packed ids.
+    """Ids of texts, by an ``encode`` that turns a list of words into a list of packed ids.
 
-    At most ``keep`` parts are remembered; later ones are encoded each time they occur.
+    It remembers up to ``keep`` parts and half as many words, and begins anew when they become more.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], keep: int = 1_000_000):
-        self.encode, self.keep, self.known = encode, keep, {}
+        self.encode, self.keep = encode, keep
+        self.parts: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def of(self, texts: Iterable[str], chunk: int = 4_000_000) -> Iterator[bytes]:
-        """Packed ids of each text. New parts are encoded together, ``chunk`` characters of
+        """Packed ids of each text. New words are encoded together, ``chunk`` characters of
         text at a time."""
         waiting, size = [], 0
         for text in texts:
@@ -44,19 +69,20 @@ class WordIds:
         yield from self._settle(waiting)
 
     def _settle(self, waiting: list[list[str]]) -> Iterator[bytes]:
-        known = self.known
-        new = list(set().union(*(parts[1:] for parts in waiting)).difference(known))
-        firsts = list({parts[0] for parts in waiting})
-        made = self.encode([f" {part}" for part in new] + firsts)
-        fresh = dict(zip(new, made))
-        first = dict(zip(firsts, made[len(new):]))
-        if len(known) + len(fresh) <= self.keep:
-            known.update(fresh)
-            fresh = {}
+        new = _room(self.parts, set().union(*waiting), self.keep)
+        split = [_words(part) for part in new]
+        unknown = _room(self.words, set().union(*split), self.keep // 2)
+        self.words.update(zip(unknown, self.encode(unknown)))
+        word, part = self.words.__getitem__, self.parts.__getitem__
+        self.parts.update(zip(new, [b"".join(map(word, words)) for words in split]))
         for parts in waiting:
-            begin = first[parts[0]]
-            rest = parts[1:]
-            if fresh:
-                yield begin + b"".join([known[p] if p in known else fresh[p] for p in rest])
-            else:
-                yield begin + b"".join(map(known.__getitem__, rest))
+            yield b"".join(map(part, parts))
+
+
+def _room(known: dict[str, bytes], needed: set[str], keep: int) -> list[str]:
+    """What is needed and not known; everything, after forgetting the known, if that would be too much."""
+    new = needed.difference(known)
+    if len(known) + len(new) > keep:
+        known.clear()
+        return list(needed)
+    return list(new)
