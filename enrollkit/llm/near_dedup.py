@@ -29,7 +29,7 @@ BANDS, ROWS = 32, 5
 SAMPLES = BANDS * ROWS
 SKETCH_WORDS = 8
 #: Standard deviations by which an estimate may fall short before a pair is dropped.
-MARGIN = 5.0
+MARGIN = 4.5
 
 _FACTORS, _ADDENDS = constants(SAMPLES, 31)[:, None], constants(SAMPLES, 37)[:, None]
 _BAND_FACTORS, _SAMPLE_SALTS = constants(ROWS, 41), constants(SAMPLES, 43)
@@ -95,12 +95,14 @@ def _confirm(percent: int):
 
 def _plausible(percent: int) -> Column:
     """Whether sets of n_a and n_b members with these sketches may be similar enough."""
-    least = percent / 100
-    bits, floor = 64 * SKETCH_WORDS, least - MARGIN * (least * (1 - least) / SAMPLES) ** 0.5
     differing = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_WORDS)),
                     F.lit(0))
-    # Of 2 * (1 - similarity) * SAMPLES flips, those that meet in a bit cancel out; beyond half the bits, nothing shows.
-    most = bits / 2 * (1 - (1 - 2 / bits) ** (2 * (1 - floor) * SAMPLES)) + 3 * bits ** 0.5 / 2
+    # Each sample that differs flips two bits; flips that meet cancel out. Both the number of such samples
+    # and that of meetings vary.
+    bits, apart = 64 * SKETCH_WORDS, 1 - percent / 100
+    flips, left = 2 * apart * SAMPLES, (1 - 2 / bits) ** (2 * apart * SAMPLES)
+    spread = (4 * left ** 2 * SAMPLES * apart * (1 - apart) + 2 * flips ** 2 / bits) ** 0.5
+    most = bits / 2 * (1 - left) + MARGIN * spread
     sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     return sizes & (differing <= most)
 
@@ -160,7 +162,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         return pairs.mapInArrow(_confirm(percent), "a long, b long")
 
     stars = shared.filter("leader < id").select(F.col("leader").alias("a"), F.col("id").alias("b")).groupBy("a", "b").count()
-    best = with_sketches(stars).groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a"))
+    best = with_sketches(stars.groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a")))
     links = stored(confirmed(best.select("a", "b")))
     known = components(links)
     placed = shared.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
