@@ -18,6 +18,7 @@ from datetime import date, datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from enrollkit.config import EXPORT_LABELS, FilterState, ReportConfig
 from enrollkit.functions.labels import report_layout
@@ -64,10 +65,16 @@ def _exported(result: DataFrame, spark: SparkSession, location: str, name: str,
 # Orders ---------------------------------------------------------------------
 
 def current_orders(spark: SparkSession, location: str) -> DataFrame:
-    """Upsert the order feed into the current-orders table and return the table."""
+    """Upsert the order feed into the current-orders table and return the table.
+
+    A feed counts as merged only while its files are the same (path, length and modification
+    time); a feed that has grown or changed is merged again, which older versions can't undo.
+    """
     table = CurrentOrdersTable(_root(spark, location))
     feed = read_table(spark, location, "order_fact")
-    table.merge(feed, change_id=f"feed-{hashlib.sha1(location.encode()).hexdigest()[:12]}", now=_now())
+    files = feed.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.sum(F.pmod(F.xxhash64(*files.columns), F.lit(1 << 40))).alias("state")).first()["state"]
+    table.merge(feed, change_id=f"feed-{hashlib.sha1(f'{location} {state}'.encode()).hexdigest()[:12]}", now=_now())
     return table.read(spark)
 
 

@@ -155,7 +155,7 @@ def load_lines(lines: DataFrame, markers: tuple[str, ...] = HEADER_MARKERS,
     typed = []
     for i, column in enumerate(DETAIL_COLUMNS):
         pos = F.element_at(F.col("_pos"), i + 1)
-        raw = blank_to_null(F.when(pos > 0, F.element_at(F.col("_cells"), F.greatest(pos, F.lit(1)))))
+        raw = blank_to_null(F.when(pos > 0, F.get(F.col("_cells"), pos - 1)))
         if column in DETAIL_DATES:
             value = parse_date(raw)
         elif column in DETAIL_AMOUNTS:

@@ -220,3 +220,12 @@ def test_union_sources_fills_absent_columns(spark):
     b = spark.createDataFrame([("y",)], "_id string")
     rows = sorted(tuple(r) for r in report_grid.union_sources([a, b, a]).collect())
     assert rows == [("x", "1"), ("x", "1"), ("y", None)]
+
+
+def test_short_records_load_with_missing_cells(spark):
+    from enrollkit.sources.report_grid import load_enrollments
+
+    # Made-up tab: the last record stops after its second cell.
+    lines = ["_id,batchid,converteddate,net_amount", "a1,b1,2025-06-01,100", "a2,b2"]
+    df = spark.createDataFrame([("tab", i, line) for i, line in enumerate(lines, 1)], "sheet string, line_no int, line string")
+    assert load_enrollments(df).rows.count() == 1

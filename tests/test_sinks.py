@@ -173,3 +173,16 @@ def test_publishing_refuses_repeated_batch_ids(spark):
     with pytest.raises(ValueError):
         publishing.require_unique_batches(doubled)
     publishing.require_unique_batches(sources)
+
+
+def test_current_orders_takes_in_a_grown_feed(spark, scratch):
+    from enrollkit.plans import jobs
+    from tests.conftest import tables
+
+    feed = spark.read.parquet(f"{tables('sf0.001')}/order_fact.parquet").dropDuplicates(["orderid"])
+    few = feed.orderBy("orderid").limit(20)
+    few.write.parquet(f"{scratch}/order_fact.parquet")
+    assert jobs.current_orders(spark, scratch).count() == 20
+    feed.join(few.select("orderid"), "orderid", "left_anti").select(feed.columns).write.mode("append").parquet(f"{scratch}/order_fact.parquet")
+    assert jobs.current_orders(spark, scratch).count() == feed.count()
+    assert jobs.current_orders(spark, scratch).count() == feed.count()
