@@ -1,11 +1,25 @@
-"""Reference SQL (DuckDB dialect) for the enrollment analyses and the order
-quality checks."""
-
-from enrollkit.operators.enrich_sql import (CURRENT_ORDERS_SQL, ENROLLMENT_DETAIL_SQL, FIRST_ORDERS_SQL,
-                                            _QUALIFY_WHERE, classified_orders_sql, detail_sql,
-                                            summary_sql)
-
-_D = f"d AS ({ENROLLMENT_DETAIL_SQL})"
+"""Reference SQL (DuckDB dialect) for the enrollment summary, the analyses and the
+order quality checks. Besides source tables they read views: ``enrollment_detail``
+holds the enrollment detail, ``first_version_detail`` that of the orders' first
+versions, and ``owned_orders`` the qualifying orders with exam category and owner."""
+
+from enrollkit.operators.orders_sql import CURRENT_ORDERS_SQL
+
+_D = "d AS (SELECT * FROM enrollment_detail)"
+
+ENROLLMENT_SUMMARY_SQL = """
+SELECT converteddate, name AS batch_name, Exam_2, order_type, type_2 AS plan_type,
+       batch_eligibility, leader_fin,
+       count(*) AS total_orders,
+       CAST(sum(net_amount) AS DECIMAL(28,2)) AS total_revenue,
+       CAST(sum(coupondiscount) AS DECIMAL(28,2)) AS total_discount,
+       CAST(sum(donationamount) AS DECIMAL(28,2)) AS total_donation,
+       CAST(sum(ADD_ON_STORE) AS DECIMAL(38,2)) AS total_addon_store,
+       CAST(sum(net_amount) AS DOUBLE) / count(*) AS avg_order_value
+FROM enrollment_detail GROUP BY ALL
+ORDER BY converteddate DESC, batch_name NULLS LAST, Exam_2 NULLS LAST, order_type NULLS LAST,
+         plan_type NULLS LAST, batch_eligibility NULLS LAST, leader_fin NULLS LAST
+"""
 
 UPGRADE_SHARE_BY_EXAM_SQL = f"""
 WITH {_D}
@@ -66,11 +80,11 @@ SELECT converteddate,
 FROM d GROUP BY converteddate
 """
 
-CATEGORY_REVISION_IMPACT_SQL = f"""
+CATEGORY_REVISION_IMPACT_SQL = """
 WITH c AS (SELECT converteddate, count(*) AS n, CAST(sum(net_amount) AS DECIMAL(28,2)) AS r
-           FROM ({ENROLLMENT_DETAIL_SQL}) GROUP BY 1),
+           FROM enrollment_detail GROUP BY 1),
      f AS (SELECT converteddate, count(*) AS n, CAST(sum(net_amount) AS DECIMAL(28,2)) AS r
-           FROM ({detail_sql(FIRST_ORDERS_SQL)}) GROUP BY 1)
+           FROM first_version_detail GROUP BY 1)
 SELECT coalesce(c.converteddate, f.converteddate) AS converteddate,
        coalesce(c.n, 0) AS current_orders, coalesce(f.n, 0) AS first_orders,
        c.r AS current_revenue, f.r AS first_revenue,
@@ -78,20 +92,16 @@ SELECT coalesce(c.converteddate, f.converteddate) AS converteddate,
 FROM c FULL OUTER JOIN f ON c.converteddate = f.converteddate
 """
 
-_QUALIFIED = f"q AS (SELECT * FROM ({classified_orders_sql(CURRENT_ORDERS_SQL)}) WHERE {_QUALIFY_WHERE})"
-
-UNMAPPED_CATEGORIES_SQL = f"""
-WITH {_QUALIFIED}
+UNMAPPED_CATEGORIES_SQL = """
 SELECT Exam_2, count(*) AS orders, CAST(sum(order_price) AS DECIMAL(28,2)) AS revenue
-FROM q WHERE leader_fin = 'TBA' GROUP BY Exam_2 ORDER BY orders DESC, Exam_2 NULLS LAST
+FROM owned_orders WHERE leader_fin = 'TBA' GROUP BY Exam_2 ORDER BY orders DESC, Exam_2 NULLS LAST
 """
 
-OWNER_MONTHLY_REVENUE_SQL = f"""
-WITH {_QUALIFIED}
+OWNER_MONTHLY_REVENUE_SQL = """
 SELECT strftime(CAST(order_time AS DATE), '%Y-%m') AS year_month, leader_fin, Exam_2,
        count(*) AS orders, count(upgradedfrom) AS upgrades,
        CAST(sum(order_price) AS DECIMAL(28,2)) AS revenue
-FROM q GROUP BY ALL
+FROM owned_orders GROUP BY ALL
 """
 
 LATE_ORDER_ARRIVALS_SQL = """
@@ -139,7 +149,7 @@ t AS (SELECT CAST(count(*) AS DECIMAL(38,2)) AS rows, CAST(sum(net_amount) AS DE
       FROM d),
 s AS (SELECT CAST(coalesce(sum(total_orders), 0) AS DECIMAL(38,2)) AS orders,
              CAST(sum(total_revenue) AS DECIMAL(38,2)) AS revenue
-      FROM ({summary_sql("SELECT * FROM d")})),
+      FROM ({ENROLLMENT_SUMMARY_SQL})),
 m AS (SELECT CAST(coalesce(sum(n), 0) AS DECIMAL(38,2)) AS month_rows
       FROM (SELECT strftime(converteddate, '%Y-%m') AS ym, count(*) AS n FROM d GROUP BY 1))
 SELECT 'summary_orders_equal_detail_rows' AS "check", t.rows AS expected, s.orders AS actual,

@@ -2,11 +2,13 @@
 
 An upgrade order names the order it upgrades in ``upgradedfrom``. Each order
 has at most one outgoing link, so the links form chains (and possibly cycles).
-Chains are resolved by pointer doubling: every round, each unresolved order
-jumps to where its current target jumps, doubling the distance covered. A chain
-of length L resolves in about log2(L) rounds of one distributed join each, and
-only unresolved orders take part in later rounds. An order still unresolved
-after covering more links than there are orders is on, or leads into, a cycle.
+Chains are resolved by pointer doubling: every round, each open order jumps to
+where its current target jumps, which doubles the distance covered. A chain of
+length L resolves in about log2(L) rounds of distributed joins.
+
+Only orders with a link take part, and orders leave the rounds once their root
+is known. An order that is still open after covering more links than there are
+is on, or leads into, a cycle.
 """
 
 from __future__ import annotations
@@ -16,57 +18,31 @@ from pyspark.sql import functions as F
 
 from enrollkit.session import work_dir
 
-_MAX_ROUNDS = 64
-
 
 def upgrade_chain_roots(current: DataFrame) -> DataFrame:
     """One row per order with a link (upgradedfrom not NULL and not ''):
     root_orderid (the last existing order reached), depth (links followed to it),
     broken (the chain ended at an absent order), cyclic (an order repeated;
     root and depth are NULL then)."""
-    spark = current.sparkSession
-    work_dir(spark)  # lineage is cut with reliable checkpoints in the shared folder
-    link = F.nullif(F.col("upgradedfrom"), F.lit(""))
-    orders = current.select(F.col("orderid").alias("id"), link.alias("link"))
-    known = orders.select(F.col("id").alias("link"), F.lit(True).alias("target_exists"))
-    # status: 'end' (no link), 'broken' (link to an absent order) or 'step'.
-    nodes = orders.join(known, "link", "left").select(
-        "id", "link",
-        F.when(F.col("link").isNull(), F.lit("end"))
-        .when(F.col("target_exists").isNull(), F.lit("broken"))
-        .otherwise(F.lit("step")).alias("status"))
-    terminal = nodes.filter(F.col("status") != "step").select(
-        "id", F.col("status") == "broken")
-    terminal = terminal.toDF("id", "is_broken")
-    # Jump table: where each order currently points, the links covered, and
-    # whether the target is a terminal order.
-    jumps = nodes.join(terminal.withColumnRenamed("id", "link"), "link", "left").select(
-        "id",
-        F.when(F.col("status") == "step", F.col("link")).otherwise(F.col("id")).alias("to"),
-        F.when(F.col("status") == "step", F.lit(1)).otherwise(F.lit(0)).cast("long").alias("dist"),
-        F.when(F.col("status") == "step", F.col("is_broken").isNotNull())
-        .otherwise(F.lit(True)).alias("done"),
-        F.when(F.col("status") == "step", F.coalesce(F.col("is_broken"), F.lit(False)))
-        .otherwise(F.col("status") == "broken").alias("broken"),
-        (F.col("link").isNotNull()).alias("linked"),
-    ).checkpoint()
-    limit = jumps.count()
-    for _ in range(_MAX_ROUNDS):
-        pending = jumps.filter(~F.col("done") & (F.col("dist") <= limit))
-        if pending.isEmpty():
-            break
-        ahead = jumps.select(F.col("id").alias("to"), F.col("to").alias("next_to"),
-                             F.col("dist").alias("next_dist"), F.col("done").alias("next_done"),
-                             F.col("broken").alias("next_broken"))
-        advanced = pending.join(ahead, "to").select(
-            "id", F.col("next_to").alias("to"), (F.col("dist") + F.col("next_dist")).alias("dist"),
-            F.col("next_done").alias("done"), F.col("next_broken").alias("broken"), "linked")
-        settled = jumps.filter(F.col("done") | (F.col("dist") > limit))
-        jumps = settled.unionByName(advanced).checkpoint()
-    cyclic = ~F.col("done")
-    return jumps.filter(F.col("linked")).select(
-        F.col("id").alias("orderid"),
-        F.when(cyclic, F.lit(None)).otherwise(F.col("to")).alias("root_orderid"),
-        F.when(cyclic, F.lit(None)).otherwise(F.col("dist")).cast("int").alias("depth"),
-        (F.col("broken") & F.col("done")).alias("broken"),
-        cyclic.alias("cyclic"))
+    work_dir(current.sparkSession)  # lineage is cut with reliable checkpoints in the shared folder
+    orders = current.select(F.col("orderid").alias("id"),
+                            F.nullif("upgradedfrom", F.lit("")).alias("link")).checkpoint()
+    targets = orders.select(F.col("id").alias("link"), F.col("link").isNotNull().alias("goes_on"))
+    linked = orders.filter("link is not null").join(targets, "link", "left").checkpoint()
+    settled = (linked.filter("goes_on is null")
+               .select("id", F.col("id").alias("root"), F.lit(0).alias("depth"), F.lit(True).alias("broken"))
+               .unionAll(linked.filter("not goes_on")
+                         .select("id", "link", F.lit(1), F.lit(False))))
+    pending = linked.filter("goes_on").select("id", F.col("link").alias("to"))
+    links, reach = linked.count(), 1
+    while reach <= links and not pending.isEmpty():
+        ends = settled.withColumnRenamed("id", "to")
+        ahead = pending.select(F.col("id").alias("to"), F.col("to").alias("beyond"))
+        moved = pending.join(ends, "to", "left").join(ahead, "to", "left").checkpoint()
+        settled = settled.unionAll(moved.filter("root is not null").select(
+            "id", "root", (F.col("depth") + reach).alias("depth"), "broken"))
+        pending = moved.filter("root is null").select("id", F.col("beyond").alias("to"))
+        reach *= 2
+    found = settled.select(F.col("id").alias("orderid"), F.col("root").alias("root_orderid"),
+                           F.col("depth").cast("int").alias("depth"), "broken", F.lit(False).alias("cyclic"))
+    return found.unionAll(pending.select("id", F.lit(None), F.lit(None), F.lit(False), F.lit(True)))

@@ -1,14 +1,13 @@
 """Reference SQL (DuckDB dialect) for the dashboard queries under the default
 filter state (no date bounds, no list filters): every detail row is kept and
-the trailing window is anchored on the latest date."""
+the trailing window is anchored on the latest date. They read a view
+``enrollment_detail`` that holds the enrollment detail."""
 
-from enrollkit.operators.enrich_sql import ENROLLMENT_DETAIL_SQL
-
-_D = f"d AS ({ENROLLMENT_DETAIL_SQL})"
+_D = "d AS (SELECT * FROM enrollment_detail)"
 _A = "a AS (SELECT max(converteddate) AS anchor FROM d)"
 _WINDOW = "converteddate BETWEEN (SELECT anchor FROM a) - 7 AND (SELECT anchor FROM a)"
 
-FILTER_ENROLLMENTS_SQL = ENROLLMENT_DETAIL_SQL
+FILTER_ENROLLMENTS_SQL = "SELECT * FROM enrollment_detail"
 
 KPI_CARDS_SQL = f"""
 WITH {_D}, {_A}
@@ -129,7 +128,6 @@ SELECT value, CAST(row_number() OVER (ORDER BY value) AS INTEGER) AS position
 FROM (SELECT DISTINCT name AS value FROM d WHERE name IS NOT NULL) ORDER BY position
 """
 
-DETAIL_PREVIEW_SQL = f"""
-{ENROLLMENT_DETAIL_SQL}
-ORDER BY converteddate DESC, _id LIMIT 50
+DETAIL_PREVIEW_SQL = """
+SELECT * FROM enrollment_detail ORDER BY converteddate DESC, _id LIMIT 50
 """

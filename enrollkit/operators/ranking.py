@@ -3,7 +3,8 @@
 ``row_number()`` over an unpartitioned window moves every row into one task. Here
 the rows are range-partitioned and sorted, each partition is counted (one small
 row per partition), and a row's position is its partition's offset plus its
-index within the partition.
+index within the partition. The sorted rows are stored before they are counted:
+computed twice, they could be cut into partitions at other values.
 """
 
 from __future__ import annotations
@@ -11,16 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from enrollkit.session import work_dir
+
 
 def global_position(df: DataFrame, order_col: str, out_col: str = "position",
                     partitions: int | None = None) -> DataFrame:
     """Adds ``out_col``: the 1-based position of each row by ascending ``order_col``
     (NULLs first, ties in arbitrary but fixed order)."""
+    work_dir(df.sparkSession)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ordered = (df.repartitionByRange(n, F.col(order_col))
                .sortWithinPartitions(order_col)
                .withColumn("_part", F.spark_partition_id())
-               .withColumn("_row", F.monotonically_increasing_id()))
+               .withColumn("_row", F.monotonically_increasing_id())
+               .checkpoint())
     # monotonically_increasing_id puts the partition id in the upper 31 bits and
     # the row index within the partition in the lower 33 bits.
     local_index = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)

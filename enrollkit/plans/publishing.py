@@ -8,10 +8,10 @@ manifest carries the run id, so a restarted run skips what it already finished.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+import uuid
+from datetime import date, datetime
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollkit.config import ReportConfig
@@ -20,7 +20,7 @@ from enrollkit.functions.labels import month_key
 from enrollkit.operators import enrich, quality, usage
 from enrollkit.operators.sizing import cell_budget, monthly_partition_sizes, monthly_running_total
 from enrollkit.schema import DETAIL, DETAIL_COLUMNS
-from enrollkit.sinks.publish import Output, publish, publish_by_month, read_current
+from enrollkit.sinks.publish import Output, publish, publish_by_month, read_current, write_manifest
 from enrollkit.sources.tables import OrderSources
 
 DETAIL_OUTPUT = "enrollment_detail"
@@ -45,19 +45,13 @@ def publish_dated_detail(detail: DataFrame, root: str, report_date: date, now: d
     out = Output(root, DETAIL_OUTPUT)
     done = out.committed(spark, run_id) if run_id else []
     if not done:
-        # Checked for rows, then written: computed once.
-        kept = detail.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if not kept.isEmpty():
-                publish(kept, out, title="Enrollment Detail", label=report_date.isoformat(),
-                        now=now, run_id=run_id)
-                done = out.committed(spark, run_id) if run_id else out.current(spark)
-        finally:
-            kept.unpersist()
+        manifest = publish(detail, out, title="Enrollment Detail", label=report_date.isoformat(),
+                           now=now, run_id=run_id, commit_if_empty=False)
+        done = [manifest] if manifest else []
     if done:
-        counted = read_current(spark, out, DETAIL).agg(F.count(F.lit(1)).alias("rows"))
+        counted = spark.read.schema(DETAIL).parquet(done[0]["data_path"]).agg(F.count(F.lit(1)).alias("rows"))
     else:
-        counted = detail.agg(F.count(F.lit(1)).alias("rows"))
+        counted = spark.createDataFrame([(0,)], "rows bigint")
     cells, over = cell_budget(F.col("rows"), len(DETAIL_COLUMNS))
     return counted.select(F.lit(report_date).alias("report_date"), "rows",
                           F.lit(len(DETAIL_COLUMNS)).alias("columns"),
@@ -104,6 +98,23 @@ def publish_video_day(video_stats: DataFrame, root: str, report_date: date, now:
     return read_current(extract.sparkSession, out, extract.schema)
 
 
+def _open_run(spark: SparkSession, root: str, report_date: date) -> str:
+    """The id of the report date's run that was begun and not finished; that of a new run if there is none."""
+    begun = Output(root, f"runs/{report_date}")
+    notes = begun.manifest_rows(spark)
+    finished = {m["run_id"] for m in notes if m["label"] == "finished"}
+    open_ = [m for m in notes if m["run_id"] not in finished]
+    if open_:
+        return max(open_, key=lambda m: m["committed_at"])["run_id"]
+    run_id = f"refresh-{report_date}-{uuid.uuid4().hex[:12]}"
+    _note(spark, root, report_date, run_id, "begun")
+    return run_id
+
+
+def _note(spark: SparkSession, root: str, report_date: date, run_id: str, label: str) -> None:
+    write_manifest(spark, Output(root, f"runs/{report_date}"), f"{run_id}-{label}", [{"run_id": run_id, "label": label}])
+
+
 def _snapshot_detail(sources: OrderSources, root: str, run_id: str, now: datetime,
                      cfg: ReportConfig) -> DataFrame:
     """The run's detail, computed once and stored, so every output of the run
@@ -120,14 +131,14 @@ def daily_refresh(sources: OrderSources, root: str, now: datetime, mode: str = "
                   days_back: int = 1, specific: date | None = None,
                   cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Rebuild and republish the dated detail, the monthly detail and the summary
-    from one read of the sources. Rerunning with the same clock and mode resumes
-    a stopped run: finished outputs are not written again. Returns one row per
+    from one read of the sources. A run that was stopped is taken up by the next one for
+    the same report date, however much later: finished outputs are not written again. Returns one row per
     output written: 'detail' (absent when the detail is empty), 'month yyyy-MM'
     per month, and 'summary', with their data rows."""
     spark = sources.order_fact.sparkSession
     report_date = resolve_report_date(mode, now, days_back, specific)
-    run_id = f"refresh-{report_date.isoformat()}-{now:%Y%m%dT%H%M%S}"
     require_unique_batches(sources)
+    run_id = _open_run(spark, root, report_date)
     detail = _snapshot_detail(sources, root, run_id, now, cfg)
     publish_dated_detail(detail, root, report_date, now, run_id)
     publish_monthly_detail(detail, root, now, run_id)
@@ -138,4 +149,5 @@ def daily_refresh(sources: OrderSources, root: str, now: datetime, mode: str = "
         for m in Output(root, output).committed(spark, run_id):
             label = f"month {m['part']}" if name == "month" else name
             rows.append((label, m["rows"]))
+    _note(spark, root, report_date, run_id, "finished")
     return spark.createDataFrame(rows, "output string, rows bigint")

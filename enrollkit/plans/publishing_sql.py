@@ -1,15 +1,15 @@
 """Reference SQL (DuckDB dialect) for what the publishing jobs report they wrote."""
 
-from enrollkit.operators.enrich_sql import ENROLLMENT_DETAIL_SQL, ENROLLMENT_SUMMARY_REPORT_SQL
+from enrollkit.operators.analysis_sql import ENROLLMENT_SUMMARY_SQL
 
 SUMMARY_REPORT_PUBLISH_SQL = f"""
 SELECT count(*) AS rows, CAST(coalesce(sum(total_orders), 0) AS BIGINT) AS total_orders
-FROM ({ENROLLMENT_SUMMARY_REPORT_SQL})
+FROM ({ENROLLMENT_SUMMARY_SQL})
 """
 
-MONTHLY_DETAIL_PUBLISH_SQL = f"""
+MONTHLY_DETAIL_PUBLISH_SQL = """
 WITH m AS (SELECT strftime(converteddate, '%Y-%m') AS year_month, count(*) AS rows
-           FROM ({ENROLLMENT_DETAIL_SQL}) GROUP BY 1)
+           FROM enrollment_detail GROUP BY 1)
 SELECT year_month, rows, (rows + 6) * 17 AS cells,
        CAST(sum(rows) OVER (ORDER BY year_month) AS BIGINT) AS running_rows,
        CAST(sum(rows) OVER () AS BIGINT) AS total_rows
@@ -17,10 +17,10 @@ FROM m
 """
 
 DAILY_REFRESH_SQL = f"""
-WITH d AS ({ENROLLMENT_DETAIL_SQL})
+WITH d AS (SELECT * FROM enrollment_detail)
 SELECT 'detail' AS output, count(*) AS rows FROM d HAVING count(*) > 0
 UNION ALL
 SELECT 'month ' || strftime(converteddate, '%Y-%m'), count(*) FROM d GROUP BY 1
 UNION ALL
-SELECT 'summary', count(*) FROM ({ENROLLMENT_SUMMARY_REPORT_SQL})
+SELECT 'summary', count(*) FROM ({ENROLLMENT_SUMMARY_SQL})
 """

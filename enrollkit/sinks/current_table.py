@@ -115,8 +115,3 @@ class CurrentOrdersTable:
         publish(resolved, self.output, title="current orders base", label="base", now=now,
                 run_id=f"compact-{now.isoformat()}", part="base", covers_until=until,
                 partition_by=["_bucket"])
-
-
-def latest_per_order(df: DataFrame) -> DataFrame:
-    """Newest row per orderid of a batch of order rows (exact copies collapse)."""
-    return current_orders(df.select(*ORDER_FACT.names)).select(*[F.col(c) for c in ORDER_FACT.names])

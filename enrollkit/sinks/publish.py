@@ -6,7 +6,8 @@ A named output is a folder with two parts:
 - ``_manifests/<attempt>/``: a small JSON manifest, written only after the data
   write has finished, naming the attempt and describing it.
 
-Readers take the newest committed manifest, so a replacement becomes visible at
+Readers take the manifest committed last, whatever generation time its caller
+stated, so a replacement becomes visible at
 once and completely; a write stopped midway leaves an attempt folder without a
 manifest, which nobody reads. Nothing is ever deleted: earlier versions stay
 until a retention job removes them. Outputs split by month keep one manifest
@@ -76,11 +77,11 @@ class Output:
         return spark.createDataFrame(self.manifest_rows(spark), MANIFEST_SCHEMA)
 
     def current(self, spark: SparkSession) -> list[dict]:
-        """The newest committed manifest of each part."""
+        """The manifest of each part that was committed last."""
         newest: dict[str, dict] = {}
         for m in self.manifest_rows(spark):
             seen = newest.get(m["part"])
-            if seen is None or (m["generated_at"], m["attempt"]) > (seen["generated_at"], seen["attempt"]):
+            if seen is None or (m["committed_at"], m["attempt"]) > (seen["committed_at"], seen["attempt"]):
                 newest[m["part"]] = m
         return list(newest.values())
 
@@ -89,7 +90,7 @@ class Output:
         return [m for m in self.manifest_rows(spark) if m["run_id"] == run_id]
 
 
-def _write_manifest(spark: SparkSession, out: Output, attempt: str, rows: list[dict]) -> None:
+def write_manifest(spark: SparkSession, out: Output, attempt: str, rows: list[dict]) -> None:
     committed_at = datetime.now(timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
     full = [{**{k: r.get(k) for k in MANIFEST_SCHEMA.names}, "committed_at": committed_at} for r in rows]
     spark.createDataFrame(full, MANIFEST_SCHEMA).coalesce(1).write.json(out.manifest_path(attempt))
@@ -123,7 +124,7 @@ def publish(df: DataFrame, out: Output, *, title: str, label: str, now: datetime
                 "title": title, "label": label, "generated_at": now.isoformat(sep=" "),
                 "rows": stats["rows"], "total_orders": stats["total_orders"],
                 "data_path": path, "covers_until": covers_until}
-    _write_manifest(spark, out, attempt, [manifest])
+    write_manifest(spark, out, attempt, [manifest])
     return manifest
 
 
@@ -143,7 +144,7 @@ def publish_by_month(df: DataFrame, out: Output, month_col: str, *, title: str,
                   "rows": r["rows"], "total_orders": None,
                   "data_path": f"{path}/{month_col}={r[month_col]}"} for r in months]
     if manifests:
-        _write_manifest(spark, out, attempt, manifests)
+        write_manifest(spark, out, attempt, manifests)
     return manifests
 
 

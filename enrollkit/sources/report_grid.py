@@ -8,7 +8,7 @@ preamble, header spelling and column set, and cells are dirty. The loader:
    (``batchid``, ``_id``, ``name``, ``converteddate``, ignoring case), else its
    first line;
 2. splits every later non-empty line into CSV cells (comma, double quotes,
-   doubled quotes as escape) with one quote-aware ``split``;
+   doubled quotes as escape);
 3. maps header names (stripped, case ignored) to the 17 detail columns, with
    ``batch_name`` standing in for ``name`` and ``exam_2``/``exam`` for
    ``Exam_2``; absent columns are NULL;
@@ -84,20 +84,29 @@ def _attach(lines: DataFrame, per_sheet: DataFrame) -> DataFrame:
                           salt_buckets=32, salt_by="pos")
 
 
-# A comma that is outside double quotes: an even number of quotes follows it.
-_CELL_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between cells; the mark itself is written as _MARK + "0" meanwhile.
+_MARK = "\x1f"
+_BETWEEN = _MARK + "1"
 
 
 def _unquote(cell: Column) -> Column:
     """A quoted cell without its quotes, doubled quotes undone; others unchanged."""
-    inner = F.regexp_replace(F.regexp_extract(cell, r'^"(.*)"$', 1), '""', '"')
-    return F.when(cell.rlike(r'^".*"$'), inner).otherwise(cell)
+    quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) > 1)
+    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.replace(F.when(quoted, inner).otherwise(cell), F.lit(_MARK + "0"), F.lit(_MARK))
 
 
 def csv_cells(line: Column) -> Column:
     """The cells of one CSV record (comma separated, double quotes, doubled
-    quotes as escape), as an array of strings."""
-    return F.transform(F.split(line, _CELL_SEPARATOR, -1), _unquote)
+    quotes as escape), as an array of strings.
+
+    Cut at its quotes, a record has every second piece outside quotes; only the
+    commas of those pieces end a cell. The work grows with the line's length alone.
+    """
+    pieces = F.split(F.replace(line, F.lit(_MARK), F.lit(_MARK + "0")), '"', -1)
+    marked = F.transform(pieces, lambda piece, i: F.when(
+        i % 2 == 0, F.replace(piece, F.lit(","), F.lit(_BETWEEN))).otherwise(piece))
+    return F.transform(F.split(F.array_join(marked, '"'), _BETWEEN, -1), _unquote)
 
 
 def _column_positions(names: Column) -> dict[str, Column]:

@@ -35,12 +35,10 @@ def streaming_order_upsert(spark: SparkSession, location: str) -> DataFrame:
 def streaming_enrollment_summary(spark: SparkSession, location: str) -> DataFrame:
     """The enrollment summary kept current by streaming the order feed."""
     base = _streams(spark, location, "enrollment_summary")
-    state = pipelines.SummaryState(base)
+    table = CurrentOrdersTable(base, "current_orders")
     feed = pipelines.file_stream(spark, table_path(location, "order_fact"), ORDER_FACT)
-    query = pipelines.start_enrollment_summary(feed, scan_sources(spark, location), state,
-                                               f"{base}/checkpoint")
-    query.awaitTermination()
-    return state.summary(spark)
+    pipelines.start_order_upsert(feed, table, f"{base}/checkpoint").awaitTermination()
+    return pipelines.streamed_summary(table, scan_sources(spark, location))
 
 
 def streaming_daily_watch_time(spark: SparkSession, location: str) -> DataFrame:

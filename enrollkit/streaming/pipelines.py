@@ -10,7 +10,7 @@ neither lose nor double-apply data.
 
 from __future__ import annotations
 
-import hashlib
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -21,9 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from enrollkit.config import ReportConfig
 from enrollkit.operators import enrich, usage
-from enrollkit.schema import DETAIL, VIDEO_STATS
+from enrollkit.schema import VIDEO_STATS
 from enrollkit.sinks.fs import is_directory
-from enrollkit.sinks.current_table import CurrentOrdersTable, latest_per_order
+from enrollkit.sinks.current_table import CurrentOrdersTable
 from enrollkit.sinks.publish import Output, publish
 from enrollkit.sources.tables import OrderSources
 
@@ -32,11 +32,13 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def _stream_id(checkpoint: str) -> str:
-    return hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+def _change_id(batch: DataFrame, batch_id: int) -> str:
+    """Names a micro-batch by its query's id, which a checkpoint keeps: a query that begins
+    anew with another checkpoint counts its batches from 0 again, but has another id."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
 
-def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 10_000) -> DataFrame:
     """A Parquet folder read as a stream of arriving files. A table stored as a
     single file is streamed from its folder, filtered to that file name."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
@@ -58,100 +60,23 @@ def start_order_upsert(orders: DataFrame, table: CurrentOrdersTable, checkpoint:
                        available_now: bool = True) -> StreamingQuery:
     """Merge each micro-batch of order rows into the current-orders table
     (newest ``updatedat`` wins, whatever the arrival order)."""
-    sid = _stream_id(checkpoint)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, change_id=f"{sid}-{batch_id}", now=_now())
+        table.merge(batch, change_id=_change_id(batch, batch_id), now=_now())
 
     return _run(orders, apply, checkpoint, available_now)
 
 
 # Enrollment summary ---------------------------------------------------------
 
-_SUMMARY_MEASURES = (("net_amount", "total_revenue"), ("coupondiscount", "total_discount"),
-                     ("donationamount", "total_donation"), ("ADD_ON_STORE", "total_addon_store"))
-
-
-def _signed_summary(detail: DataFrame, sign: int) -> DataFrame:
-    """Summary contributions of detail rows, added (+1) or retracted (-1)."""
-    def signed(c):
-        return c if sign > 0 else -c
-
-    renamed = detail.withColumnsRenamed({"name": "batch_name", "type_2": "plan_type"})
-    aggs = [F.sum(F.lit(sign)).cast("bigint").alias("orders")]
-    for source, target in _SUMMARY_MEASURES:
-        aggs.append(signed(F.sum(source)).alias(f"{target}_sum"))
-        aggs.append((F.count(source) * F.lit(sign)).cast("bigint").alias(f"{target}_nn"))
-    return renamed.groupBy(*enrich.SUMMARY_KEYS).agg(*aggs)
-
+def streamed_summary(table: CurrentOrdersTable, others: OrderSources, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """The enrollment summary of the orders that a stream has merged into ``table``.
 
-class SummaryState:
-    """Signed summary deltas plus the current-orders table they were computed against."""
-
-    def __init__(self, root: str):
-        self.deltas = Output(root, "summary_deltas")
-        self.orders = CurrentOrdersTable(root, "summary_current_orders")
-
-    def summary(self, spark: SparkSession) -> DataFrame:
-        """The summary over every committed delta: groups whose orders net to zero vanish."""
-        manifests = self.deltas.manifest_rows(spark)
-        if not manifests:
-            return enrich.sort_summary(enrich.enrollment_summary(spark.createDataFrame([], DETAIL)))
-        deltas = spark.read.parquet(*[m["data_path"] for m in manifests])
-        aggs = [F.sum("orders").alias("total_orders")]
-        for _, target in _SUMMARY_MEASURES:
-            aggs.append(F.when(F.sum(f"{target}_nn") > 0, F.sum(f"{target}_sum")).alias(target))
-        grouped = deltas.groupBy(*enrich.SUMMARY_KEYS).agg(*aggs).filter(F.col("total_orders") > 0)
-        typed = grouped.select(
-            *enrich.SUMMARY_KEYS, F.col("total_orders").cast("bigint"),
-            F.col("total_revenue").cast("decimal(28,2)"), F.col("total_discount").cast("decimal(28,2)"),
-            F.col("total_donation").cast("decimal(28,2)"),
-            F.col("total_addon_store").cast("decimal(38,2)"))
-        return enrich.sort_summary(typed.withColumn(
-            "avg_order_value", F.col("total_revenue").cast("double") / F.col("total_orders")))
-
-
-def start_enrollment_summary(orders: DataFrame, statics: OrderSources, state: SummaryState,
-                             checkpoint: str, cfg: ReportConfig = ReportConfig(),
-                             available_now: bool = True) -> StreamingQuery:
-    """Keep the summary current as order versions stream in.
-
-    Per micro-batch: the newest version of each order in the batch is compared
-    with the order's current version; where it is newer, the old version's
-    summary contribution is retracted and the new one added (as signed deltas),
-    then the current-orders table is updated. The delta is committed before the
-    table, and a replayed batch redoes only the step it had not committed.
+    Only current versions are left there, so a revised order's earlier version no longer
+    counts. Add-ons, plans and batches are joined when the summary is read, so it always
+    equals the batch report, also after they have changed.
     """
-    sid = _stream_id(checkpoint)
-    args = (statics.store_orders, statics.batch_plans, statics.batches, cfg)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        change_id = f"{sid}-{batch_id}"
-        if state.orders.has_change(spark, change_id):
-            return
-        # The batch's newest versions are read several times below; keep them.
-        incoming = latest_per_order(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _apply_summary_change(spark, incoming, change_id)
-        finally:
-            incoming.unpersist()
-
-    def _apply_summary_change(spark: SparkSession, incoming: DataFrame, change_id: str) -> None:
-        if not state.deltas.committed(spark, change_id):
-            prior = state.orders.read(spark, keys=incoming.select("orderid"))
-            newer = (incoming.join(prior.select("orderid", F.col("updatedat").alias("_prev")),
-                                   "orderid", "left")
-                     .filter(F.col("_prev").isNull() | (F.col("updatedat") > F.col("_prev")))
-                     .drop("_prev"))
-            retired = prior.join(newer.select("orderid"), "orderid", "left_semi")
-            delta = (_signed_summary(enrich.detail_from_orders(newer, *args), +1)
-                     .unionByName(_signed_summary(enrich.detail_from_orders(retired, *args), -1)))
-            publish(delta, state.deltas, title="summary delta", label="delta", now=_now(),
-                    run_id=change_id, part=change_id)
-        state.orders.merge(incoming, change_id=change_id, now=_now())
-
-    return _run(orders, apply, checkpoint, available_now)
+    spark = others.batches.sparkSession
+    return enrich.enrollment_summary_report(replace(others, order_fact=table.read(spark)), cfg)
 
 
 # Daily watch time -----------------------------------------------------------
@@ -163,8 +88,13 @@ class WatchState:
 
     @staticmethod
     def _read(spark: SparkSession, out: Output, schema) -> DataFrame:
-        paths = [m["data_path"] for m in out.manifest_rows(spark)]
-        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+        manifests = out.manifest_rows(spark)
+        if not manifests:
+            return spark.createDataFrame([], schema)
+        rows = spark.read.schema(schema).parquet(*[m["data_path"] for m in manifests])
+        # A query that began anew has read its feed again.
+        again = len({m["run_id"].rpartition("-")[0] for m in manifests}) > 1
+        return rows.dropDuplicates(["glob_unique_id"]) if again else rows
 
     def clean_records(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, self.clean, VIDEO_STATS)
@@ -179,12 +109,11 @@ def start_daily_watch_time(views: DataFrame, state: WatchState, checkpoint: str,
     """Deduplicate viewing records by glob_unique_id across the whole stream (the
     ids seen are kept in the checkpointed state store), then store each batch's
     clean records and its quarantined records with a reason."""
-    sid = _stream_id(checkpoint)
     unique = views.dropDuplicates(["glob_unique_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        change_id = f"{sid}-{batch_id}"
+        change_id = _change_id(batch, batch_id)
         flagged = batch.withColumn("reason", usage.quarantine_reason()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if not state.quarantine.committed(spark, change_id):

@@ -13,7 +13,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from enrollkit.operators import chains, enrich_sql
+from enrollkit.operators import chains, orders_sql
 from enrollkit.plans import jobs
 from enrollkit.schema import ORDER_FACT
 from tests.conftest import tables
@@ -47,7 +47,7 @@ def _links_of(location):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW order_fact AS SELECT * FROM "
                 f"read_parquet('{os.path.join(location, 'order_fact.parquet')}')")
-    return dict(con.execute(f"SELECT orderid, upgradedfrom FROM ({enrich_sql.CURRENT_ORDERS_SQL})").fetchall())
+    return dict(con.execute(f"SELECT orderid, upgradedfrom FROM ({orders_sql.CURRENT_ORDERS_SQL})").fetchall())
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -103,7 +103,7 @@ def test_approx_distinct_viewers_within_five_percent(spark, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_order_value_quantiles_within_rank_bound(spark, scale):
     values = {}
-    for exam, amount in _exact(tables(scale), f"SELECT Exam_2, net_amount FROM ({enrich_sql.ENROLLMENT_DETAIL_SQL})"):
+    for exam, amount in jobs.enrollment_detail(spark, tables(scale)).select("Exam_2", "net_amount").collect():
         values.setdefault(exam, []).append(amount)
     got = {r["Exam_2"]: r for r in jobs.approx_order_value_quantiles(spark, tables(scale)).collect()}
     assert set(got) == set(values)

@@ -30,3 +30,10 @@ def test_cells_match_csv_module(spark, rows):
     got = [list(r[0]) for r in df.select(csv_cells(F.col("line"))).collect()]
     expected = [next(csv.reader([line])) if line else [""] for line in lines]
     assert got == expected
+
+
+def test_long_and_marked_records(spark):
+    lines = ['"' + '""' * 10_000 + '",x', "," * 100_000, 'a\x1f1,"\x1f,0"', "\x1f"]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = [list(r[0]) for r in df.select(csv_cells(F.col("line"))).collect()]
+    assert got == [['"' * 10_000, "x"], [""] * 100_001, ["a\x1f1", "\x1f,0"], ["\x1f"]]

@@ -94,14 +94,14 @@ def test_dashboard_panels_agree_with_single_queries(spark, state):
 
 
 @pytest.mark.parametrize("job,sql", [
-    (jobs.enrollment_summary_report, "ENROLLMENT_SUMMARY_REPORT_SQL"),
+    (jobs.enrollment_summary_report, "ENROLLMENT_SUMMARY_SQL"),
     (jobs.late_order_arrivals, "LATE_ORDER_ARRIVALS_SQL"),
     (jobs.sessions_per_user, "SESSIONS_PER_USER_SQL"),
 ])
 def test_results_do_not_depend_on_the_session_time_zone(spark, job, sql):
-    from enrollkit.operators import analysis_sql, enrich_sql, usage_sql
+    from enrollkit.operators import analysis_sql, usage_sql
     from tests.oracle import assert_same
-    text = next(getattr(m, sql) for m in (enrich_sql, analysis_sql, usage_sql) if hasattr(m, sql))
+    text = next(getattr(m, sql) for m in (analysis_sql, usage_sql) if hasattr(m, sql))
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from enrollkit.operators.ranking import global_position
 
@@ -17,3 +18,12 @@ def test_positions_match_a_plain_sort(spark, values, partitions):
     got = [(r["value"], r["position"]) for r in global_position(df, "value", "position", partitions).collect()]
     by_bytes = sorted(values, key=lambda v: v.encode("utf-8"))
     assert got == [(v, i + 1) for i, v in enumerate(by_bytes)]
+
+
+def test_positions_hold_for_many_grouped_rows(spark):
+    """Rows that come out of a shuffle and carry columns the count doesn't need."""
+    names = spark.range(100_000).select(F.xxhash64("id").cast("string").alias("name"), "id")
+    grouped = names.groupBy("name").agg(F.count("*").alias("n"), F.max("id").alias("last"))
+    got = [(r["position"], r["name"]) for r in global_position(grouped, "name").collect()]
+    assert got == [(i + 1, name) for i, name in enumerate(sorted(name for _, name in got))]
+    assert len(got) == 100_000

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from enrollkit.operators import analysis_sql, dashboard_sql, enrich_sql, usage_sql
+from enrollkit.operators import analysis_sql, dashboard_sql, orders_sql, usage_sql
 from enrollkit.plans import jobs, publishing_sql
 from enrollkit.streaming import jobs as streaming_jobs
 from tests.conftest import tables
@@ -41,11 +41,11 @@ UNORDERED = [
     (jobs.summary_report_publish, publishing_sql.SUMMARY_REPORT_PUBLISH_SQL),
     (jobs.monthly_detail_publish, publishing_sql.MONTHLY_DETAIL_PUBLISH_SQL),
     (jobs.daily_refresh, publishing_sql.DAILY_REFRESH_SQL),
-    (jobs.json_snapshot, enrich_sql.ENROLLMENT_DETAIL_SQL),
-    (jobs.export_full_data, enrich_sql.ENROLLMENT_DETAIL_SQL),
-    (streaming_jobs.streaming_order_upsert, enrich_sql.CURRENT_ORDERS_SQL),
+    (jobs.json_snapshot, dashboard_sql.FILTER_ENROLLMENTS_SQL),
+    (jobs.export_full_data, dashboard_sql.FILTER_ENROLLMENTS_SQL),
+    (streaming_jobs.streaming_order_upsert, orders_sql.CURRENT_ORDERS_SQL),
     (streaming_jobs.streaming_daily_watch_time, usage_sql.DAILY_USAGE_SERIES_SQL),
-    (streaming_jobs.streaming_enrollment_summary, enrich_sql.ENROLLMENT_SUMMARY_REPORT_SQL),
+    (streaming_jobs.streaming_enrollment_summary, analysis_sql.ENROLLMENT_SUMMARY_SQL),
 ]
 
 ORDERED = [

@@ -119,12 +119,15 @@ def test_daily_refresh_resumes_without_rewriting(spark, scratch):
     whole = {tuple(r) for r in publishing.daily_refresh(sources, f"{scratch}/a", NOW).collect()}
     # A run stopped after its detail snapshot and dated detail, then restarted.
     root = f"{scratch}/b"
-    run_id = f"refresh-2025-11-07-{NOW:%Y%m%dT%H%M%S}"
+    run_id = publishing._open_run(spark, root, date(2025, 11, 7))
     detail = publishing._snapshot_detail(sources, root, run_id, NOW, enrich.ReportConfig())
     publishing.publish_dated_detail(detail, root, date(2025, 11, 7), NOW, run_id)
-    resumed = {tuple(r) for r in publishing.daily_refresh(sources, root, NOW).collect()}
+    later = NOW + timedelta(hours=3)
+    resumed = {tuple(r) for r in publishing.daily_refresh(sources, root, later).collect()}
     assert resumed == whole
     assert len(Output(root, publishing.DETAIL_OUTPUT).committed(spark, run_id)) == 1
+    publishing.daily_refresh(sources, root, later)  # nothing is open now: a run of its own
+    assert len(Output(root, publishing.DETAIL_OUTPUT).manifest_rows(spark)) == 2
     months = sum(n for name, n in whole if name.startswith("month "))
     assert months == dict(whole)["detail"]
 
@@ -186,3 +189,17 @@ def test_current_orders_takes_in_a_grown_feed(spark, scratch):
     feed.join(few.select("orderid"), "orderid", "left_anti").select(feed.columns).write.mode("append").parquet(f"{scratch}/order_fact.parquet")
     assert jobs.current_orders(spark, scratch).count() == feed.count()
     assert jobs.current_orders(spark, scratch).count() == feed.count()
+
+
+@pytest.mark.parametrize("shift", [timedelta(0), timedelta(days=-1)])
+def test_what_is_published_last_is_current(spark, scratch, shift):
+    """Whatever generation time the caller states."""
+    detail = enrich.enrollment_detail(scan_sources(spark, tables("sf0.001")))
+    for rows, now in ((9, NOW), (4, NOW + shift)):
+        some = detail.limit(rows)
+        assert publishing.publish_dated_detail(some, scratch, date(2025, 11, 7), now).first()["rows"] == rows
+        assert read_current(spark, Output(scratch, publishing.DETAIL_OUTPUT), DETAIL).count() == rows
+        publishing.publish_monthly_detail(some.withColumn("converteddate", F.lit(date(2025, 3, 1))), scratch, now)
+        assert read_current(spark, Output(scratch, publishing.MONTHLY_OUTPUT), DETAIL).count() == rows
+        summary = enrich.enrollment_summary(some)
+        assert publishing.publish_summary(summary, scratch, now).first()["total_orders"] == rows

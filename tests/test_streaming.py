@@ -6,10 +6,12 @@ from __future__ import annotations
 
 import os
 import shutil
+from dataclasses import replace
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from enrollkit.operators import enrich, orders, usage
 from enrollkit.schema import ORDER_FACT, VIDEO_STATS
@@ -94,19 +96,21 @@ def test_current_table_compacts_itself(spark, scratch):
     assert _rows(table.read(spark)) == _rows(orders.current_orders(feed))
 
 
-def test_summary_stream_retracts_revised_orders(spark, scratch, order_parts):
+def test_summary_stream_follows_revisions_and_other_tables(spark, scratch, order_parts):
     paths, feed = order_parts
-    state = pipelines.SummaryState(os.path.join(scratch, "out"))
-    statics = scan_sources(spark, tables("odd"))
-    checkpoint = os.path.join(scratch, "ckpt")
-    for upto in (2, 6):
+    table = CurrentOrdersTable(os.path.join(scratch, "out"))
+    whole = scan_sources(spark, tables("odd"))
+    half = lambda df: df.filter(F.pmod(F.xxhash64("_id"), F.lit(2)) == 0)
+    early = replace(whole, store_orders=half(whole.store_orders), batch_plans=half(whole.batch_plans), batches=half(whole.batches))
+    # The second run has lost its checkpoint and reads the feed from its start.
+    for upto, others, checkpoint in ((2, early, "a"), (6, whole, "b")):
         _stage(paths, feed, upto)
-        stream = pipelines.file_stream(spark, feed, ORDER_FACT)
-        pipelines.start_enrollment_summary(stream, statics, state, checkpoint).awaitTermination()
-    expected = enrich.enrollment_summary_report(statics)
-    got = state.summary(spark)
-    assert got.columns == expected.columns
-    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]
+        stream = pipelines.file_stream(spark, feed, ORDER_FACT, 2)
+        pipelines.start_order_upsert(stream, table, os.path.join(scratch, checkpoint)).awaitTermination()
+        got = pipelines.streamed_summary(table, others)
+        expected = enrich.enrollment_summary_report(replace(others, order_fact=spark.read.schema(ORDER_FACT).parquet(feed)))
+        assert got.columns == expected.columns
+        assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]
 
 
 def test_watch_time_stream_counts_each_record_once(spark, scratch):
@@ -120,11 +124,10 @@ def test_watch_time_stream_counts_each_record_once(spark, scratch):
     feed = os.path.join(scratch, "feed")
     os.makedirs(feed)
     state = pipelines.WatchState(os.path.join(scratch, "out"))
-    checkpoint = os.path.join(scratch, "ckpt")
-    for upto in (2, 5):
+    for upto, checkpoint in ((2, "a"), (5, "a"), (5, "b")):  # a stop, then a lost checkpoint
         _stage(paths, feed, upto)
-        stream = pipelines.file_stream(spark, feed, VIDEO_STATS)
-        pipelines.start_daily_watch_time(stream, state, checkpoint).awaitTermination()
+        stream = pipelines.file_stream(spark, feed, VIDEO_STATS, 2)
+        pipelines.start_daily_watch_time(stream, state, os.path.join(scratch, checkpoint)).awaitTermination()
     views = read_table(spark, tables("odd"), "video_stats")
     clean, quarantined = usage.clean_video_stats(views)
     assert _rows(usage.daily_usage_series(state.clean_records(spark))) == _rows(usage.daily_usage_series(clean))
