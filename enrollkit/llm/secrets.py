@@ -1,19 +1,21 @@
 """Secrets in texts, also under nested encodings.
 
-A text is scanned as it stands. Then a worklist takes over: stretches that look encoded
-(URL escapes, Unicode escapes, base64, and compressed data inside base64) are unwrapped,
-scanned, and searched for further encoded stretches, until nothing new appears. A layer that
-the same place has given before is not entered again, which ends cycles. Every layer carries, for each of its
-characters, the place in the original text it came from, so findings point there.
+A text is scanned as it stands. Then a worklist takes over: what looks encoded (URL escapes,
+Unicode escapes, base64 on one line or wrapped over several, and compressed data inside base64)
+is replaced by what it stands for, within the text around it. The outcome is scanned and searched
+for further encoded stretches, until nothing new appears. Bytes that are no text end a secret, but
+don't keep the rest from being scanned. Every layer knows which stretches it replaced, so findings
+point to places in the original text.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pandas as pd
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from enrollkit.llm.tables import read_corpus, text_of
 
 KINDS = ("assign", "access", "hex")
-#: A compressed layer may unfold to this many bytes; a larger one is refused as a decompression bomb.
+#: Compressed data is unfolded up to this many bytes, as a decompression bomb has no end worth waiting for.
 LAYER_BYTES = 64 << 20
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -34,10 +36,9 @@ _HEX = re.compile("[0-9a-f]{24,}")
 _WORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_URL = re.compile(r"[^\x20\x09-\x0D]*%[0-9A-Fa-f]{2}[^\x20\x09-\x0D]*")
-_ESCAPES = re.compile(r"[^\x20\x09-\x0D]*\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\x20\x09-\x0D]*")
-_URL_UNIT = re.compile(r"(?:%[0-9A-Fa-f]{2})+|.", re.DOTALL)
-_ESCAPE_UNIT = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-f]{2}|.", re.DOTALL)
+#: The next line of wrapped base64; nothing but a closing mark may follow on it.
+_NEXT_LINE = re.compile(r"""[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2}|={1,2})(?=["'`<>)\]},;]|[\x20\t]*(?:[\r\n]|\Z))""")
+_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-f]{2}")
 
 
 def _class_table(members: bytes) -> bytes:
@@ -46,7 +47,10 @@ def _class_table(members: bytes) -> bytes:
 
 _HEX_BYTES = _class_table(b"0123456789abcdef")
 _BASE64_BYTES = _class_table(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")
-_READABLE = re.compile(r"[\t\n\r\x20-\x7E\x85\xA0-\U0010FFFF]*")
+_READABLE = re.compile(r"[\t\n\r\x20-\x7E\x85\xA0-\uD7FF\uE000-\U0010FFFF]*")
+#: What data must hold for a secret, or a further encoded stretch, to be in it.
+_TELLING = re.compile(rb"password|passwd|secret|token|api_?key|AKIA|[0-9a-f]{24}|[a-z0-9+/_-]{16}|%[0-9a-f]{2}|\\[ux][0-9a-f]{2}",
+                      re.IGNORECASE)
 
 
 def scan(text: str, raw: bytes | None = None) -> list[tuple[str, int, int]]:
@@ -64,22 +68,60 @@ def scan(text: str, raw: bytes | None = None) -> list[tuple[str, int, int]]:
     return found
 
 
-#: A layer: its text, and for each character where its source begins and ends in the original text.
-Layer = tuple[str, list[int], list[int]]
-
-
-def _by_units(text: str, at: int, unit: re.Pattern, decode) -> Layer | None:
-    """A stretch in which some units stand for other characters."""
-    out, starts, ends = [], [], []
-    for m in unit.finditer(text):
-        plain = decode(m[0]) if len(m[0]) > 1 else m[0]
-        out.append(plain)
-        starts += [at + m.start()] * len(plain)
-        ends += [at + m.end()] * len(plain)
-    return ("".join(out), starts, ends)
+class Part(NamedTuple):
+    """A stretch of a text and what it stands for. If ``lines`` is given, it is base64 whose letters
+    lie on lines of ``width`` that begin there, so that each character has a place of its own."""
+
+    start: int
+    end: int
+    plain: str
+    lines: list[int] | None = None
+    width: int = 0
+
+    def place(self, i: int) -> tuple[int, int]:
+        """Where the character ``i`` of the plain text comes from."""
+        if self.lines is None:
+            return self.start, self.end
+        first = i if self.plain.isascii() else len(self.plain[:i].encode("utf-8", "surrogateescape"))
+        last = first + len(self.plain[i].encode("utf-8", "surrogateescape")) - 1
+        letter = lambda n: self.lines[n // self.width] + n % self.width
+        return letter(first * 4 // 3), letter(last * 4 // 3 + 1) + 1
+
+
+class Layer:
+    """A text, or what becomes of the layer ``below`` when some of its parts are replaced."""
+
+    def __init__(self, text: str, below: Layer | None = None, parts: Iterable[Part] = ()):
+        self.below, self.parts, self.begins = below, list(parts), []
+        #: Compressed stretches unfolded on the way here, with their places: one that holds itself is not entered again.
+        self.unfolded: frozenset = below.unfolded if below else frozenset()
+        pieces, at, size = [], 0, 0
+        for part in self.parts:
+            pieces += [text[at:part.start], part.plain]
+            self.begins.append(size + part.start - at)
+            size, at = self.begins[-1] + len(part.plain), part.end
+        self.text = "".join(pieces) + text[at:]
+
+    def _place(self, i: int) -> tuple[int, int]:
+        k = bisect_right(self.begins, i) - 1
+        if k >= 0:
+            part, inside = self.parts[k], i - self.begins[k]
+            if inside < len(part.plain):
+                return part.place(inside)
+            i = part.end + inside - len(part.plain)
+        return i, i + 1
+
+    def origin(self, start: int, end: int) -> tuple[int, int]:
+        """The place in the original text that a stretch comes from."""
+        layer = self
+        while layer.below:
+            start, end, layer = layer._place(start)[0], layer._place(end - 1)[1], layer.below
+        return start, end
 
 
 def _unescape(unit: str) -> str:
+    if unit[0] == "%":
+        return unquote(unit)
     if unit[1] == "x":
         return chr(int(unit[2:], 16))
     pairs = b"".join(int(unit[i + 2:i + 6], 16).to_bytes(2, "big") for i in range(0, len(unit), 6))
@@ -87,57 +129,68 @@ def _unescape(unit: str) -> str:
 
 
 def _inflate(data: bytes) -> bytes | None:
-    """The data behind a gzip or zlib header; None if there is none or it is too large."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0):
-        return None
-    try:
-        unfold = zlib.decompressobj(47)
-        plain = unfold.decompress(data, LAYER_BYTES)
-        return None if unfold.unconsumed_tail else plain
-    except zlib.error:
-        return None
-
-
-def _from_base64(text: str, at: int) -> Layer | None:
-    """A base64 word as the readable text it holds, compressed or not."""
-    body = text.rstrip("=").translate({45: "+", 95: "/"})
-    if len(body) % 4 == 1:
-        return None
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-    except binascii.Error:
-        return None
-    folded = False
-    while (plain := _inflate(data)) is not None:
-        data, folded = plain, True
-    try:
-        layer = data.decode()
-    except UnicodeDecodeError:
-        return None
-    if not _READABLE.fullmatch(layer):
+    """The data behind gzip or zlib headers, as far as it is whole; None if there is none."""
+    gzip = data[:2] == b"\x1f\x8b"
+    if not gzip and not (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0):
         return None
-    if folded:
-        return layer, [at] * len(layer), [at + len(text)] * len(layer)
-    starts, ends, byte = [], [], 0
-    for letter in layer:
-        last = byte + len(letter.encode()) - 1
-        starts.append(at + byte * 4 // 3)
-        ends.append(min(at + len(text), at + last * 4 // 3 + 2))
-        byte = last + 1
-    return layer, starts, ends
-
-
-def _encoded_parts(text: str, raw: bytes) -> Iterator[Layer]:
+    plain, at, unfold = bytearray(), 0, zlib.decompressobj(47)
+    while at < len(data) and len(plain) < LAYER_BYTES:
+        piece = data[at:at + 4096]
+        try:
+            plain += unfold.decompress(piece, LAYER_BYTES - len(plain))
+        except zlib.error:
+            return bytes(plain) if gzip and plain else None
+        at += len(piece) - len(unfold.unused_data)
+        if unfold.eof:
+            if data[at:at + 2] != b"\x1f\x8b":
+                break
+            unfold = zlib.decompressobj(47)
+    return bytes(plain)
+
+
+def _base64_lines(text: str) -> Iterator[tuple[list[int], int, int, str]]:
+    """Base64 words: where their lines begin, the lines' width, the end, and all letters. The lines of a
+    wrapped word are equally wide, but for a shorter last one."""
+    at = 0
+    while m := _BASE64.search(text, at):
+        lines, letters, at = [m.start()], [m[0]], m.end()
+        width = len(m[0])
+        while len(letters[-1]) == width and letters[-1][-1] != "=" and (m := _NEXT_LINE.match(text, at)) and len(m[1]) <= width:
+            lines.append(m.start(1))
+            letters.append(m[1])
+            at = m.end()
+        yield lines, width, at, "".join(letters)
+
+
+def _from_base64(layer: Layer, unfolded: set) -> Iterator[Part]:
+    """The base64 words of a layer that hold text, compressed or not, or data with something telling in it."""
+    for lines, width, end, letters in _base64_lines(layer.text):
+        body = letters.rstrip("=").translate({45: "+", 95: "/"})
+        body = body[:-1] if len(body) % 4 == 1 else body
+        data, known = binascii.a2b_base64(body + "=" * (-len(body) % 4)), set()
+        while data not in known and (plain := _inflate(data)) is not None:
+            known.add(data)
+            data = plain
+        if known:
+            if (key := (letters, layer.origin(lines[0], end))) in layer.unfolded:
+                continue
+            unfolded.add(key)
+        plain = data.decode("utf-8", "surrogateescape")
+        if _READABLE.fullmatch(plain) or _TELLING.search(data):
+            yield Part(lines[0], end, plain) if known else Part(lines[0], end, plain, lines, width)
+
+
+def _decoded(layer: Layer, raw: bytes) -> Iterator[Layer]:
+    """The layers above one: with its escapes undone, and with its base64 words decoded."""
+    if b"%" in raw or b"\\u" in raw or b"\\x" in raw:
+        if parts := [Part(*m.span(), _unescape(m[0])) for m in _ESCAPES.finditer(layer.text)]:
+            yield Layer(layer.text, layer, parts)
     if b"\1" * 16 in raw.translate(_BASE64_BYTES):
-        for m in _BASE64.finditer(text):
-            if layer := _from_base64(m[0], m.start()):
-                yield layer
-    if b"%" in raw:
-        for m in _URL.finditer(text):
-            yield _by_units(m[0], m.start(), _URL_UNIT, unquote)
-    if b"\\u" in raw or b"\\x" in raw:
-        for m in _ESCAPES.finditer(text):
-            yield _by_units(m[0], m.start(), _ESCAPE_UNIT, _unescape)
+        unfolded = set()
+        if parts := list(_from_base64(layer, unfolded)):
+            above = Layer(layer.text, layer, parts)
+            above.unfolded |= unfolded
+            yield above
 
 
 def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
@@ -146,17 +199,16 @@ def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str,
     raw = text.encode()
     order = lambda span: (span[1], KINDS.index(span[0]), span[2])
     plain = sorted(scan(text, raw), key=order)
-    hidden, seen = set(), set()
-    work = list(_encoded_parts(text, raw))
+    hidden, seen = set(), {text}
+    work = list(_decoded(Layer(text), raw))
     while work:
-        layer, starts, ends = work.pop()
-        if not layer or (key := (layer, starts[0], ends[-1])) in seen:
+        layer = work.pop()
+        if layer.text in seen:
             continue
-        seen.add(key)
-        raw = layer.encode("utf-8", "replace")
-        hidden.update((kind, starts[a], max(ends[a:b])) for kind, a, b in scan(layer, raw))
-        for inner, begins, stops in _encoded_parts(layer, raw):
-            work.append((inner, [starts[i] for i in begins], [ends[i - 1] for i in stops]))
+        seen.add(layer.text)
+        raw = layer.text.encode("utf-8", "replace")
+        hidden.update((kind, *layer.origin(a, b)) for kind, a, b in scan(layer.text, raw))
+        work += _decoded(layer, raw)
     return plain, sorted(hidden.difference(plain), key=order)
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import os
 import random
 import re
+import tarfile
 from collections import Counter
 
 import numpy as np
@@ -133,6 +135,31 @@ def test_secrets_under_encodings():
     assert secrets.redact(f"a {plain} b") == "a [assign secret] b" and secrets.redact(None) is None
 
 
+def test_secrets_in_wrapped_and_binary_data():
+    plain = "token: made1up2key3"  # an invented credential
+    filler = random.Random(5).randbytes(300).hex(" ")
+    archive = io.BytesIO()
+    with tarfile.open(fileobj=archive, mode="w:gz") as tar:
+        for name, content in (("a", filler), ("b", plain)):
+            member = tarfile.TarInfo(name)
+            member.size = len(content)
+            tar.addfile(member, io.BytesIO(content.encode()))
+    for data in (gzip.compress(f"{filler} {plain}".encode()), archive.getvalue(), b"\xff\0" + plain.encode() + b"\0"):
+        text = f"mail\n{base64.encodebytes(data).decode()}end"
+        base, found = secrets.find_secrets(text)
+        assert not base and [kind for kind, _, _ in found] == ["assign"]
+        assert 5 <= found[0][1] < found[0][2] <= len(text) - 4
+    text = base64.encodebytes(f"{'-' * 45} {plain} .".encode()).decode()
+    (_, start, end), = secrets.find_secrets(text)[1]
+    assert start == 46 * 4 // 3 and text[start:end].count("\n") == 1
+
+
+@pytest.mark.parametrize("text", [r'"password": "\u0068unter22"', "password: %68unter22", "p%61ssword: hunter22"])
+def test_secrets_half_escaped(text):
+    # The passwords are made up.
+    assert secrets.find_secrets(f"so {text}") == ([], [("assign", 3 + text.index("p"), 3 + len(text.rstrip('"')))])
+
+
 def test_toxicity_learns_from_labels(spark):
     rows = [(i, prose(i, 60) + (" zorgbat you are" if i % 4 == 0 else ""), i % 4 == 0) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, bad boolean")
