@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrollkit.llm.tables import join_groups, read_corpus, stored, text_of
+from enrollkit.llm.tables import join_groups, read_corpus, stored, text_of, written
 from enrollkit.session import work_dir
 
 CHUNK_BYTES, SEGMENT_BYTES = 8 << 10, 32 << 10
@@ -49,16 +49,15 @@ def _record(headers: dict[str, object], block: bytes) -> str:
     return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]) + block.decode()
 
 
-def _page_records(page: int | None, url: str, payload: str, refers_to: int | None, date: str) -> Iterator[str]:
+def _page_records(name: str, url: str, payload: str, refers_to: str | None, date: str) -> Iterator[str]:
     data = payload.encode()
-    name = f"<{_NAME}{'' if page is None else page}>"
-    head = {"WARC-Record-ID": name, "WARC-Date": date, "WARC-Target-URI": re.sub(r"\s", "%20", url),
+    head = {"WARC-Record-ID": f"<{name}>", "WARC-Date": date, "WARC-Target-URI": re.sub(r"\s", "%20", url),
             "WARC-Payload-Digest": f"sha1:{base64.b32encode(hashlib.sha1(data).digest()).decode()}",
             "Content-Type": "application/http;msgtype=response"}
     served = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     if refers_to is not None:
         profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        yield _record({"WARC-Type": "revisit", **head, "WARC-Profile": profile, "WARC-Refers-To": f"<{_NAME}{refers_to}>"},
+        yield _record({"WARC-Type": "revisit", **head, "WARC-Profile": profile, "WARC-Refers-To": f"<{refers_to}>"},
                       served + b"Content-Length: %d\r\n\r\n" % len(data))
         return
     framed = b"".join(b"%x\r\n%b\r\n" % (len(piece), piece) for piece in _cuts(data, CHUNK_BYTES))
@@ -67,8 +66,8 @@ def _page_records(page: int | None, url: str, payload: str, refers_to: int | Non
     yield _record({"WARC-Type": "response", **head} | ({"WARC-Segment-Number": 1} if rest else {}), first)
     for number, piece in enumerate(rest, 2):
         total = {"WARC-Segment-Total-Length": len(block)} if number == len(rest) + 1 else {}
-        yield _record({"WARC-Type": "continuation", "WARC-Record-ID": f"<{_NAME}{'' if page is None else page}:{number}>",
-                       "WARC-Date": date, "WARC-Segment-Origin-ID": name, "WARC-Segment-Number": number, **total}, piece)
+        yield _record({"WARC-Type": "continuation", "WARC-Record-ID": f"<{name}:{number}>",
+                       "WARC-Date": date, "WARC-Segment-Origin-ID": f"<{name}>", "WARC-Segment-Number": number, **total}, piece)
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", text_col: str = "html",
@@ -77,25 +76,27 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     that with the largest identifier is the response and the others revisit it.
 
     A null payload is empty, a null address is written as an empty one. Pages without identifier are responses.
-    Identifiers must be unique: rows that repeat one can't be told apart as segments.
+    Each record's name holds the page's identifier and a part of its own, so identifiers may repeat.
     """
     when = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col(id_col).cast("long").alias("id"), text_of(url_col).alias("url"), text_of(text_col).alias("payload"))
-    rows = rows.withColumn("digest", F.sha2("payload", 256))
+    name = F.concat(F.lit(_NAME), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(":"), F.expr("uuid()"))
+    rows = written(rows.withColumns({"digest": F.sha2("payload", 256), "name": name}))
     equal = (rows.filter((F.octet_length("payload") >= least_revisit) & F.col("id").isNotNull()).groupBy("digest")
-             .agg(F.max("id").alias("response"), F.count(F.lit(1)).alias("pages")).filter("pages > 1"))
-    known = join_groups(rows, stored(equal), "digest", "pages", spread_by="id")
+             .agg(F.max(F.struct("id", "name"))["name"].alias("response"), F.count(F.lit(1)).alias("pages")).filter("pages > 1"))
+    known = join_groups(rows, stored(equal), "digest", "pages", spread_by="name").select(
+        "id", "name", "url", "payload", "response")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in (batch.slice(at, 500) for at in range(0, len(batch), 500)):
                 records = []
-                for page, url, payload, response in zip(*(some[c].to_pylist() for c in ("id", "url", "payload", "response"))):
-                    refers_to = response if page is not None and page != response else None
-                    records += _page_records(page, url, payload, refers_to, when)
+                for page, name, url, payload, response in zip(*(some[c].to_pylist() for c in some.schema.names)):
+                    refers_to = response if page is not None and name != response else None
+                    records += _page_records(name, url, payload, refers_to, when)
                 yield pa.record_batch([pa.array(records, pa.string())], ["value"])
 
-    (known.select("id", "url", "payload", "response").mapInArrow(write, "value string").write
+    (known.mapInArrow(write, "value string").write
      .options(lineSep="\r\n\r\n", compression="gzip", maxRecordsPerFile=RECORDS_PER_FILE).text(folder))
 
 

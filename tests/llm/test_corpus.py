@@ -207,3 +207,14 @@ def test_archives_read_back(spark, scratch):
         data = (html or "").encode()
         assert bytes(got[page]["payload"]) == data
         assert got[page]["digest"] == base64.b32encode(hashlib.sha1(data).digest()).decode()
+
+
+def test_archives_keep_pages_that_share_an_identifier(spark, scratch):
+    large = [letter * 100_000 for letter in "abcd"]
+    rows = [(1, "u", large[0]), (1, "u", large[1]), (None, "u", large[2]), (None, "u", large[3]), (None, "u", large[3]),
+            (2, "u", "same"), (2, "u", "same"), (3, "u", "é" * 50_000), (3, "u", "é" * 50_000)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/w")
+    got = warc.read_archives(spark, f"{scratch}/w").collect()
+    whole = Counter((r["page_id"], bytes(r["payload"]).decode()) for r in got if r["record_type"] == "response")
+    assert whole == Counter((page, html) for page, _, html in [*rows[:6], rows[7]])
+    assert sorted((r["page_id"], r["refers_to"]) for r in got if r["record_type"] == "revisit") == [(2, 2), (3, 3)]
