@@ -37,7 +37,8 @@ def _unescape(text: Column, escapes: tuple) -> Column:
 
 def chain_of_turns(turns: DataFrame, key: str = "conv_id") -> DataFrame:
     """Reply trees (tree, node, parent, role, text, score) from rows that only have an order: each turn
-    answers the one before it. Rows without turn come first; equal turns follow role and text."""
+    answers the one before it. Rows without turn come first; equal turns follow role and text. Rows without
+    ``key`` make up one conversation."""
     order = Window.partitionBy("tree").orderBy("turn", "role", "text")
     rows = turns.select(F.col(key).alias("tree"), "turn", F.coalesce("role", F.lit("")).alias("role"),
                         F.coalesce("text", F.lit("")).alias("text"))
@@ -46,6 +47,12 @@ def chain_of_turns(turns: DataFrame, key: str = "conv_id") -> DataFrame:
         F.lit(0.0).alias("score"))
 
 
+def _meet(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """The messages of both that agree in tree and ``key``. A tree without identifier is a tree like any other."""
+    right = right.withColumnsRenamed({"tree": "_tree", key: "_key"})
+    return left.join(right, F.col("tree").eqNullSafe(F.col("_tree")) & (F.col(key) == F.col("_key")), how).drop("_tree", "_key")
+
+
 def branches(trees: DataFrame, best: int | None = None) -> DataFrame:
     """The messages of each path from a root to a message without answer: (tree, leaf, rank, up, node).
 
@@ -54,31 +61,31 @@ def branches(trees: DataFrame, best: int | None = None) -> DataFrame:
     """
     links = stored(trees.select("tree", "node", "parent", "score"))
     parents = links.filter("parent is not null").select("tree", F.col("parent").alias("node")).distinct()
-    leaves = links.join(parents, ["tree", "node"], "left_anti").select("tree", F.col("node").alias("leaf"), "node")
+    leaves = _meet(links, parents, "node", "left_anti").select("tree", F.col("node").alias("leaf"), "node")
     paths = stored(leaves.withColumn("up", F.lit(0)))
     known = links.select("tree", F.col("node").alias("parent"))
-    jumps = stored(links.select("tree", "node", "parent").join(known, ["tree", "parent"], "left_semi"))
+    jumps = stored(_meet(links.select("tree", "node", "parent"), known, "parent", "left_semi"))
     reach = 1
     while not jumps.isEmpty():
-        further = paths.join(jumps, ["tree", "node"]).select(
+        further = _meet(paths, jumps, "node").select(
             "tree", "leaf", F.col("parent").alias("node"), (F.col("up") + reach).alias("up"))
         paths = stored(paths.select("tree", "leaf", "node", "up").union(further))
         ahead = jumps.select("tree", F.col("node").alias("parent"), F.col("parent").alias("beyond"))
-        jumps = stored(jumps.join(ahead, ["tree", "parent"]).select("tree", "node", F.col("beyond").alias("parent")))
+        jumps = stored(_meet(jumps, ahead, "parent").select("tree", "node", F.col("beyond").alias("parent")))
         reach *= 2
-    scores = paths.join(links.select("tree", "node", "score"), ["tree", "node"]).groupBy("tree", "leaf").agg(
+    scores = _meet(paths, links.select("tree", "node", "score"), "node").groupBy("tree", "leaf").agg(
         F.avg("score").alias("score"), F.count(F.lit(1)).alias("length"))
     order = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "leaf")
     ranked = scores.withColumn("rank", F.row_number().over(order))
     if best is not None:
         ranked = ranked.filter(F.col("rank") <= best)
-    return paths.join(ranked.select("tree", "leaf", "rank"), ["tree", "leaf"])
+    return _meet(paths, ranked.select("tree", "leaf", "rank"), "leaf")
 
 
 def format_branches(trees: DataFrame, best: int | None = None, learned_role: str = "assistant") -> DataFrame:
     """One row per chosen branch: tree, leaf, rank, ``formatted``, and ``loss``, the stretches (start from 0,
     length, in code points) of the formatted text that training learns from: the texts of ``learned_role``."""
-    messages = branches(trees, best).join(trees.select("tree", "node", "role", "text"), ["tree", "node"])
+    messages = _meet(branches(trees, best), trees.select("tree", "node", "role", "text"), "node")
     head = F.concat(F.lit(HEAD), _escape(F.col("role"), ROLE_ESCAPES), F.lit(": "))
     body = _escape(F.col("text"), TEXT_ESCAPES)
     parts = messages.select("tree", "leaf", "rank", (-F.col("up")).alias("place"), (F.col("role") == learned_role).alias(

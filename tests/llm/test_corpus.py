@@ -218,3 +218,11 @@ def test_archives_keep_pages_that_share_an_identifier(spark, scratch):
     whole = Counter((r["page_id"], bytes(r["payload"]).decode()) for r in got if r["record_type"] == "response")
     assert whole == Counter((page, html) for page, _, html in [*rows[:6], rows[7]])
     assert sorted((r["page_id"], r["refers_to"]) for r in got if r["record_type"] == "revisit") == [(2, 2), (3, 3)]
+
+
+def test_turns_without_conversation_are_kept(spark):
+    # These turns are made up.
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "bcd"), (None, 2, "user", "e"), (0, 0, "user", "f")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = {r["conv_id"]: (r["n_turns"], r["loss_chars"]) for r in chat.conversation_digests(turns).collect()}
+    assert found == {None: (3, 3), 0: (1, 0)}
