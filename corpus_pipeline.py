@@ -16,10 +16,13 @@ from enrollkit.llm.exact_dedup import exact_duplicates
 from enrollkit.llm.near_dedup import near_duplicates
 from enrollkit.llm.packing import pack_documents
 from enrollkit.llm.secrets import redacted
-from enrollkit.llm.tables import read_corpus
+from enrollkit.llm.tables import read_corpus, written
 from enrollkit.llm.toxicity import THRESHOLD, fit_toxicity, held_out, toxicity_of
 from enrollkit.session import work_dir
 
+#: Identifiers may be missing or repeat, so duplicates are told apart by this key.
+ROW = "_row"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents below the toxicity threshold, by a model of the folder's labelled documents."""
@@ -28,19 +31,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame
     return docs.filter(toxicity_of("text", model) < THRESHOLD)
 
 
-def _keep_firsts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Documents without those that a verdict drops; rows without identifier stay."""
-    return docs.join(verdicts.filter(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """Documents with a key for each row, stored so that it stays the same whenever they are read."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _keep_firsts(rows: DataFrame, verdicts: DataFrame, group: str) -> DataFrame:
+    """The row of each group that has the smallest identifier, then the smallest key; rows without identifier come last."""
+    named = rows.select(ROW, "doc_id").join(verdicts.select(ROW, group), ROW)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    firsts = named.groupBy(group).agg(F.min(order)[ROW].alias(ROW)).select(ROW)
+    return rows.join(firsts, ROW, "left_semi").drop(ROW)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """One document of each set of equal texts: the one with the smallest identifier."""
-    return _keep_firsts(docs, exact_duplicates(docs))
+    rows = _with_row_keys(docs)
+    return _keep_firsts(rows, exact_duplicates(rows, id_col=ROW), "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """One document of each group linked by 80 % of their five-word runs."""
-    return _keep_firsts(docs, near_duplicates(docs))
+    """One document of each group linked by 80 % of their five-word runs: the one with the smallest identifier."""
+    rows = _with_row_keys(docs)
+    return _keep_firsts(rows, near_duplicates(rows, id_col=ROW), "component_id")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

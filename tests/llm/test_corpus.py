@@ -15,6 +15,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from enrollkit.llm import (bpe, chat, exact_dedup, near_dedup, packing, quality_rules, repeated_passages, secrets,
                            toxicity, warc)
 
@@ -220,6 +221,16 @@ def test_archives_keep_pages_that_share_an_identifier(spark, scratch):
     assert sorted((r["page_id"], r["refers_to"]) for r in got if r["record_type"] == "revisit") == [(2, 2), (3, 3)]
 
 
+def test_duplicate_stages_decide_by_row(spark):
+    x, y, z = prose(11, 60), prose(12, 60), prose(13, 60)
+    rows = [(5, x), (3, x), (5, y), (7, z), (7, z), (None, z), (None, "solo"), (None, "solo")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert Counter(map(tuple, kept.collect())) == Counter([(3, x), (5, y), (7, z), (None, "solo")])
+
+
 def test_turns_without_conversation_are_kept(spark):
     # These turns are made up.
     rows = [(None, 0, "user", "a"), (None, 1, "assistant", "bcd"), (None, 2, "user", "e"), (0, 0, "user", "f")]
