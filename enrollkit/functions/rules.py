@@ -90,13 +90,16 @@ def plan_type(offering: Column) -> Column:
 
 
 def batch_eligibility(base: Column, infinity: Column, pro: Column) -> Column:
-    """Eligibility label of a batch from which plan slots are filled."""
-    return (F.when(pro.isNotNull() & infinity.isNotNull(), F.lit("Infinity_Pro_eligible"))
-            .when(pro.isNotNull() & infinity.isNull() & base.isNull(), F.lit("Only_pro_eligible"))
-            .when(pro.isNull() & infinity.isNotNull(), F.lit("Only_infinity_eligible"))
-            .when(pro.isNotNull() & infinity.isNull() & base.isNotNull(), F.lit("base_pro_eligible"))
-            .when(base.isNotNull() & infinity.isNull() & pro.isNull(), F.lit("Only_base_batch"))
-            .otherwise(F.lit("TBA")))
+    """Eligibility label of a batch from which plan slots are filled. A base plan only
+    tells apart batches that offer no infinity plan."""
+    without_infinity = F.create_map(
+        F.lit("base pro"), F.lit("base_pro_eligible"),
+        F.lit("pro"), F.lit("Only_pro_eligible"),
+        F.lit("base"), F.lit("Only_base_batch"),
+        F.lit(""), F.lit("TBA"))
+    filled = F.concat_ws(" ", F.when(base.isNotNull(), F.lit("base")), F.when(pro.isNotNull(), F.lit("pro")))
+    with_infinity = F.when(pro.isNull(), F.lit("Only_infinity_eligible")).otherwise(F.lit("Infinity_Pro_eligible"))
+    return F.when(infinity.isNull(), F.element_at(without_infinity, filled)).otherwise(with_infinity)
 
 
 def order_tier(plan: Column, pro_allowed: Column) -> Column:

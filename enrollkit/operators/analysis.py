@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from enrollkit.config import ReportConfig
 from enrollkit.functions.labels import count_label, crore_label, display_date, iso_date, month_key
 from enrollkit.functions.text import strip_ws
+from enrollkit.operators.enrich import plan_slots
 from enrollkit.operators.orders import qualifying_predicate, with_exam_category
 
 
@@ -155,3 +156,22 @@ def approx_order_value_quantiles(detail: DataFrame, accuracy: int = 10_000) -> D
     grouped = detail.groupBy("Exam_2").agg(_rows().alias("orders"), q.alias("_q"))
     return grouped.select("Exam_2", "orders", F.col("_q")[0].alias("p50"),
                           F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+def plan_price_realisation(detail: DataFrame, batch_plans: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per batch id and purchased tier: the listed price of the plan that fills the tier's slot,
+    the mean order value and discount, and how much of the listed price orders bring in.
+
+    The detail is aggregated before the join, so a batch with most of the orders is a few rows.
+    """
+    slots = plan_slots(batch_plans, batches, "price")
+    listed = slots.select("batchid", F.inline(F.array(*[
+        F.struct(F.lit(tier).alias("tier"), F.col(slot)["price"].alias("list_price"))
+        for tier, slot in (("BATCH", "base"), ("INFINITY", "infinity"), ("PRO", "pro"))])))
+    sold = detail.groupBy("batchid", F.col("type_2").alias("tier")).agg(
+        _rows().alias("orders"), F.sum("net_amount").alias("_value"), F.sum("coupondiscount").alias("_discount"))
+    value = F.coalesce(F.col("_value"), F.lit(0)).cast("double") / F.col("orders")
+    discount = F.coalesce(F.col("_discount"), F.lit(0)).cast("double") / F.col("orders")
+    return sold.join(listed, ["batchid", "tier"], "left").select(
+        "batchid", "tier", "list_price", "orders", value.alias("mean_order_value"), discount.alias("mean_discount"),
+        F.try_divide(value, F.col("list_price").cast("double")).alias("realisation"))

@@ -160,3 +160,25 @@ UNION ALL SELECT 'month_rows_add_up_to_detail_rows', t.rows, m.month_rows,
        t.rows IS NOT DISTINCT FROM m.month_rows FROM t, m
 UNION ALL SELECT 'primary_plus_upgrade_equal_rows', t.rows, t.typed, t.rows IS NOT DISTINCT FROM t.typed FROM t
 """
+
+PLAN_PRICE_REALISATION_SQL = """
+WITH offers AS (
+    SELECT p._id, p.batchid, p.price, p.displayorder,
+           CASE WHEN lower(businessoffering) LIKE '%pro%' THEN 'PRO'
+                WHEN lower(businessoffering) LIKE '%infinity%' THEN 'INFINITY' ELSE 'BATCH' END AS tier
+    FROM batch_plans p WHERE status = 'Active' AND batchid IN (SELECT _id FROM batches)),
+listed AS (SELECT batchid, tier, arg_max(struct_pack(price := price), _id).price AS list_price
+           FROM offers WHERE tier <> 'BATCH' OR displayorder = 1 GROUP BY ALL),
+sold AS (SELECT batchid, type_2 AS tier, count(*) AS orders, CAST(coalesce(sum(net_amount), 0) AS DOUBLE) / count(*) AS mean_order_value,
+                CAST(coalesce(sum(coupondiscount), 0) AS DOUBLE) / count(*) AS mean_discount
+         FROM enrollment_detail GROUP BY ALL)
+SELECT sold.batchid, sold.tier, list_price, orders, mean_order_value, mean_discount,
+       mean_order_value / nullif(CAST(list_price AS DOUBLE), 0) AS realisation
+FROM sold LEFT JOIN listed USING (batchid, tier)
+"""
+
+ADDON_PURCHASES_SQL = """
+SELECT product_title, quantity, count(*) AS total FROM store_orders
+WHERE createdat >= TIMESTAMP '2025-11-04' AND createdat < TIMESTAMP '2025-11-05'
+GROUP BY ALL ORDER BY total DESC, product_title NULLS LAST, quantity NULLS LAST
+"""

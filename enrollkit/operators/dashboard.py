@@ -2,13 +2,13 @@
 
 An enrollment is a detail row; nothing is deduplicated. Group keys keep NULL as
 a group of its own and compare exactly (case and spaces count). Every panel is
-an aggregate; only the trailing-window anchor, when the filter has no end date,
-is computed as a single scalar (the latest date) before the panels run.
+an aggregate. Reports over the trailing week aggregate per date first: when the filter has
+no end date, the week's last date is read from that small result, not from the detail.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from enrollkit.config import TOP_BATCHES, TOP_EXAMS, TRAILING_DAYS, FilterState
 from enrollkit.functions.labels import to_crores
 from enrollkit.functions.text import strip_ws
 from enrollkit.operators.ranking import global_position
+from enrollkit.session import work_dir
 
 
 def filter_predicate(state: FilterState) -> Column:
@@ -45,23 +46,25 @@ def trailing_anchor(filtered: DataFrame, state: FilterState) -> date | None:
     return filtered.agg(F.max("converteddate")).first()[0]
 
 
-def trailing_window(filtered: DataFrame, anchor: date | None, days: int = TRAILING_DAYS) -> DataFrame:
-    """Rows dated from ``anchor`` minus ``days`` through ``anchor``; both ends count."""
-    if anchor is None:
-        return filtered.filter(F.lit(False))
-    return filtered.filter(F.col("converteddate").between(
-        F.lit(anchor - timedelta(days=days)), F.lit(anchor)))
+def _per_date(filtered: DataFrame, end: date | None) -> DataFrame:
+    """Enrollments and revenue per date, and whether the date lies in the week that ends at ``end``, by
+    default at the latest date. There is one row per calendar date, so the window over all of them is small."""
+    days = filtered.groupBy("converteddate").agg(
+        F.count(F.lit(1)).alias("enrollments"), F.sum("net_amount").alias("revenue"))
+    last = F.lit(end) if end is not None else F.max("converteddate").over(Window.partitionBy())
+    return days.withColumn("recent", F.col("converteddate").between(F.date_sub(last, TRAILING_DAYS), last))
 
 
-def kpi_cards(filtered: DataFrame, anchor: date | None) -> DataFrame:
+def kpi_cards(filtered: DataFrame, end: date | None = None) -> DataFrame:
     """One row, even without rows: total enrollments, enrollments in the trailing
-    window, revenue in crores (0 when empty)."""
-    recent = (F.col("converteddate") >= F.lit(anchor - timedelta(days=TRAILING_DAYS))
-              if anchor is not None else F.lit(False))
-    return filtered.agg(
-        F.count(F.lit(1)).alias("total_enrollments"),
-        F.count_if(recent).cast("bigint").alias("last7_enrollments"),
-        F.coalesce(to_crores(F.sum("net_amount")), F.lit(0.0)).alias("revenue_cr"))
+    week, revenue in crores (0 when empty)."""
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+    return _per_date(filtered, end).agg(
+        total(F.col("enrollments")).alias("total_enrollments"),
+        total(F.when(F.col("recent"), F.col("enrollments"))).alias("last7_enrollments"),
+        F.coalesce(to_crores(F.sum("revenue")), F.lit(0.0)).alias("revenue_cr"))
 
 
 def enrollment_by_batch(filtered: DataFrame) -> DataFrame:
@@ -83,23 +86,29 @@ def top_batches(filtered: DataFrame, k: int = TOP_BATCHES) -> DataFrame:
     return _ranked_top(grouped, [F.col("enrollments").desc(), F.col("name").asc_nulls_last()], k)
 
 
-def daily_enrollment(filtered: DataFrame, anchor: date | None) -> DataFrame:
-    """Enrollments per date of the trailing window, oldest first; dates without rows are absent."""
-    return (trailing_window(filtered, anchor).groupBy("converteddate")
-            .agg(F.count(F.lit(1)).alias("enrollments")).orderBy("converteddate"))
+def daily_enrollment(filtered: DataFrame, end: date | None = None) -> DataFrame:
+    """Enrollments per date of the trailing week, oldest first; dates without rows are absent."""
+    return _per_date(filtered, end).filter("recent").select("converteddate", "enrollments").orderBy("converteddate")
+
 
+def daily_revenue(filtered: DataFrame, end: date | None = None) -> DataFrame:
+    """Revenue in crores per date of the trailing week, oldest first."""
+    return _per_date(filtered, end).filter("recent").select(
+        "converteddate", to_crores(F.col("revenue")).alias("revenue_cr")).orderBy("converteddate")
 
-def daily_revenue(filtered: DataFrame, anchor: date | None) -> DataFrame:
-    """Revenue in crores per date of the trailing window, oldest first."""
-    return (trailing_window(filtered, anchor).groupBy("converteddate")
-            .agg(to_crores(F.sum("net_amount")).alias("revenue_cr")).orderBy("converteddate"))
 
+def daily_enrollment_by_batch(filtered: DataFrame, end: date | None = None) -> DataFrame:
+    """Enrollments per (date, batch name) of the trailing week.
 
-def daily_enrollment_by_batch(filtered: DataFrame, anchor: date | None) -> DataFrame:
-    """Enrollments per (date, batch name) of the trailing window."""
-    return (trailing_window(filtered, anchor).groupBy("converteddate", "name")
-            .agg(F.count(F.lit(1)).alias("enrollments"))
-            .orderBy("converteddate", F.col("name").asc_nulls_last()))
+    Without ``end``, the counts of all dates are stored once, in the session's checkpoint folder,
+    and both the latest date and its week are read from there."""
+    groups = filtered.groupBy("converteddate", "name").agg(F.count(F.lit(1)).alias("enrollments"))
+    if end is None:
+        work_dir(filtered.sparkSession)
+        groups = groups.checkpoint()
+        end = groups.agg(F.max("converteddate")).first()[0]
+    recent = F.col("converteddate").between(F.date_sub(F.lit(end), TRAILING_DAYS), F.lit(end))
+    return groups.filter(recent).orderBy("converteddate", F.col("name").asc_nulls_last())
 
 
 def _shares(grouped: DataFrame, key: str) -> DataFrame:

@@ -38,27 +38,37 @@ def active_plans(batch_plans: DataFrame) -> DataFrame:
     return batch_plans.filter(F.col("status") == F.lit("Active"))
 
 
-def plan_eligibility(batch_plans: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per batch with an active plan: the greatest base, infinity and pro plan
-    ids and the batch's eligibility label. A base plan needs display order 1."""
+def plan_slots(batch_plans: DataFrame, batches: DataFrame, *facts: str) -> DataFrame:
+    """Per batch with an active plan: the plan of each slot (``base``, ``infinity``,
+    ``pro``) as its _id and the columns named in ``facts``, NULL for an empty slot. The
+    greatest id takes a slot; a base plan needs display order 1."""
     plans = active_plans(batch_plans).select(
-        "_id", "batchid", "displayorder", plan_type(F.col("businessoffering")).alias("ptype"))
+        "batchid", "displayorder", plan_type(F.col("businessoffering")).alias("ptype"),
+        F.struct("_id", *facts).alias("plan"))
     batch_rows = batches.select(F.col("_id").alias("batchid"), "name",
                                 F.to_date("startdate").alias("startdate"))
-    slots = (plans.join(batch_rows, "batchid", "inner")
-             .groupBy("batchid", "name", "startdate")
-             .agg(F.max(F.when((F.col("displayorder") == 1) & (F.col("ptype") == "BATCH"),
-                               F.col("_id"))).alias("base_plan"),
-                  F.max(F.when(F.col("ptype") == "INFINITY", F.col("_id"))).alias("infinity_plan"),
-                  F.max(F.when(F.col("ptype") == "PRO", F.col("_id"))).alias("pro_plan")))
+    base = (F.col("displayorder") == 1) & (F.col("ptype") == "BATCH")
+    return (plans.join(batch_rows, "batchid", "inner")
+            .groupBy("batchid", "name", "startdate")
+            .agg(F.max(F.when(base, F.col("plan"))).alias("base"),
+                 F.max(F.when(F.col("ptype") == "INFINITY", F.col("plan"))).alias("infinity"),
+                 F.max(F.when(F.col("ptype") == "PRO", F.col("plan"))).alias("pro")))
+
+
+def plan_eligibility(batch_plans: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per batch with an active plan: the ids of its base, infinity and pro plan
+    and the batch's eligibility label."""
+    slots = plan_slots(batch_plans, batches).select(
+        "batchid", "name", "startdate", F.col("base._id").alias("base_plan"),
+        F.col("infinity._id").alias("infinity_plan"), F.col("pro._id").alias("pro_plan"))
     return slots.withColumn("batch_eligibility", batch_eligibility(
         F.col("base_plan"), F.col("infinity_plan"), F.col("pro_plan")))
 
 
-def scoped_orders(orders: DataFrame, cfg: ReportConfig) -> DataFrame:
+def scoped_orders(orders: DataFrame, cfg: ReportConfig, carry: tuple[str, ...] = ()) -> DataFrame:
     """Qualifying orders, classified, kept when they fall in the report scope,
-    projected to the detail's order columns. Orders already classified (with
-    ``Exam_2`` and ``leader_fin``) are not classified again."""
+    projected to the detail's order columns and those named in ``carry``. Orders
+    already classified (with ``Exam_2`` and ``leader_fin``) are not classified again."""
     if "Exam_2" not in orders.columns:
         orders = with_exam_category(orders, cfg)
     classified = orders.filter(qualifying_predicate(cfg))
@@ -78,13 +88,16 @@ def scoped_orders(orders: DataFrame, cfg: ReportConfig) -> DataFrame:
         "Exam_2",
         order_type(F.col("upgradedfrom")).alias("order_type"),
         "leader_fin",
+        *carry,
     )
 
 
 def detail_from_orders(orders: DataFrame, store_orders: DataFrame, batch_plans: DataFrame,
-                       batches: DataFrame, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """The 17-column detail from already-current orders and the three other sources."""
-    base = scoped_orders(orders, cfg)
+                       batches: DataFrame, cfg: ReportConfig = ReportConfig(),
+                       carry: tuple[str, ...] = ()) -> DataFrame:
+    """The 17-column detail from already-current orders and the three other sources,
+    followed by the order columns named in ``carry``."""
+    base = scoped_orders(orders, cfg, carry)
     addons = addon_totals(store_orders).select(
         F.col("batch_order_id").alias("_id"), F.col("add_on_store").alias("ADD_ON_STORE"))
     with_addons = base.join(addons, "_id", "left")
@@ -93,7 +106,7 @@ def detail_from_orders(orders: DataFrame, store_orders: DataFrame, batch_plans:
                               row_limit=cfg.broadcast_row_limit,
                               salt_buckets=cfg.join_salt_buckets, salt_by="_id")
     tier = order_tier(F.col("plan"), F.col("leader_fin").isin(*cfg.pro_owners))
-    return enriched.withColumn("type_2", tier).select(*DETAIL_COLUMNS)
+    return enriched.withColumn("type_2", tier).select(*DETAIL_COLUMNS, *carry)
 
 
 def classified_current_orders(order_fact: DataFrame, cfg: ReportConfig = ReportConfig()) -> DataFrame:

@@ -22,20 +22,29 @@ from pyspark.sql import functions as F
 
 from enrollkit.config import EXPORT_LABELS, FilterState, ReportConfig
 from enrollkit.functions.labels import report_layout
-from enrollkit.operators import (analysis, chains, dashboard, enrich, metrics_panel, orders,
+from enrollkit.operators import (analysis, buyers, chains, dashboard, enrich, metrics_panel, orders,
                                  profile, quality, usage)
 from enrollkit.functions.dates import resolve_report_date
 from enrollkit.plans import publishing
 from enrollkit.schema import DETAIL, LOADED_DETAIL
 from enrollkit.session import output_root
 from enrollkit.sinks import exports
-from enrollkit.sinks.current_table import CurrentOrdersTable
 from enrollkit.sinks.publish import Output, publish, read_current
 from enrollkit.sinks.snapshot import cached_snapshot
 from enrollkit.sources.report_grid import load_enrollments as load_tabs
+from enrollkit.sources.report_grid import tab_import_report as import_report
+from enrollkit.sources.report_grid import tab_records
+from enrollkit.sources.sql import register_tables
 from enrollkit.sources.tables import read_table, scan_sources
 
 USAGE_DAY = date(2025, 6, 15)
+LAST_PUBLISHED = datetime(2025, 11, 7, 9)
+ADDON_DAY = date(2025, 11, 4)
+ADDON_PURCHASES = """
+SELECT product_title, quantity, count(*) AS total
+FROM store_orders WHERE CAST(createdat AS DATE) = :report_date
+GROUP BY product_title, quantity
+"""
 
 
 def _now() -> datetime:
@@ -65,17 +74,11 @@ def _exported(result: DataFrame, spark: SparkSession, location: str, name: str,
 # Orders ---------------------------------------------------------------------
 
 def current_orders(spark: SparkSession, location: str) -> DataFrame:
-    """Upsert the order feed into the current-orders table and return the table.
+    """Merge the order feed into the stored current-orders table and return the table.
 
-    A feed counts as merged only while its files are the same (path, length and modification
-    time); a feed that has grown or changed is merged again, which older versions can't undo.
-    """
-    table = CurrentOrdersTable(_root(spark, location))
-    feed = read_table(spark, location, "order_fact")
-    files = feed.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    state = files.agg(F.sum(F.pmod(F.xxhash64(*files.columns), F.lit(1 << 40))).alias("state")).first()["state"]
-    table.merge(feed, change_id=f"feed-{hashlib.sha1(f'{location} {state}'.encode()).hexdigest()[:12]}", now=_now())
-    return table.read(spark)
+    An order's row is replaced only by a newer version, so feeds may come again or in any order."""
+    out = Output(_root(spark, location), "current_orders")
+    return publishing.merge_orders(read_table(spark, location, "order_fact"), out, _now())
 
 
 def qualifying_orders(spark: SparkSession, location: str) -> DataFrame:
@@ -212,8 +215,47 @@ def batch_engagement(spark: SparkSession, location: str) -> DataFrame:
     return analysis.batch_engagement(_detail(spark, location), clean)
 
 
+def plan_price_realisation(spark: SparkSession, location: str) -> DataFrame:
+    """Listed plan price beside the mean realised order value and discount, per batch and tier."""
+    sources = scan_sources(spark, location)
+    return analysis.plan_price_realisation(enrich.enrollment_detail(sources), sources.batch_plans, sources.batches)
+
+
+def buyer_retention(spark: SparkSession, location: str) -> DataFrame:
+    """How many buyers still watch in each week after their first enrollment, per month of it."""
+    return buyers.buyer_retention(_detail(spark, location), read_table(spark, location, "order_buyers"),
+                                  _clean_views(spark, location))
+
+
+def viewer_conversion(spark: SparkSession, location: str) -> DataFrame:
+    """How many viewers went on to enroll, per month of their first viewing."""
+    return buyers.viewer_conversion(_detail(spark, location), read_table(spark, location, "order_buyers"),
+                                    _clean_views(spark, location))
+
+
 # Publishing -----------------------------------------------------------------
 
+def month_restatement(spark: SparkSession, location: str, published: datetime = LAST_PUBLISHED) -> DataFrame:
+    """Republish only the months of the detail that orders changed since the last publication; returns the changes per month."""
+    sources = scan_sources(spark, location)
+    publishing.require_unique_batches(sources)
+    return publishing.restate_months(sources, _root(spark, location), published, _now())
+
+
+def dated_sql_report(spark: SparkSession, location: str, sql: str = ADDON_PURCHASES, name: str = "addon_purchases",
+                     mode: str = "specific", days_back: int = 1, specific: date = ADDON_DAY) -> DataFrame:
+    """Run SQL over the source tables for a report date and publish its rows as the output ``name``.
+
+    By default it counts the add-on purchases of one date per product and quantity. Rows are returned
+    sorted by their last column, largest first, then by the others."""
+    register_tables(spark, location)
+    rows = publishing.publish_sql_report(spark, sql, Output(_root(spark, location), f"reports/{name}"), name, _now(),
+                                         mode, days_back, specific)
+    *keys, measure = rows.columns
+    return rows.orderBy(F.col(measure).desc_nulls_last(), *[F.col(key).asc_nulls_last() for key in keys])
+
+
+
 def summary_report_publish(spark: SparkSession, location: str) -> DataFrame:
     """Publish the sorted summary as a fully replaced output with a manifest; returns rows and orders written."""
     sources = scan_sources(spark, location)
@@ -257,11 +299,6 @@ def _filtered(spark: SparkSession, location: str, state: FilterState = FilterSta
     return dashboard.filter_enrollments(_detail(spark, location), state)
 
 
-def _with_anchor(spark: SparkSession, location: str, state: FilterState = FilterState()):
-    filtered = _filtered(spark, location, state)
-    return filtered, dashboard.trailing_anchor(filtered, state)
-
-
 def filter_enrollments(spark: SparkSession, location: str) -> DataFrame:
     """Detail rows kept by the default filter state (no bounds, empty lists: every row)."""
     return _filtered(spark, location)
@@ -269,7 +306,7 @@ def filter_enrollments(spark: SparkSession, location: str) -> DataFrame:
 
 def kpi_cards(spark: SparkSession, location: str) -> DataFrame:
     """Headline cards: enrollments, trailing-week enrollments and revenue in crores."""
-    return dashboard.kpi_cards(*_with_anchor(spark, location))
+    return dashboard.kpi_cards(_filtered(spark, location))
 
 
 def top_batches(spark: SparkSession, location: str) -> DataFrame:
@@ -279,19 +316,19 @@ def top_batches(spark: SparkSession, location: str) -> DataFrame:
 
 def daily_enrollment(spark: SparkSession, location: str) -> DataFrame:
     """Enrollments per date of the trailing week; exported as CSV when not empty."""
-    return _exported(dashboard.daily_enrollment(*_with_anchor(spark, location)), spark, location,
+    return _exported(dashboard.daily_enrollment(_filtered(spark, location)), spark, location,
                      "last_7_days", skip_empty=True)
 
 
 def daily_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Revenue in crores per date of the trailing week; exported as CSV when not empty."""
-    return _exported(dashboard.daily_revenue(*_with_anchor(spark, location)), spark, location,
+    return _exported(dashboard.daily_revenue(_filtered(spark, location)), spark, location,
                      "revenue_trend", skip_empty=True)
 
 
 def daily_enrollment_by_batch(spark: SparkSession, location: str) -> DataFrame:
     """Enrollments per date and batch name over the trailing week."""
-    return dashboard.daily_enrollment_by_batch(*_with_anchor(spark, location))
+    return dashboard.daily_enrollment_by_batch(_filtered(spark, location))
 
 
 def exam_distribution(spark: SparkSession, location: str) -> DataFrame:
@@ -373,6 +410,21 @@ def load_enrollments(spark: SparkSession, location: str) -> DataFrame:
     return load_tabs(read_table(spark, location, "report_lines")).rows
 
 
+def tab_import_report(spark: SparkSession, location: str, wanted: list[str] | None = None) -> DataFrame:
+    """Import report tabs (by default all) into one stored table and report per tab what was kept and dropped.
+
+    The table ``imported_tabs`` is split by outcome: ``outcome=loaded`` holds the enrollments of all tabs, the
+    other parts the dropped records with their tab and line number."""
+    lines = read_table(spark, location, "report_lines")
+    if wanted is not None:
+        lines = lines.filter(F.col("sheet").isin(wanted))
+    out = Output(_root(spark, location), "imported_tabs")
+    records = tab_records(lines.select("sheet", F.col("line_no").alias("pos"), "line"))
+    manifest = publish(records, out, title="Imported tabs", label="all", now=_now(), partition_by=["outcome"])
+    stored = spark.read.schema(records.schema).parquet(manifest["data_path"])
+    return import_report(stored, lines, wanted)
+
+
 def report_header_detection(spark: SparkSession, location: str) -> DataFrame:
     """Header line, its text and the number of data lines of every report tab."""
     from enrollkit.sources.report_grid import report_header_detection as detect

@@ -17,16 +17,19 @@ from pyspark.sql import functions as F
 from enrollkit.config import ReportConfig
 from enrollkit.functions.dates import resolve_report_date
 from enrollkit.functions.labels import month_key
-from enrollkit.operators import enrich, quality, usage
+from enrollkit.operators import enrich, quality, restatement, usage
+from enrollkit.operators.orders import current_orders
 from enrollkit.operators.sizing import cell_budget, monthly_partition_sizes, monthly_running_total
-from enrollkit.schema import DETAIL, DETAIL_COLUMNS
+from enrollkit.schema import DETAIL, DETAIL_COLUMNS, ORDER_FACT
 from enrollkit.sinks.publish import Output, publish, publish_by_month, read_current, write_manifest
+from enrollkit.sources.sql import dated_sql_report
 from enrollkit.sources.tables import OrderSources
 
 DETAIL_OUTPUT = "enrollment_detail"
 MONTHLY_OUTPUT = "enrollment_detail_monthly"
 SUMMARY_OUTPUT = "enrollment_summary"
 VIDEO_OUTPUT = "video_day_extract"
+RESTATED_OUTPUT = "enrollment_detail_restated"
 
 
 def require_unique_batches(sources: OrderSources) -> None:
@@ -36,6 +39,15 @@ def require_unique_batches(sources: OrderSources) -> None:
         raise ValueError(f"{dupes} duplicate batch id rows; refusing to publish the enrollment report")
 
 
+def merge_orders(feed: DataFrame, out: Output, now: datetime) -> DataFrame:
+    """Replaces ``out`` by the newest version of each order among its stored rows and those of
+    ``feed``; returns the stored table."""
+    spark, rows = feed.sparkSession, feed.select(*ORDER_FACT.names)
+    stored = read_current(spark, out, ORDER_FACT)
+    publish(current_orders(rows if stored is None else stored.union(rows)), out, title="Current orders", label="all", now=now)
+    return read_current(spark, out, ORDER_FACT)
+
+
 def publish_dated_detail(detail: DataFrame, root: str, report_date: date, now: datetime,
                          run_id: str = "") -> DataFrame:
     """Replace the detail output for a report date (the date only labels it);
@@ -78,6 +90,51 @@ def publish_monthly_detail(detail: DataFrame, root: str, now: datetime, run_id:
                                                 "total_rows")
 
 
+def restate_months(sources: OrderSources, root: str, until: datetime, now: datetime,
+                   cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Brings the monthly outputs published at ``until`` up to date by writing only the months
+    that orders arriving or revised since then have changed. Returns what changed per month.
+
+    The months of the earlier state are published first if none are stored yet. A month that
+    has lost all its rows is replaced by an empty output. A run that was stopped can be
+    repeated: it writes the same rows again.
+    """
+    spark, out = sources.order_fact.sparkSession, Output(root, RESTATED_OUTPUT)
+    compared = Output(root, f"{RESTATED_OUTPUT}_states")
+    publish(restatement.detail_before_and_after(sources, until, cfg), compared, title="Compared detail",
+            label=until.isoformat(), now=now)
+    states = read_current(spark, compared)
+    report = restatement.month_restatement(states)
+    title = "Enrollment Detail"
+    if not out.current(spark):
+        publish_by_month(states.filter("in_before").select(*DETAIL_COLUMNS, "year_month"), out, "year_month",
+                         title=title, now=until)
+    # One row per calendar month.
+    changed = {row["year_month"]: row["after_rows"] for row in report.filter("restated").collect()}
+    after = states.filter(F.col("in_after") & F.col("year_month").isin(list(changed)))
+    if any(changed.values()):
+        publish_by_month(after.select(*DETAIL_COLUMNS, "year_month"), out, "year_month", title=title, now=now)
+    for month in [month for month, rows in changed.items() if not rows]:
+        publish(spark.createDataFrame([], DETAIL), out, title=title, label=month, now=now, part=month)
+    return report
+
+
+def publish_sql_report(spark: SparkSession, sql: str, out: Output, title: str, now: datetime, mode: str = "today",
+                       days_back: int = 1, specific: date | None = None) -> DataFrame:
+    """Runs a caller's SQL for a report date (see ``dated_sql_report``) and replaces ``out`` with its
+    rows, whatever their columns. Returns the published rows, in no particular order.
+
+    Without rows nothing is written: the earlier output stays current, and the empty result is
+    returned. Columns of untyped NULLs are stored as strings, as Parquet has no type for them.
+    """
+    report_date = resolve_report_date(mode, now, days_back, specific)
+    found = dated_sql_report(spark, sql, mode, now, days_back, specific)
+    untyped = {name: F.col(f"`{name}`").cast("string") for name, kind in found.dtypes if kind == "void"}
+    found = found.withColumns(untyped) if untyped else found
+    manifest = publish(found, out, title=title, label=report_date.isoformat(), now=now, commit_if_empty=False)
+    return spark.read.schema(found.schema).parquet(manifest["data_path"]) if manifest else spark.createDataFrame([], found.schema)
+
+
 def publish_summary(summary: DataFrame, root: str, now: datetime, run_id: str = "") -> DataFrame:
     """Replace the summary output (even when empty) with its manifest; returns
     rows written and the sum of their total_orders."""

@@ -1,4 +1,5 @@
-"""Reference SQL (DuckDB dialect) for what the publishing jobs report they wrote."""
+"""Reference SQL (DuckDB dialect) for what the publishing jobs report they wrote. The view
+``earlier_detail`` is the enrollment detail of the orders as they stood on 2025-11-07 at 09:00."""
 
 from enrollkit.operators.analysis_sql import ENROLLMENT_SUMMARY_SQL
 
@@ -24,3 +25,13 @@ SELECT 'month ' || strftime(converteddate, '%Y-%m'), count(*) FROM d GROUP BY 1
 UNION ALL
 SELECT 'summary', count(*) FROM ({ENROLLMENT_SUMMARY_SQL})
 """
+
+MONTH_RESTATEMENT_SQL = """
+WITH b AS (SELECT strftime(converteddate, '%Y-%m') AS year_month, _id, earlier_detail AS r FROM earlier_detail),
+a AS (SELECT strftime(converteddate, '%Y-%m') AS year_month, _id, enrollment_detail AS r FROM enrollment_detail),
+m AS (SELECT year_month, count(b.r) AS before_rows, count(a.r) AS after_rows,
+             count(*) FILTER (WHERE b.r IS NULL) AS added, count(*) FILTER (WHERE a.r IS NULL) AS removed,
+             count(*) FILTER (WHERE a.r IS NOT NULL AND b.r IS NOT NULL AND a.r IS DISTINCT FROM b.r) AS changed
+      FROM b FULL JOIN a USING (year_month, _id) GROUP BY year_month)
+SELECT *, added + removed + changed > 0 AS restated FROM m
+"""

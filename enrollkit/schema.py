@@ -55,6 +55,8 @@ USER_ACTIVITY = _struct(
     ("app_version", S), ("duration_sec", T.IntegerType()),
 )
 
+ORDER_BUYERS = _struct(("orderid", S), ("user_id", T.LongType()))
+
 REPORT_LINES = _struct(("sheet", S), ("line_no", T.IntegerType()), ("line", S))
 
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
@@ -65,6 +67,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "video_stats": VIDEO_STATS,
     "user_activity": USER_ACTIVITY,
     "report_lines": REPORT_LINES,
+    "order_buyers": ORDER_BUYERS,
 }
 
 # The 17-column enrollment detail, in published order.

@@ -42,7 +42,6 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("total_orders", T.LongType()),
     T.StructField("data_path", T.StringType()),
     T.StructField("committed_at", T.StringType()),
-    T.StructField("covers_until", T.StringType()),
 ])
 
 
@@ -99,7 +98,7 @@ def write_manifest(spark: SparkSession, out: Output, attempt: str, rows: list[di
 def publish(df: DataFrame, out: Output, *, title: str, label: str, now: datetime,
             run_id: str = "", part: str = "", fmt: str = "parquet",
             options: dict[str, str] | None = None, commit_if_empty: bool = True,
-            covers_until: str | None = None, partition_by: list[str] | None = None) -> dict | None:
+            partition_by: list[str] | None = None) -> dict | None:
     """Write ``df`` as the new version of ``out`` and commit it with a manifest
     (title, label, generation time, row count and, when the rows have a
     ``total_orders`` column, its sum). Returns the manifest, or None when the
@@ -123,7 +122,7 @@ def publish(df: DataFrame, out: Output, *, title: str, label: str, now: datetime
     manifest = {"output": out.name, "part": part, "attempt": attempt, "run_id": run_id,
                 "title": title, "label": label, "generated_at": now.isoformat(sep=" "),
                 "rows": stats["rows"], "total_orders": stats["total_orders"],
-                "data_path": path, "covers_until": covers_until}
+                "data_path": path}
     write_manifest(spark, out, attempt, [manifest])
     return manifest
 

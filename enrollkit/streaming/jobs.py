@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from enrollkit.operators import usage
 from enrollkit.plans.jobs import _root
 from enrollkit.schema import ORDER_FACT, VIDEO_STATS
-from enrollkit.sinks.current_table import CurrentOrdersTable
 from enrollkit.sources.tables import scan_sources, table_path
 from enrollkit.streaming import pipelines
 
@@ -23,22 +22,22 @@ def _streams(spark: SparkSession, location: str, name: str) -> str:
     return f"{_root(spark, location)}/streams/{name}"
 
 
+def _arrived_orders(spark: SparkSession, location: str) -> str:
+    """Takes in the order feed; returns the checkpoint that keeps its rows."""
+    checkpoint = _streams(spark, location, "orders")
+    feed = pipelines.file_stream(spark, table_path(location, "order_fact"), ORDER_FACT)
+    pipelines.start_order_feed(feed, checkpoint).awaitTermination()
+    return checkpoint
+
+
 def streaming_order_upsert(spark: SparkSession, location: str) -> DataFrame:
     """The current-orders table kept by streaming the order feed."""
-    base = _streams(spark, location, "order_upsert")
-    table = CurrentOrdersTable(base, "current_orders")
-    feed = pipelines.file_stream(spark, table_path(location, "order_fact"), ORDER_FACT)
-    pipelines.start_order_upsert(feed, table, f"{base}/checkpoint").awaitTermination()
-    return table.read(spark)
+    return pipelines.streamed_orders(spark, _arrived_orders(spark, location))
 
 
 def streaming_enrollment_summary(spark: SparkSession, location: str) -> DataFrame:
     """The enrollment summary kept current by streaming the order feed."""
-    base = _streams(spark, location, "enrollment_summary")
-    table = CurrentOrdersTable(base, "current_orders")
-    feed = pipelines.file_stream(spark, table_path(location, "order_fact"), ORDER_FACT)
-    pipelines.start_order_upsert(feed, table, f"{base}/checkpoint").awaitTermination()
-    return pipelines.streamed_summary(table, scan_sources(spark, location))
+    return pipelines.streamed_summary(_arrived_orders(spark, location), scan_sources(spark, location))
 
 
 def streaming_daily_watch_time(spark: SparkSession, location: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Structured Streaming pipelines over the order and viewing feeds.
 
 Each pipeline reads its feed with ``readStream`` (files may arrive in any
-order, with repeats and late versions; nothing is dropped for lateness), keeps
-its progress in a checkpoint, and writes each micro-batch with ``foreachBatch``
-under a change id made of the query's id and the batch id. A batch replayed
-after a stop finds its change already committed and is skipped, so restarts
-neither lose nor double-apply data.
+order, with repeats and late versions; nothing is dropped for lateness) and keeps
+its progress in a checkpoint. Order rows go to Spark's file sink, which writes each
+batch exactly once. Viewing records are written with ``foreachBatch`` under a change id
+made of the query's id and the batch id: a batch replayed after a stop finds its change
+already committed and is skipped. So restarts neither lose nor double-apply data.
 """
 
 from __future__ import annotations
@@ -21,12 +21,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from enrollkit.config import ReportConfig
 from enrollkit.operators import enrich, usage
-from enrollkit.schema import VIDEO_STATS
+from enrollkit.operators.orders import current_orders
+from enrollkit.schema import ORDER_FACT, VIDEO_STATS
 from enrollkit.sinks.fs import is_directory
-from enrollkit.sinks.current_table import CurrentOrdersTable
 from enrollkit.sinks.publish import Output, publish
 from enrollkit.sources.tables import OrderSources
 
+#: Folder of the stored order rows, within their query's checkpoint folder.
+ORDERS = "orders"
+
 
 def _now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
@@ -54,29 +57,31 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> St
     return writer.start()
 
 
-# Current orders -------------------------------------------------------------
+# Orders ---------------------------------------------------------------------
 
-def start_order_upsert(orders: DataFrame, table: CurrentOrdersTable, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Merge each micro-batch of order rows into the current-orders table
-    (newest ``updatedat`` wins, whatever the arrival order)."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, change_id=_change_id(batch, batch_id), now=_now())
+def start_order_feed(orders: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Stores the order rows as they arrive, each exactly once, in a Parquet table inside ``checkpoint``.
+
+    Table and progress are kept together: a query that begins anew with another checkpoint reads
+    its feed from the start into a table of its own."""
+    writer = orders.writeStream.format("parquet").option("path", f"{checkpoint}/{ORDERS}").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
-    return _run(orders, apply, checkpoint, available_now)
 
+def streamed_orders(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The current version of every order that has arrived, in whatever order its versions came."""
+    return current_orders(spark.read.schema(ORDER_FACT).parquet(f"{checkpoint}/{ORDERS}"))
 
-# Enrollment summary ---------------------------------------------------------
 
-def streamed_summary(table: CurrentOrdersTable, others: OrderSources, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """The enrollment summary of the orders that a stream has merged into ``table``.
+def streamed_summary(checkpoint: str, others: OrderSources, cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """The enrollment summary of the orders that have arrived.
 
-    Only current versions are left there, so a revised order's earlier version no longer
-    counts. Add-ons, plans and batches are joined when the summary is read, so it always
-    equals the batch report, also after they have changed.
+    A revised order's earlier version does not count. Add-ons, plans and batches are joined when
+    the summary is read, so it always equals the batch report, also after they have changed.
     """
-    spark = others.batches.sparkSession
-    return enrich.enrollment_summary_report(replace(others, order_fact=table.read(spark)), cfg)
+    arrived = others.batches.sparkSession.read.schema(ORDER_FACT).parquet(f"{checkpoint}/{ORDERS}")
+    return enrich.enrollment_summary_report(replace(others, order_fact=arrived), cfg)
 
 
 # Daily watch time -----------------------------------------------------------

@@ -10,6 +10,7 @@ import decimal
 import math
 import os
 from collections import Counter
+from dataclasses import replace
 from functools import cache
 
 import duckdb
@@ -18,7 +19,7 @@ from enrollkit.operators import enrich, orders
 from enrollkit.sources.tables import scan_sources
 
 SOURCE_TABLES = ("order_fact", "store_orders", "batches", "batch_plans", "video_stats",
-                 "user_activity", "report_lines")
+                 "user_activity", "report_lines", "order_buyers")
 
 
 @cache
@@ -26,6 +27,9 @@ def _view(spark, location: str, name: str):
     sources = scan_sources(spark, location)
     if name == "enrollment_detail":
         return enrich.enrollment_detail(sources).toArrow()
+    if name == "earlier_detail":
+        known = sources.order_fact.filter("updatedat <= timestamp_ntz'2025-11-07 09:00:00'")
+        return enrich.enrollment_detail(replace(sources, order_fact=known)).toArrow()
     if name == "first_version_detail":
         first = orders.first_orders(sources.order_fact)
         return enrich.detail_from_orders(first, sources.store_orders, sources.batch_plans, sources.batches).toArrow()
@@ -62,7 +66,7 @@ def rows_of_spark(df) -> list[tuple]:
 
 def rows_of_sql(location: str, sql: str, spark=None) -> tuple[list[str], list[tuple]]:
     con = duck(location)
-    for name in ("enrollment_detail", "first_version_detail", "owned_orders"):
+    for name in ("enrollment_detail", "earlier_detail", "first_version_detail", "owned_orders"):
         if name in sql:
             con.register(name, _view(spark, location, name))
     cur = con.execute(sql)

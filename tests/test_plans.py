@@ -69,11 +69,10 @@ def test_dashboard_panels_agree_with_single_queries(spark, state):
     detail = enrich.enrollment_detail(scan_sources(spark, tables("sf0.01")))
     long = metrics_panel.dashboard_metrics(detail, state)
     filtered = dashboard.filter_enrollments(detail, state)
-    anchor = dashboard.trailing_anchor(filtered, state)
     panel = {}
     for r in long.collect():
         panel.setdefault(r["panel"], []).append(r)
-    cards = dashboard.kpi_cards(filtered, anchor).first()
+    cards = dashboard.kpi_cards(filtered, state.end).first()
     got_cards = {r["key"]: r for r in panel["cards"]}
     assert got_cards["total_enrollments"]["enrollments"] == cards["total_enrollments"]
     assert got_cards["last7_enrollments"]["enrollments"] == cards["last7_enrollments"]
@@ -82,7 +81,7 @@ def test_dashboard_panels_agree_with_single_queries(spark, state):
     got_top = [(r["key"], r["enrollments"], r["position"])
                for r in sorted(panel["top_batches"], key=lambda r: r["position"])]
     assert got_top == sorted(top, key=lambda t: t[2])
-    daily = [(r["converteddate"].isoformat(), r["enrollments"]) for r in dashboard.daily_enrollment(filtered, anchor).collect()]
+    daily = [(r["converteddate"].isoformat(), r["enrollments"]) for r in dashboard.daily_enrollment(filtered, state.end).collect()]
     assert sorted((r["key"], r["enrollments"]) for r in panel.get("daily_enrollment", [])) == sorted(daily)
     table = dashboard.batch_summary(filtered).collect()
     got_table = sorted(panel.get("batch_table", []), key=lambda r: r["position"])
@@ -108,3 +107,12 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, job, sql):
         assert_same(job(spark, tables("sf0.01")), tables("sf0.01"), text)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("job", [jobs.kpi_cards, jobs.daily_enrollment, jobs.daily_revenue, jobs.daily_enrollment_by_batch])
+def test_trailing_week_scans_the_orders_once(spark, job):
+    detail = enrich.enrollment_detail(scan_sources(spark, tables("sf0.001")))
+    report = getattr(dashboard, job.__name__)(detail)
+    plan = _plan(report)
+    # Counts per date and batch are stored first, so the report itself reads no orders at all.
+    assert plan.count("order_fact.parquet") == (0 if job is jobs.daily_enrollment_by_batch else 1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from enrollkit.operators import analysis_sql, dashboard_sql, orders_sql, usage_sql
+from enrollkit.operators import analysis_sql, buyers_sql, dashboard_sql, orders_sql, usage_sql
 from enrollkit.plans import jobs, publishing_sql
 from enrollkit.streaming import jobs as streaming_jobs
 from tests.conftest import tables
@@ -28,6 +28,10 @@ UNORDERED = [
     (jobs.source_validation, analysis_sql.SOURCE_VALIDATION_SQL),
     (jobs.report_reconciliation, analysis_sql.REPORT_RECONCILIATION_SQL),
     (jobs.batch_engagement, analysis_sql.BATCH_ENGAGEMENT_SQL),
+    (jobs.plan_price_realisation, analysis_sql.PLAN_PRICE_REALISATION_SQL),
+    (jobs.buyer_retention, buyers_sql.BUYER_RETENTION_SQL),
+    (jobs.viewer_conversion, buyers_sql.VIEWER_CONVERSION_SQL),
+    (jobs.month_restatement, publishing_sql.MONTH_RESTATEMENT_SQL),
     (jobs.clean_video_stats, usage_sql.CLEAN_VIDEO_STATS_SQL),
     (jobs.daily_usage_series, usage_sql.DAILY_USAGE_SERIES_SQL),
     (jobs.batch_watch_time, usage_sql.BATCH_WATCH_TIME_SQL),
@@ -62,6 +66,7 @@ ORDERED = [
     (jobs.facet_values, dashboard_sql.FACET_VALUES_SQL),
     (jobs.detail_preview, dashboard_sql.DETAIL_PREVIEW_SQL),
     (jobs.unmapped_categories, analysis_sql.UNMAPPED_CATEGORIES_SQL),
+    (jobs.dated_sql_report, analysis_sql.ADDON_PURCHASES_SQL),
     (jobs.count_by_keys, usage_sql.COUNT_BY_KEYS_SQL),
 ]
 

@@ -12,6 +12,7 @@ import duckdb
 import pytest
 
 from enrollkit.operators import profile
+from enrollkit.plans import jobs
 from enrollkit.schema import DETAIL_AMOUNTS, DETAIL_COLUMNS, DETAIL_DATES, REPORT_LINES
 from enrollkit.sources import report_grid
 from enrollkit.sources.report_grid_sql import REPORT_HEADER_DETECTION_SQL
@@ -229,3 +230,26 @@ def test_short_records_load_with_missing_cells(spark):
     lines = ["_id,batchid,converteddate,net_amount", "a1,b1,2025-06-01,100", "a2,b2"]
     df = spark.createDataFrame([("tab", i, line) for i, line in enumerate(lines, 1)], "sheet string, line_no int, line string")
     assert load_enrollments(df).rows.count() == 1
+
+
+def test_import_report_counts_every_record_once(spark):
+    # Made-up tabs; one is only a title, one has a stray quote, text behind the header's cells and blank records.
+    sheets = {
+        "good": ["_id,converteddate,name", 'a1,2025-06-01,Ruler 12" set', "a2,,x", "", ",,", '" ","",', ",,,,note", "a1,2025-06-01,y"],
+        "title": ["Nothing here"],
+        "no header": ["x,y", "1,2", ","],
+    }
+    lines = _tab_lines(spark, sheets)
+    records = report_grid.tab_records(lines.select("sheet", lines["line_no"].alias("pos"), "line"))
+    report = report_grid.tab_import_report(records, lines, ["good", "title", "no header", "Good", "Good"])
+    got = {r["sheet"]: tuple(r)[1:] for r in report.collect()}
+    assert got == {"good": ("loaded", 6, 2, 2, 2), "title": ("loaded", 0, 0, 0, 0), "no header": ("loaded", 2, 1, 1, 0),
+                   "Good": ("skipped", 0, 0, 0, 0)}
+    assert report_grid.tab_import_report(records, lines).count() == 3
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_imported_tabs_agree_with_the_loader(spark, scale):
+    report = jobs.tab_import_report(spark, tables(scale)).collect()
+    assert all(r["records"] == r["blank_records"] + r["undated_records"] + r["loaded_records"] for r in report)
+    assert sum(r["loaded_records"] for r in report) == jobs.load_enrollments(spark, tables(scale)).count()

@@ -161,7 +161,7 @@ def test_trailing_window_spans_eight_dates(spark):
     detail = _detail_rows(spark, [date(2025, 3, d) for d in range(1, 32)])
     state = FilterState(end=date(2025, 3, 20))
     filtered = dashboard.filter_enrollments(detail, state)
-    rows = dashboard.daily_enrollment(filtered, dashboard.trailing_anchor(filtered, state)).collect()
+    rows = dashboard.daily_enrollment(filtered, state.end).collect()
     assert len(rows) == 8
     assert rows[0]["converteddate"] == date(2025, 3, 13) and rows[-1]["converteddate"] == date(2025, 3, 20)
 
@@ -170,7 +170,7 @@ def test_kpi_cards_without_rows_is_one_row_of_zeros(spark):
     detail = _detail_rows(spark, [date(2025, 3, 1)])
     state = FilterState(start=date(2026, 1, 1))
     filtered = dashboard.filter_enrollments(detail, state)
-    row = dashboard.kpi_cards(filtered, dashboard.trailing_anchor(filtered, state)).collect()
+    row = dashboard.kpi_cards(filtered, state.end).collect()
     assert [tuple(r) for r in row] == [(0, 0, 0.0)]
 
 

@@ -14,8 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from enrollkit.operators import enrich, orders, usage
+from enrollkit.plans.publishing import merge_orders
 from enrollkit.schema import ORDER_FACT, VIDEO_STATS
-from enrollkit.sinks.current_table import CurrentOrdersTable
+from enrollkit.sinks.publish import Output
 from enrollkit.sources.tables import read_table, scan_sources
 from enrollkit.streaming import pipelines
 from tests.conftest import tables
@@ -60,54 +61,38 @@ def order_parts(scratch):
     return paths, feed
 
 
-def test_order_upsert_survives_a_stop(spark, scratch, order_parts):
+def test_streamed_orders_survive_a_stop(spark, scratch, order_parts):
     paths, feed = order_parts
-    table = CurrentOrdersTable(os.path.join(scratch, "out"))
     checkpoint = os.path.join(scratch, "ckpt")
     for upto in (3, 6):  # a first run, a stop, then a restart with the rest of the feed
         _stage(paths, feed, upto)
         stream = pipelines.file_stream(spark, feed, ORDER_FACT)
-        pipelines.start_order_upsert(stream, table, checkpoint).awaitTermination()
+        pipelines.start_order_feed(stream, checkpoint).awaitTermination()
     expected = orders.current_orders(read_table(spark, tables("odd"), "order_fact"))
-    assert _rows(table.read(spark)) == _rows(expected)
+    assert _rows(pipelines.streamed_orders(spark, checkpoint)) == _rows(expected)
 
 
-def test_current_table_ignores_replays_and_older_versions(spark, scratch):
+def test_merged_orders_keep_their_newest_version(spark, scratch):
     feed = read_table(spark, tables("odd"), "order_fact")
-    table = CurrentOrdersTable(os.path.join(scratch, "out"))
-    now = datetime(2025, 6, 1)
-    assert table.merge(feed, "c1", now)
-    assert not table.merge(feed, "c1", now)
-    oldest = orders.first_orders(feed)
-    assert table.merge(oldest, "c2", now)
+    out, now = Output(scratch, "orders"), datetime(2025, 6, 1)
+    half = feed.filter(F.pmod(F.xxhash64("orderid", "updatedat"), F.lit(2)) == 0)
     expected = _rows(orders.current_orders(feed))
-    assert _rows(table.read(spark)) == expected
-    table.compact(spark, datetime(2025, 6, 2))
-    assert _rows(table.read(spark)) == expected
-
-
-def test_current_table_compacts_itself(spark, scratch):
-    feed = read_table(spark, tables("sf0.001"), "order_fact")
-    table = CurrentOrdersTable(os.path.join(scratch, "out"), compact_after=2)
-    parts = feed.randomSplit([1.0, 1.0, 1.0, 1.0], seed=3)
-    for i, part in enumerate(parts):
-        table.merge(part, f"c{i}", datetime(2025, 6, 1, 0, i))
-    assert len(table._live_paths(spark)) <= 3
-    assert _rows(table.read(spark)) == _rows(orders.current_orders(feed))
+    assert _rows(merge_orders(half, out, now)) == _rows(orders.current_orders(half))
+    for again in (feed, feed, orders.first_orders(feed)):  # older versions that come last change nothing
+        assert _rows(merge_orders(again, out, now)) == expected
 
 
 def test_summary_stream_follows_revisions_and_other_tables(spark, scratch, order_parts):
     paths, feed = order_parts
-    table = CurrentOrdersTable(os.path.join(scratch, "out"))
     whole = scan_sources(spark, tables("odd"))
     half = lambda df: df.filter(F.pmod(F.xxhash64("_id"), F.lit(2)) == 0)
     early = replace(whole, store_orders=half(whole.store_orders), batch_plans=half(whole.batch_plans), batches=half(whole.batches))
     # The second run has lost its checkpoint and reads the feed from its start.
-    for upto, others, checkpoint in ((2, early, "a"), (6, whole, "b")):
+    for upto, others, name in ((2, early, "a"), (6, whole, "b")):
         _stage(paths, feed, upto)
-        stream = pipelines.file_stream(spark, feed, ORDER_FACT, 2)
-        pipelines.start_order_upsert(stream, table, os.path.join(scratch, checkpoint)).awaitTermination()
-        got = pipelines.streamed_summary(table, others)
+        stream, checkpoint = pipelines.file_stream(spark, feed, ORDER_FACT, 2), os.path.join(scratch, name)
+        pipelines.start_order_feed(stream, checkpoint).awaitTermination()
+        got = pipelines.streamed_summary(checkpoint, others)
         expected = enrich.enrollment_summary_report(replace(others, order_fact=spark.read.schema(ORDER_FACT).parquet(feed)))
         assert got.columns == expected.columns
         assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]
