@@ -13,7 +13,7 @@ import pyarrow as pa
 
 BASE = 0x5851F42D4C957F2D
 #: Texts are taken together up to this many bytes, which bounds the arrays made for them.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:

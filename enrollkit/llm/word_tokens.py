@@ -56,12 +56,13 @@ class WordIds:
         self.parts: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
-    def of(self, texts: Iterable[str], chunk: int = 4_000_000) -> Iterator[bytes]:
+    def of(self, texts: Iterable[str], chunk: int = 4_000_000,
+           parts: Callable[[str], list[str]] = parts_of) -> Iterator[bytes]:
         """Packed ids of each text. New words are encoded together, ``chunk`` characters of
-        text at a time."""
+        text at a time. ``parts`` cuts a text into parts that each follow a space."""
         waiting, size = [], 0
         for text in texts:
-            waiting.append(parts_of(text))
+            waiting.append(parts(text))
             size += len(text)
             if size >= chunk:
                 yield from self._settle(waiting)
