@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -136,13 +137,17 @@ def _tokenizer(path: str) -> tuple[WordIds, int]:
     return WordIds(encode), array(kind).itemsize
 
 
-def _token_rows(path: str):
+def _token_rows(path: str, groups: int):
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, width = _tokenizer(path)
-        end = bytes(width)
+        end, copies = bytes(width), Counter()
         for batch in batches:
             ids = [packed + end for packed in words.of(batch["text"].to_pylist())]
-            yield pa.record_batch([batch["grp"], batch["id"], pa.array(ids, pa.binary())], ["grp", "id", "ids"])
+            dealt = []
+            for row in batch["row"].to_pylist():  # equal rows go to one group after the other
+                dealt.append((row + copies[row]) % groups)
+                copies[row] += 1
+            yield pa.record_batch([pa.array(dealt, pa.int64()), batch["id"], pa.array(ids, pa.binary())], ["grp", "id", "ids"])
 
     return encode
 
@@ -159,9 +164,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     """
     groups = max(1, -(-docs.count() // docs_per_group))
     keyed = docs.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
-    keyed = keyed.select(F.pmod(F.xxhash64("id", "text"), F.lit(groups)).alias("grp"), "id", "text")
+    keyed = keyed.select(F.xxhash64("id", "text").alias("row"), "id", "text")
     width = _tokenizer(tokenizer)[1]
-    tokens = keyed.mapInArrow(_token_rows(tokenizer), "grp long, id long, ids binary")
+    tokens = keyed.mapInArrow(_token_rows(tokenizer, groups), "grp long, id long, ids binary")
     pieces = tokens.groupBy("grp").applyInArrow(
         _pack_group(width, length),
         "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

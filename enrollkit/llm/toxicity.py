@@ -30,8 +30,6 @@ from enrollkit.llm.tables import read_corpus, text_of
 
 #: The classifier is fitted on at most this many labelled texts, drawn by a hash of their identifiers.
 FIT_ROWS = 20_000
-#: Lexicon terms are kept by strength up to this number.
-FIT_TERMS = 2_000
 #: Shortest and longest word beginning that can be a term.
 STEM = range(4, 17)
 #: Terms need this log-likelihood ratio, and this ratio of their rates in toxic and clean texts.
@@ -135,7 +133,7 @@ FEATURES = ("outright", "misspelled", "quoted", "clustered")
 class Scorer:
     """Applies a model; remembers up to ``keep`` words that hold no hit."""
 
-    def __init__(self, model: ToxicityModel, keep: int = 1_000_000):
+    def __init__(self, model: ToxicityModel, keep: int = 200_000):
         self.model, self.lexicon, self.keep = model, FuzzyLexicon(model.terms), keep
         self.clean: set[str] = set()
 
@@ -208,16 +206,18 @@ def _families(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _most_telling(found: dict[str, int]) -> list[str]:
     """Of terms that begin alike, the longest that still stands for nearly all their texts."""
-    terms, passed = [], set()
+    longer: dict[str, list[str]] = {}
+    for stem in found:
+        longer.setdefault(stem[:-1], []).append(stem)
+    terms, passed = set(), set()
     for stem in sorted(found, key=len):
-        if stem in passed or any(stem.startswith(term) for term in terms):
+        if stem in passed or any(stem[:n] in terms for n in range(1, len(stem) + 1)):
             continue
-        while longer := [s for s in found if len(s) == len(stem) + 1 and s.startswith(stem)
-                         and found[s] >= 0.9 * found[stem]]:
-            stem = longer[0]
+        while heirs := [s for s in longer.get(stem, ()) if found[s] >= 0.9 * found[stem]]:
+            stem = heirs[0]
             passed.add(stem)
-        terms.append(stem)
-    return terms
+        terms.add(stem)
+    return sorted(terms)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 50) -> np.ndarray:
@@ -260,7 +260,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
         evidence = part(F.col("toxic"), base) + part(F.col("clean"), 1 - base)
         lift = (F.col("toxic") / total[1]) / ((F.col("clean") + 0.5) / total[0])
         strongest = (counts.filter((evidence >= EVIDENCE) & (lift >= LIFT))
-                     .orderBy(evidence.desc(), "stem").limit(FIT_TERMS).collect())
+                     .orderBy(evidence.desc(), "stem").collect())
         terms = tuple(_most_telling({r["stem"]: r["toxic"] for r in strongest}))
 
         def near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

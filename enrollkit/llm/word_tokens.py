@@ -45,18 +45,38 @@ def _words(part: str) -> list[str]:
     return SPLIT.findall(part[2:] if part[:2] == _START else part if part[:1] == "\n" else f" {part}")
 
 
+class Remembered(dict):
+    """What was looked up lately: at most ``keep`` entries since it last began anew, and those before that.
+
+    An entry of a short word takes about 200 bytes.
+    """
+
+    def __init__(self, keep: int):
+        super().__init__()
+        self.keep, self.earlier = keep, {}
+
+    def unknown(self, needed: set[str]) -> list[str]:
+        """Those of ``needed`` that have to be worked out and added; all others can be looked up afterwards."""
+        if len(self) > self.keep:
+            self.earlier = dict(self)
+            self.clear()
+        missing = needed.difference(self)
+        known = missing.intersection(self.earlier)
+        self.update(zip(known, map(self.earlier.__getitem__, known)))
+        return list(missing.difference(known))
+
+
 class WordIds:
     """Ids of texts, by an ``encode`` that turns a list of words into a list of packed ids.
 
-    It remembers up to ``keep`` parts and half as many words, and begins anew when they become more.
+    It remembers the parts and words of the latest texts, so common ones are encoded once.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], keep: int = 1_000_000):
-        self.encode, self.keep = encode, keep
-        self.parts: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], keep: int = 250_000):
+        self.encode = encode
+        self.parts, self.words = Remembered(keep), Remembered(keep // 2)
 
-    def of(self, texts: Iterable[str], chunk: int = 4_000_000,
+    def of(self, texts: Iterable[str], chunk: int = 2_000_000,
            parts: Callable[[str], list[str]] = parts_of) -> Iterator[bytes]:
         """Packed ids of each text. New words are encoded together, ``chunk`` characters of
         text at a time. ``parts`` cuts a text into parts that each follow a space."""
@@ -70,20 +90,11 @@ class WordIds:
         yield from self._settle(waiting)
 
     def _settle(self, waiting: list[list[str]]) -> Iterator[bytes]:
-        new = _room(self.parts, set().union(*waiting), self.keep)
+        new = self.parts.unknown(set().union(*waiting))
         split = [_words(part) for part in new]
-        unknown = _room(self.words, set().union(*split), self.keep // 2)
+        unknown = self.words.unknown(set().union(*split))
         self.words.update(zip(unknown, self.encode(unknown)))
         word, part = self.words.__getitem__, self.parts.__getitem__
         self.parts.update(zip(new, [b"".join(map(word, words)) for words in split]))
         for parts in waiting:
             yield b"".join(map(part, parts))
-
-
-def _room(known: dict[str, bytes], needed: set[str], keep: int) -> list[str]:
-    """What is needed and not known; everything, after forgetting the known, if that would be too much."""
-    new = needed.difference(known)
-    if len(known) + len(new) > keep:
-        known.clear()
-        return list(needed)
-    return list(new)

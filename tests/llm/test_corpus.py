@@ -237,3 +237,42 @@ def test_turns_without_conversation_are_kept(spark):
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
     found = {r["conv_id"]: (r["n_turns"], r["loss_chars"]) for r in chat.conversation_digests(turns).collect()}
     assert found == {None: (3, 3), 0: (1, 0)}
+
+
+def test_equal_documents_are_packed_in_different_groups(spark):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.createDataFrame([(1, "same text")] * 900, "doc_id long, text string").coalesce(1)
+    pieces = packing.pack_documents(docs, tokenizer, docs_per_group=100)
+    groups = Counter(r["sequence_id"] >> 32 for r in pieces.filter("start = 0").collect())
+    assert groups == {group: 100 for group in range(9)}
+
+
+def test_large_lexicons_are_kept_whole(spark):
+    # Made-up insults: six hundred words of ten letters, so several thousand word beginnings tell.
+    draw = random.Random(8)
+    bad = ["".join(draw.choices("bcdfghjklm", k=10)) for _ in range(600)]
+    rows = [(i, " ".join(draw.sample(bad, 600)) if i % 2 else prose(i, 200), i % 2) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    lexicon = toxicity.FuzzyLexicon(model.terms)
+    assert all(lexicon.edits(word) == 0 for word in bad) and not any(lexicon.edits(word) == 0 for word in WORDS)
+
+
+def test_named_pipeline_run_is_taken_up(spark, monkeypatch):
+    calls = []
+
+    def stage(name, fails=False):
+        def apply(spark, docs, location):
+            calls.append(name)
+            if fails and calls.count(name) == 1:
+                raise RuntimeError("stopped")
+            return docs.filter("doc_id > 1")
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "read_corpus", lambda *_: spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second", fails=True)])
+    name = f"test-{random.random()}"
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, "", name)
+    assert corpus_pipeline.run(spark, "", name).collect() == [(2, "b")]
+    assert calls == ["first", "second", "second"]
