@@ -1,13 +1,14 @@
 """Turns a folder of raw documents into packed training sequences, in stages.
 
 Each stage takes the rows that the one before it kept and is stored before the next one
-begins, so a stopped run loses one stage at most.
+begins. A run with a name that was stopped is taken up at the stage it had reached.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ from enrollkit.llm.secrets import redacted
 from enrollkit.llm.tables import read_corpus, written
 from enrollkit.llm.toxicity import THRESHOLD, fit_toxicity, held_out, toxicity_of
 from enrollkit.session import work_dir
+from enrollkit.sinks.publish import Output, publish, read_current
 
 #: Identifiers may be missing or repeat, so duplicates are told apart by this key.
-ROW = "_row"
+ROW = "_row_of_stage"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -58,7 +60,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> Dat
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """All documents, with secrets replaced by a note of their kind."""
-    return docs.withColumn("text", redacted("text")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    clean = docs.withColumn("text", redacted("text"))
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def pack(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -75,10 +78,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, location: str) -> DataFrame:
-    """Applies all stages to the folder's documents; each one's rows are kept in the shared folder."""
-    docs, folder = read_corpus(spark, location, "documents"), f"{work_dir(spark)}/corpus-{uuid.uuid4().hex}"
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, location).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+def run(spark: SparkSession, location: str, name: str = "") -> DataFrame:
+    """Applies all stages to the folder's documents; each one's rows are kept in the shared folder.
+
+    Stages that an earlier run of the same ``name`` has finished are not run again."""
+    docs, root = read_corpus(spark, location, "documents"), f"{work_dir(spark)}/corpus-{name or uuid.uuid4().hex}"
+    for number, (title, stage) in enumerate(STAGES):
+        out = Output(root, str(number))
+        if not out.current(spark):
+            publish(stage(spark, docs, location), out, title=title, label=name, now=datetime.now())
+        docs = read_current(spark, out)
     return docs
