@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrollkit.llm.tables import read_corpus, text_of
+from enrollkit.llm.tables import portions, read_corpus, text_of
 from enrollkit.llm.word_tokens import WordIds
 
 
@@ -140,7 +140,7 @@ def encode_texts(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_c
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = codec(rank_file)
-        for batch in batches:
+        for batch in portions(batches, 1000):
             ids = list(known.encode(batch["text"].to_pylist()))
             found = [ids, map(known.decode, ids)][:len(columns)]
             yield pa.record_batch([batch["id"], *[pa.array(column, pa.binary()) for column in found]], ["id", *columns])

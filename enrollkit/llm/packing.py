@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrollkit.llm.tables import read_corpus, text_of
+from enrollkit.llm.tables import portions, read_corpus, text_of
 from enrollkit.llm.word_tokens import WordIds
 
 LENGTH = 1024
@@ -141,7 +141,7 @@ def _token_rows(path: str, groups: int):
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, width = _tokenizer(path)
         end, copies = bytes(width), Counter()
-        for batch in batches:
+        for batch in portions(batches):
             ids = [packed + end for packed in words.of(batch["text"].to_pylist())]
             dealt = []
             for row in batch["row"].to_pylist():  # equal rows go to one group after the other

@@ -31,6 +31,8 @@ TOP = 2000
 UNKNOWN = "und"
 #: Edges are counted in buckets of about this many words of text.
 BUCKET_WORDS = 1_000_000
+#: A task merges equal edges among so many before it hands them on.
+EDGES_GATHERED = 500_000
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 _APART = np.zeros(256, bool)
 _APART[[ord(c) for c in " \t.,;:!?\n\v\f\r"]] = True
@@ -150,7 +152,7 @@ def _dealt_edges(docs: DataFrame, buckets: int, heavy: np.ndarray) -> DataFrame:
                     runs[:len(reach), i] = np.where(reach, keys[i:], 0)
                 runs = runs[runs[:, 1] != 0]
                 waiting.add(runs, np.ones(len(runs), np.int64))
-                if len(waiting) > BUCKET_WORDS:
+                if len(waiting) > EDGES_GATHERED:
                     yield deal(waiting)
                     waiting = _Edges()
         if len(waiting):

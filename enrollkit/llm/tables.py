@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,13 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread_
     return joined.select(*[joined[c] for c in rows.columns], *[match[c].alias(c) for c in facts])
 
 
+def portions(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task holds few texts as Python strings at once."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def written(df: DataFrame) -> DataFrame:
     """``df``, written as Parquet to a new place in the shared folder. What it shuffled is given up at once,
     not when the session ends, so that steps which follow each other can use the same disk."""
