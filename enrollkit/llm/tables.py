@@ -54,7 +54,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread_
     return joined.select(*[joined[c] for c in rows.columns], *[match[c].alias(c) for c in facts])
 
 
-def portions(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that a task holds few texts as Python strings at once."""
     for batch in batches:
         for at in range(0, len(batch), rows):

@@ -72,7 +72,7 @@ class WordIds:
     It remembers the parts and words of the latest texts, so common ones are encoded once.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], keep: int = 150_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], keep: int = 400_000):
         self.encode = encode
         self.parts, self.words = Remembered(keep), Remembered(keep // 2)
 
