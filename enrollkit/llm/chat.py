@@ -53,25 +53,38 @@ def _meet(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> Da
     return left.join(right, F.col("tree").eqNullSafe(F.col("_tree")) & (F.col(key) == F.col("_key")), how).drop("_tree", "_key")
 
 
+def _without_circles(links: DataFrame, jumps: DataFrame) -> DataFrame:
+    """``links`` with each circle opened above its smallest message. ``jumps`` lead at least as many steps up as
+    a tree has messages, so they end in circles and have passed (``least``) every message there."""
+    ends = jumps.select("tree", F.col("parent").alias("node")).distinct()
+    tops = _meet(jumps.filter("node = least"), ends, "node", "left_semi").select("tree", "node", F.lit(True).alias("top")).distinct()
+    return _meet(links, tops, "node", "left").select(
+        "tree", "node", F.when(F.col("top").isNull(), F.col("parent")).alias("parent"), "score")
+
+
 def branches(trees: DataFrame, best: int | None = None) -> DataFrame:
     """The messages of each path from a root to a message without answer: (tree, leaf, rank, up, node).
 
     ``up`` counts the steps from the leaf. Branches of a tree are ranked by mean score, then length, then
-    leaf; ``best`` keeps only so many. A message whose parent is missing counts as a root.
+    leaf; ``best`` keeps only so many. A message whose parent is missing counts as a root. Where messages
+    answer each other in a circle, the one with the smallest ``node`` counts as a root, so none is lost.
     """
     links = stored(trees.select("tree", "node", "parent", "score"))
     parents = links.filter("parent is not null").select("tree", F.col("parent").alias("node")).distinct()
     leaves = _meet(links, parents, "node", "left_anti").select("tree", F.col("node").alias("leaf"), "node")
     paths = stored(leaves.withColumn("up", F.lit(0)))
     known = links.select("tree", F.col("node").alias("parent"))
-    jumps = stored(_meet(links.select("tree", "node", "parent"), known, "parent", "left_semi"))
-    reach = 1
+    jumps = stored(_meet(links.select("tree", "node", "parent", F.col("node").alias("least")), known, "parent", "left_semi"))
+    reach, largest = 1, links.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
     while not jumps.isEmpty():
+        if reach >= largest:
+            return branches(_without_circles(links, jumps), best)
         further = _meet(paths, jumps, "node").select(
             "tree", "leaf", F.col("parent").alias("node"), (F.col("up") + reach).alias("up"))
         paths = stored(paths.select("tree", "leaf", "node", "up").union(further))
-        ahead = jumps.select("tree", F.col("node").alias("parent"), F.col("parent").alias("beyond"))
-        jumps = stored(_meet(jumps, ahead, "parent").select("tree", "node", F.col("beyond").alias("parent")))
+        ahead = jumps.select("tree", F.col("node").alias("parent"), F.col("parent").alias("beyond"), F.col("least").alias("lesser"))
+        jumps = stored(_meet(jumps, ahead, "parent").select(
+            "tree", "node", F.col("beyond").alias("parent"), F.least("least", "lesser").alias("least")))
         reach *= 2
     scores = _meet(paths, links.select("tree", "node", "score"), "node").groupBy("tree", "leaf").agg(
         F.avg("score").alias("score"), F.count(F.lit(1)).alias("length"))
