@@ -15,6 +15,8 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from itertools import chain
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -26,8 +28,13 @@ from pyspark.sql import functions as F
 from enrollkit.llm.tables import read_corpus, text_of
 
 KINDS = ("assign", "access", "hex")
-#: Compressed data is unfolded up to this many bytes, as a decompression bomb has no end worth waiting for.
+#: Compressed data is searched in pieces of about this many bytes, so that its size doesn't matter to memory.
 LAYER_BYTES = 64 << 20
+#: So much of each piece is searched again with the next one, for secrets across their border. Encoded words that
+#: are longer than this and lie across a border are decoded only as far as they are whole.
+OVERLAP = 64 << 10
+#: From so many layers on, nested escapes are undone at once: each may add only two characters, so there can be thousands.
+DEEP = 8
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.IGNORECASE | re.ASCII)
@@ -39,6 +46,10 @@ _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: The next line of wrapped base64; nothing but a closing mark may follow on it.
 _NEXT_LINE = re.compile(r"""[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2}|={1,2})(?=["'`<>)\]},;]|[\x20\t]*(?:[\r\n]|\Z))""")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-f]{2}")
+#: What nested escapes are made of, and how one of an ASCII character ends.
+_ESCAPE_RUN = re.compile(r"[%\\][%\\ux0-9A-Fa-f]+")
+_ASCII_ESCAPE = re.compile(r"(?:%|\\u00|\\x)[0-7][0-9A-Fa-f]\Z")
+_GZIP = b"\x1f\x8b"
 
 
 def _class_table(members: bytes) -> bytes:
@@ -95,6 +106,7 @@ class Layer:
         self.below, self.parts, self.begins = below, list(parts), []
         #: Compressed stretches unfolded on the way here, with their places: one that holds itself is not entered again.
         self.unfolded: frozenset = below.unfolded if below else frozenset()
+        self.depth: int = below.depth + 1 if below else 0
         pieces, at, size = [], 0, 0
         for part in self.parts:
             pieces += [text[at:part.start], part.plain]
@@ -128,24 +140,67 @@ def _unescape(unit: str) -> str:
     return pairs.decode("utf-16-be", "replace")
 
 
-def _inflate(data: bytes) -> bytes | None:
-    """The data behind gzip or zlib headers, as far as it is whole; None if there is none."""
-    gzip = data[:2] == b"\x1f\x8b"
-    if not gzip and not (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0):
-        return None
-    plain, at, unfold = bytearray(), 0, zlib.decompressobj(47)
-    while at < len(data) and len(plain) < LAYER_BYTES:
-        piece = data[at:at + 4096]
+def _nested_escapes(text: str) -> Iterator[Part]:
+    """Escaped ASCII characters, where what one stands for may belong to another, from the left in one pass."""
+    for run in _ESCAPE_RUN.finditer(text):
+        chars, starts, ends = [], [], []
+        for i, char in enumerate(run[0], run.start()):
+            start = i
+            while escape := _ASCII_ESCAPE.search("".join(chars[-5:]) + char):
+                size = len(escape[0]) - 1
+                start, char = starts[-size], chr(int(escape[0][-2:], 16))
+                del chars[-size:], starts[-size:], ends[-size:]
+            chars.append(char)
+            starts.append(start)
+            ends.append(i + 1)
+        yield from (Part(*part) for part in zip(starts, ends, chars) if part[1] - part[0] > 1)
+
+
+def _inflate(pieces: Iterable[bytes], sure: bool) -> Iterator[bytes]:
+    """The data behind gzip or zlib headers, as far as it is whole. Unless ``sure`` that it is compressed,
+    damage near its beginning is an error."""
+    unfold, size = zlib.decompressobj(47), 0
+    for data in (piece[at:at + 4096] for piece in pieces for at in range(0, len(piece), 4096)):
+        while data:
+            try:
+                plain = unfold.decompress(data)
+            except zlib.error:
+                if sure or size >= LAYER_BYTES:
+                    return
+                raise
+            yield plain
+            size, data = size + len(plain), unfold.unused_data
+            if unfold.eof:
+                if not _GZIP.startswith(data[:2]):
+                    return
+                sure, unfold = True, zlib.decompressobj(47)
+
+
+def _gathered(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    held = bytearray()
+    for piece in pieces:
+        held += piece
+        if len(held) >= LAYER_BYTES:
+            yield bytes(held)
+            held.clear()
+    if held:
+        yield bytes(held)
+
+
+def _unfolded(data: bytes) -> tuple[bytes, Iterator[bytes], bool]:
+    """The first piece of what data holds when all its compression is undone, the further pieces, and whether there was any."""
+    further, known = iter(()), set()
+    while data not in known and (data[:2] == _GZIP or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0):
+        plain = _gathered(_inflate(chain([data], further), data[:2] == _GZIP))
         try:
-            plain += unfold.decompress(piece, LAYER_BYTES - len(plain))
+            first = next(plain, None)
         except zlib.error:
-            return bytes(plain) if gzip and plain else None
-        at += len(piece) - len(unfold.unused_data)
-        if unfold.eof:
-            if data[at:at + 2] != b"\x1f\x8b":
-                break
-            unfold = zlib.decompressobj(47)
-    return bytes(plain)
+            break
+        if first is None:
+            break
+        known.add(data)
+        data, further = first, plain
+    return data, further, bool(known)
 
 
 def _base64_lines(text: str) -> Iterator[tuple[list[int], int, int, str]]:
@@ -162,35 +217,44 @@ def _base64_lines(text: str) -> Iterator[tuple[list[int], int, int, str]]:
         yield lines, width, at, "".join(letters)
 
 
-def _from_base64(layer: Layer, unfolded: set) -> Iterator[Part]:
-    """The base64 words of a layer that hold text, compressed or not, or data with something telling in it."""
+def _from_base64(layer: Layer, unfolded: set, long: list) -> Iterator[Part]:
+    """The base64 words of a layer that hold text, compressed or not, or data with something telling in it.
+    Of compressed data that fills several pieces, the further ones are left in ``long``."""
     for lines, width, end, letters in _base64_lines(layer.text):
         body = letters.rstrip("=").translate({45: "+", 95: "/"})
         body = body[:-1] if len(body) % 4 == 1 else body
-        data, known = binascii.a2b_base64(body + "=" * (-len(body) % 4)), set()
-        while data not in known and (plain := _inflate(data)) is not None:
-            known.add(data)
-            data = plain
-        if known:
+        data, further, compressed = _unfolded(binascii.a2b_base64(body + "=" * (-len(body) % 4)))
+        if compressed:
             if (key := (letters, layer.origin(lines[0], end))) in layer.unfolded:
                 continue
             unfolded.add(key)
+            if len(data) >= LAYER_BYTES:
+                long.append((lines[0], end, data[-OVERLAP:], further))
         plain = data.decode("utf-8", "surrogateescape")
         if _READABLE.fullmatch(plain) or _TELLING.search(data):
-            yield Part(lines[0], end, plain) if known else Part(lines[0], end, plain, lines, width)
+            yield Part(lines[0], end, plain) if compressed else Part(lines[0], end, plain, lines, width)
 
 
 def _decoded(layer: Layer, raw: bytes) -> Iterator[Layer]:
     """The layers above one: with its escapes undone, and with its base64 words decoded."""
     if b"%" in raw or b"\\u" in raw or b"\\x" in raw:
-        if parts := [Part(*m.span(), _unescape(m[0])) for m in _ESCAPES.finditer(layer.text)]:
+        parts = list(_nested_escapes(layer.text)) if layer.depth >= DEEP else []
+        if parts := parts or [Part(*m.span(), _unescape(m[0])) for m in _ESCAPES.finditer(layer.text)]:
             yield Layer(layer.text, layer, parts)
     if b"\1" * 16 in raw.translate(_BASE64_BYTES):
-        unfolded = set()
-        if parts := list(_from_base64(layer, unfolded)):
+        unfolded, long = set(), []
+        if parts := list(_from_base64(layer, unfolded, long)):
             above = Layer(layer.text, layer, parts)
             above.unfolded |= unfolded
             yield above
+        for start, end, tail, further in long:
+            for piece in further:
+                piece = tail + piece
+                tail = piece[-OVERLAP:]
+                if _TELLING.search(piece):
+                    above = Layer(layer.text, layer, [Part(start, end, piece.decode("utf-8", "surrogateescape"))])
+                    above.unfolded |= unfolded
+                    yield above
 
 
 def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
@@ -199,16 +263,18 @@ def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str,
     raw = text.encode()
     order = lambda span: (span[1], KINDS.index(span[0]), span[2])
     plain = sorted(scan(text, raw), key=order)
-    hidden, seen = set(), {text}
-    work = list(_decoded(Layer(text), raw))
+    hidden, seen = set(), set()
+    work = [_decoded(Layer(text), raw)]
     while work:
-        layer = work.pop()
-        if layer.text in seen:
+        if (layer := next(work[-1], None)) is None:
+            work.pop()
             continue
-        seen.add(layer.text)
-        raw = layer.text.encode("utf-8", "replace")
+        raw = layer.text.encode("utf-8", "surrogatepass")
+        if (mark := sha256(raw).digest()) in seen:
+            continue
+        seen.add(mark)
         hidden.update((kind, *layer.origin(a, b)) for kind, a, b in scan(layer.text, raw))
-        work += _decoded(layer, raw)
+        work.append(_decoded(layer, raw))
     return plain, sorted(hidden.difference(plain), key=order)
 
 

@@ -10,6 +10,7 @@ import os
 import random
 import re
 import tarfile
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -161,6 +162,26 @@ def test_secrets_half_escaped(text):
     assert secrets.find_secrets(f"so {text}") == ([], [("assign", 3 + text.index("p"), 3 + len(text.rstrip('"')))])
 
 
+@pytest.mark.parametrize("lead, level", [("%", "25"), (r"\u00", "5cu00"), (r"\x", "5cx")])
+def test_secrets_under_thousands_of_escapes(lead, level):
+    # The passwords are made up.
+    for depth in (1, 7, 8, 9, 20_000):
+        text = f"é password: {lead}{level * depth}68unter22"
+        assert ("assign", 2, len(text)) in secrets.find_secrets(text)[1]
+    text = f"é password: {'%' * 20_000}{'3' * 19_999}2568unter22"
+    assert ("assign", 2, len(text)) in secrets.find_secrets(text)[1]
+
+
+def test_secrets_far_inside_compressed_data(monkeypatch):
+    plain = b"token: made1up2key3"  # an invented credential
+    monkeypatch.setattr(secrets, "LAYER_BYTES", 1 << 20)
+    for before in (10, (1 << 20) - 9, 5 << 20):
+        data = b"-" * before + plain + b" " * (3 << 20)
+        for packed in (gzip.compress(data), zlib.compress(data), gzip.compress(gzip.compress(data)), gzip.compress(data[:99]) + gzip.compress(data[99:])):
+            text = f"é {base64.b64encode(packed).decode()} end"
+            assert secrets.find_secrets(text) == ([], [("assign", 2, len(text) - 4)])
+
+
 def test_toxicity_learns_from_labels(spark):
     rows = [(i, prose(i, 60) + (" zorgbat you are" if i % 4 == 0 else ""), i % 4 == 0) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, bad boolean")
@@ -198,6 +219,15 @@ def test_branches_of_a_tree_are_ranked(spark):
     assert [r["leaf"] for r in chat.format_branches(trees, best=1).collect()] == [2]
 
 
+def test_messages_that_answer_each_other_are_kept(spark):
+    # Made-up messages: 2, 3 and 4 form a circle that 5 hangs on, 6 answers itself, 7 and 8 are a plain pair.
+    parents = {(1, 2): 4, (1, 3): 2, (1, 4): 3, (1, 5): 4, (1, 6): 6, (2, 7): None, (2, 8): 7}
+    rows = [(tree, node, parent, 0.0) for (tree, node), parent in parents.items()]
+    found = chat.branches(spark.createDataFrame(rows, "tree long, node long, parent long, score double")).collect()
+    paths = {leaf: [r["node"] for r in sorted(found, key=lambda r: -r["up"]) if r["leaf"] == leaf] for leaf in {r["leaf"] for r in found}}
+    assert paths == {5: [2, 3, 4, 5], 6: [6], 8: [7, 8]}
+
+
 def test_archives_read_back(spark, scratch):
     long = "é<p>" * 30_000
     rows = [(1, "http://a.example/x y", "same"), (2, None, "same"), (3, "u", None), (4, "u", long), (5, "u", "WARC/1.1\r\n\r\n")]
