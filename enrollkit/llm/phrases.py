@@ -126,14 +126,16 @@ def _merged(runs: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarr
 
 
 def _dealt_edges(docs: DataFrame, buckets: int, heavy: np.ndarray) -> DataFrame:
-    """The edges of all texts, packed by bucket. Those that begin with the same two words share a bucket, unless
-    both are ``heavy``: then buckets from ``buckets`` up take them by all their words."""
+    """The edges of all texts, packed by bucket. Those that begin with the same two words share a bucket. Where both are
+    ``heavy``, a second set of as many buckets takes them by three words; where the third is heavy too, a third set by all four."""
     def deal(edges: _Edges) -> pa.RecordBatch:
         runs, counts = edges.merged()
         pair = _run_hash(runs, 2)
         bucket = (pair % np.uint64(buckets)).astype(np.int64)
-        spread = np.isin(runs[:, 0], heavy) & np.isin(runs[:, 1], heavy)
-        bucket[spread] = buckets + (_run_hash(runs[spread], LONGEST) % np.uint64(buckets)).astype(np.int64)
+        spread = np.isin(runs[:, 0], heavy)
+        for level in range(1, LONGEST - 1):
+            spread &= np.isin(runs[:, level], heavy)
+            bucket[spread] = level * buckets + (_run_hash(runs[spread], level + 2) % np.uint64(buckets)).astype(np.int64)
         order = np.lexsort((pair, bucket))
         bucket, runs, counts = bucket[order], runs[order], counts[order].astype(np.uint32)
         bounds = np.flatnonzero(np.diff(bucket, prepend=-1))
@@ -169,14 +171,14 @@ def run_counts(docs: DataFrame, words: DataFrame, least: int = LEAST_COUNT) -> D
     heavy = words.filter(F.col("n") >= BUCKET_WORDS).select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64)
 
     def flows(key: tuple, rows: pa.Table) -> pa.Table:
-        spread = key[0].as_py() >= buckets
+        dealt_by = key[0].as_py() // buckets + 2
         runs = np.concatenate([np.frombuffer(row, np.uint64).reshape(LONGEST, -1).T for row in rows["runs"].to_pylist()])
         counts = np.concatenate([np.frombuffer(row, np.uint32) for row in rows["counts"].to_pylist()]).astype(np.int64)
         found = []
         for length in range(LONGEST, 1, -1):
             runs_, counts_ = _merged(runs, counts, length)
-            # Other buckets may hold more of a spread pair's shorter runs.
-            kept = (runs_[:, length - 1] != 0) & ((counts_ >= least) | (spread & (length < LONGEST)))
+            # Other buckets may hold more of the runs that are shorter than what edges were dealt by.
+            kept = (runs_[:, length - 1] != 0) & ((counts_ >= least) | (length < dealt_by))
             found.append((runs_[kept], counts_[kept]))
         runs, counts = (np.concatenate(part) for part in zip(*found))
         return pa.table([*[pa.array(np.ascontiguousarray(runs[:, i]).view(np.int64)) for i in range(LONGEST)], pa.array(counts)], [*_WORDS, "n"])
