@@ -7,6 +7,8 @@ windows are computed together; a mask hides from each position what comes after
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 CONTEXT, SPAN = 16, 32
@@ -36,7 +38,7 @@ def _named(weights: np.ndarray, tokens: int, classes: int) -> dict[str, np.ndarr
     """Views of the flat weights by name."""
     found, at = {}, 0
     for name, shape in shapes(tokens, classes).items():
-        size = int(np.prod(shape))
+        size = math.prod(shape)
         found[name] = weights[at:at + size].reshape(shape)
         at += size
     return found
@@ -80,8 +82,8 @@ class Attention:
         longest = [sum(np.linalg.norm(table, axis=-1).max() for table in tables) for tables in (self.queries, self.keys)]
         self.steep = longest[0] * longest[1] > _HIGHEST
 
-    def forward(self, read: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The scores of all classes for the last SPAN places of windows of WIDTH tokens, and what led to them."""
+    def forward(self, read: np.ndarray) -> np.ndarray:
+        """The scores of all classes for the last SPAN places of windows of WIDTH tokens."""
         read = read.astype(np.intp)
         late = read[:, CONTEXT:]
         query, key, value = (table.take(tokens, 0) + places for (table, places), tokens in (
@@ -92,19 +94,18 @@ class Attention:
         np.exp(heed, out=heed)
         heed *= _MASK
         seen = heed @ value
-        total = seen[..., SIZE:]
-        seen = seen[..., :SIZE] / total
+        seen = seen[..., :SIZE] / seen[..., SIZE:]
         hidden = seen.reshape(-1, SIZE) @ self.seen
         hidden += (self.owns[0].take(late, 0) + self.owns[1]).reshape(-1, HIDDEN + 1)
         np.maximum(hidden, 0, out=hidden)
-        return hidden @ self.out, hidden[:, :HIDDEN], seen, heed, total, query, key, value[..., :SIZE]
+        return hidden @ self.out
 
     def log_probabilities(self, read: np.ndarray, wanted: np.ndarray, batch: int = 32) -> np.ndarray:
         """The natural log-probability of the class ``wanted`` after each of the last SPAN places of windows."""
         result = np.empty(wanted.shape, np.float32)
         ones = np.ones(self.out.shape[1], np.float32)
         for at in range(0, len(read), batch):
-            scores = self.forward(read[at:at + batch])[0]
+            scores = self.forward(read[at:at + batch])
             if (over := scores.max() - _HIGHEST) > 0:
                 scores -= over
             right = scores[np.arange(len(scores)), wanted[at:at + batch].ravel()]
@@ -115,14 +116,31 @@ class Attention:
 
 def gradient(weights: np.ndarray, tokens: int, classes: int, read: np.ndarray, wanted: np.ndarray,
              counted: np.ndarray) -> tuple[float, np.ndarray]:
-    """The mean loss over the last SPAN places of windows, of which the first ``counted`` count, and its gradient."""
-    model, w = Attention(weights, tokens, classes), _named(weights, tokens, classes)
-    late, scale = read[:, CONTEXT:], np.float32(SIZE ** -0.5)
-    scores, hidden, seen, heed, total, query, key, value = model.forward(read)
-    heed /= total
-    scores -= scores.max(-1, keepdims=True)
+    """The mean loss over the last SPAN places of windows, of which the first ``counted`` count, and its gradient.
+
+    The weights change with every step, so the tables of ``Attention`` wouldn't pay: only the tokens read are worked out.
+    """
+    w, scale = _named(weights, tokens, classes), np.float32(SIZE ** -0.5)
+    whole = w["token"].take(read, 0) + w["place"]
+    part = np.ascontiguousarray(whole[:, CONTEXT:]).reshape(-1, SIZE)
+    whole = whole.reshape(-1, SIZE)
+    key, value = ((whole @ w[name]).reshape(-1, WIDTH, SIZE) for name in ("key", "value"))
+    query = (part @ (w["query"] * scale)).reshape(-1, SPAN, SIZE)
+    heed = query @ key.transpose(0, 2, 1)
+    np.exp(np.minimum(heed, _HIGHEST, out=heed), out=heed)
+    heed *= _MASK
+    heed /= (heed @ np.ones(WIDTH, np.float32))[..., None]
+    seen = heed @ value
+    hidden = seen.reshape(-1, SIZE) @ w["seen"]
+    hidden += part @ w["own"]
+    hidden += w["bias"]
+    np.maximum(hidden, 0, out=hidden)
+    scores = hidden @ w["out"]
+    scores += w["usual"]
+    if (over := scores.max() - _HIGHEST) > 0:
+        scores -= over
     np.exp(scores, out=scores)
-    scores /= scores.sum(-1, keepdims=True)
+    scores /= np.maximum(scores @ np.ones(classes, np.float32), 1e-37)[:, None]
     rows, wanted = np.arange(len(scores)), wanted.ravel()
     weight = (np.arange(SPAN) < counted[:, None]).ravel().astype(np.float32)
     weight /= weight.sum()
@@ -130,29 +148,30 @@ def gradient(weights: np.ndarray, tokens: int, classes: int, read: np.ndarray, w
     scores[rows, wanted] -= 1
     scores *= weight[:, None]
 
-    change = np.zeros_like(weights)
+    change, every = np.zeros_like(weights), np.ones(len(scores), np.float32)
     d = _named(change, tokens, classes)
-    d["out"][:], d["usual"][:] = hidden.T @ scores, scores.sum(0)
+    d["out"][:], d["usual"][:] = hidden.T @ scores, every @ scores
     d_hidden = scores @ w["out"].T
     d_hidden *= hidden > 0
-    d["seen"][:], d["bias"][:] = seen.reshape(-1, SIZE).T @ d_hidden, d_hidden.sum(0)
+    d["seen"][:], d["bias"][:] = seen.reshape(-1, SIZE).T @ d_hidden, every @ d_hidden
     d_seen = (d_hidden @ w["seen"].T).reshape(seen.shape)
-    d_value = heed.transpose(0, 2, 1) @ d_seen
+    d_value = (heed.transpose(0, 2, 1) @ d_seen).reshape(-1, SIZE)
     d_heed = d_seen @ value.transpose(0, 2, 1)
-    d_heed -= (d_heed * heed).sum(-1, keepdims=True)
+    d_heed -= np.einsum("wps,wps->wp", d_seen, seen)[..., None]
     d_heed *= heed
-    d_query = d_heed @ key * scale
-    d_key = d_heed.transpose(0, 2, 1) @ query
+    d_query = (d_heed @ key).reshape(-1, SIZE) * scale
+    d_key = (d_heed.transpose(0, 2, 1) @ query).reshape(-1, SIZE)
 
-    whole, part = w["token"][read] + w["place"], w["token"][late] + w["place"][CONTEXT:]
-    d_whole, d_part = d_key @ w["key"].T + d_value @ w["value"].T, d_query @ w["query"].T + d_hidden.reshape(*late.shape, -1) @ w["own"].T
     for name, inputs, outputs in (("key", whole, d_key), ("value", whole, d_value), ("query", part, d_query),
                                   ("own", part, d_hidden)):
-        d[name][:] = inputs.reshape(-1, SIZE).T @ outputs.reshape(-1, outputs.shape[-1])
-    d_whole[:, CONTEXT:] += d_part
+        d[name][:] = inputs.T @ outputs
+    d_whole = (d_key @ w["key"].T + d_value @ w["value"].T).reshape(-1, WIDTH, SIZE)
+    d_whole[:, CONTEXT:] += (d_query @ w["query"].T + d_hidden @ w["own"].T).reshape(-1, SPAN, SIZE)
     d["place"][:] = d_whole.sum(0)
-    for i in range(SIZE):
-        d["token"][:, i] = np.bincount(read.ravel(), d_whole[..., i].ravel(), tokens)
+    order = np.argsort(read, axis=None, kind="stable")
+    token = read.ravel()[order]
+    starts = np.flatnonzero(np.diff(token, prepend=-1))
+    d["token"][token[starts]] = np.add.reduceat(d_whole.reshape(-1, SIZE)[order], starts)
     return loss, change
 
 
@@ -167,5 +186,6 @@ class Adam:
         self.steps += 1
         self.mean += 0.1 * (change - self.mean)
         self.square += 0.01 * (change * change - self.square)
-        mean, square = self.mean / (1 - 0.9 ** self.steps), self.square / (1 - 0.99 ** self.steps)
-        self.weights -= (self.rate * mean / (np.sqrt(square) + 1e-8)).astype(np.float32)
+        root = np.sqrt(self.square / (1 - 0.99 ** self.steps))
+        root += 1e-8
+        self.weights -= self.mean / root * (self.rate / (1 - 0.9 ** self.steps))

@@ -5,9 +5,9 @@ causal self-attention model (see ``attention``) predicts the class of the next i
 training texts say which id of the class it is, given the id before. So the costly part stays small, and
 the probabilities still add up to 1.
 
-The corpus is tokenised once and kept as ids. Training goes over a fixed share of the windows of all
-training texts, so it grows with them: every task trains on its own, and the mean of their weights
-is what the next round begins with.
+The corpus is tokenised once and kept as ids. Training goes over all windows of all training texts, each
+round over another part of them: every task trains on its own, and the mean of their weights is what
+the next round begins with.
 
 Beside the model's score stands a plain one, by the words' frequencies alone.
 """
@@ -30,8 +30,8 @@ from enrollkit.llm.tables import portions, read_corpus, text_of, written
 
 CLASSES = 64
 ROUNDS = 3
-#: Each round trains on one of so many windows, another one each time.
-WINDOWS_APART = 72
+#: Each round trains on one of so many windows, another one each time; so the rounds together train on all.
+WINDOWS_APART = ROUNDS
 BATCH, RATE = 32, 0.02
 #: The model tells so many of the commonest ids apart, and neighbours are counted among them. An id's own frequency weighs as much as so many of them.
 COMMON, OWN = 2048, 8.0
@@ -186,26 +186,35 @@ def _portions(batches: Iterable[pa.RecordBatch], size: int = 2 << 20) -> Iterato
             at = until
 
 
+def _lots(batches: Iterable[pa.RecordBatch], width: int, end: int, round_: int, apart: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The windows that a round trains on, and how many of their tokens count: BATCH at a time, drawn from about a million
+    tokens of text. The last lot may be smaller."""
+    seen, waiting = 0, (np.zeros((0, attention.WIDTH + 1), np.int32), np.zeros(0, np.int64))
+    for batch in _portions(batches):
+        ids, lengths = _laid_out(batch["ids"], width)
+        windows, counted, _ = attention.windows(ids.astype(np.int32), lengths, end)
+        # Drawn alike in every round, so that each one gets other windows.
+        mine = np.random.default_rng(seen).permutation(len(windows))[(round_ * (apart // ROUNDS) - seen) % apart::apart]
+        seen += len(windows)
+        windows, counted = np.concatenate([waiting[0], windows[mine]]), np.concatenate([waiting[1], counted[mine]])
+        full = len(windows) // BATCH * BATCH
+        for at in range(0, full, BATCH):
+            yield windows[at:at + BATCH], counted[at:at + BATCH]
+        waiting = windows[full:], counted[full:]
+    if len(waiting[0]):
+        yield waiting
+
+
 def _train(tokens: DataFrame, width: int, within: Within, weights: np.ndarray, round_: int, apart: int) -> np.ndarray:
     """The mean of the weights that every task reaches from ``weights`` on its own texts, by the windows each has seen."""
     sizes, end = (COMMON + 1, within.total.shape[1]), len(within.classes) - 1
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        adam, seen, trained = attention.Adam(weights, RATE / (1 + round_)), 0, 0
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in _portions(batches):
-            ids, lengths = _laid_out(batch["ids"], width)
-            windows, counted, _ = attention.windows(ids.astype(np.int32), lengths, end)
-            mine = slice((round_ * (apart // ROUNDS) - seen) % apart, None, apart)
-            seen += len(windows)
-            waiting.append((windows[mine], counted[mine]))
-            if sum(len(w) for w, _ in waiting) >= BATCH:
-                windows, counted = (np.concatenate(part) for part in zip(*waiting))
-                read, wanted = within.rank[windows[:, :-1]], within.classes[windows[:, attention.CONTEXT + 1:]]
-                for at in range(0, len(windows), BATCH):
-                    some = slice(at, at + BATCH)
-                    adam.step(attention.gradient(adam.weights, *sizes, read[some], wanted[some], counted[some])[1])
-                trained, waiting = trained + len(windows), []
+        adam, trained = attention.Adam(weights, RATE / (1 + round_)), 0
+        for windows, counted in _lots(batches, width, end, round_, apart):
+            read, wanted = within.rank[windows[:, :-1]], within.classes[windows[:, attention.CONTEXT + 1:]]
+            adam.step(attention.gradient(adam.weights, *sizes, read, wanted, counted)[1])
+            trained += len(windows)
         yield pa.record_batch([pa.array([adam.weights.astype(float) * trained]), pa.array([trained])], ["weights", "windows"])
 
     learned = tokens.select("ids").mapInArrow(learn, "weights array<double>, windows long").filter("windows > 0")
@@ -242,7 +251,8 @@ def language_scores(docs: DataFrame, held_out: Column, tokenizer: str, id_col: s
     """Per row: identifier, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (those that occur in training texts),
     ``train_tokens``, ``base_score`` and ``score``, the text's log10 probability by word frequencies and by the model.
 
-    Each round trains on one of ``windows_apart`` windows; a small corpus needs more of them than a large one to teach much.
+    Each round trains on one of ``windows_apart`` windows. By default all rounds together train on every window; a larger
+    number saves time and leaves windows out.
     Texts for which ``held_out`` is true are scored but not learned from; null counts as false. Words are stretches
     without ASCII white space, with A-Z as a-z. Null and empty texts consist of their end. Repeated rows count again.
     Without training texts the model knows nothing, and every id is equally likely within its class.

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,29 @@ def test_learning_carries_over_to_other_texts(spark):
     assert min(right) > max(wrong)
 
 
+def test_all_rounds_together_train_on_every_window():
+    lengths, rng = [0, 5, 31, 32, 700, 40_000], np.random.default_rng(5)
+    texts = [rng.integers(0, 900, n).astype("<u2") for n in lengths]
+    batches = [pa.record_batch([pa.array([ids.tobytes() for ids in some])], ["ids"]) for some in (texts[:3], texts[3:], texts[:5])]
+    expected = [attention.windows(np.concatenate(some).astype(np.int32), np.array([len(ids) for ids in some]), 999)
+                for some in (texts[:3], texts[3:], texts[:5])]
+    lots = [lot for round_ in range(language_model.ROUNDS)
+            for lot in language_model._lots(batches, 2, 999, round_, language_model.WINDOWS_APART)]
+    seen = lambda pairs: sorted((*window, n) for windows, counted, *_ in pairs for window, n in zip(windows.tolist(), counted.tolist()))
+    assert seen(lots) == seen(expected)
+    assert max(len(windows) for windows, _ in lots) == language_model.BATCH
+
+
+def test_few_texts_teach_the_model(spark):
+    docs = [(i, "salt pepper " * 20 if i else "pepper pepper " * 20) for i in range(40)] + [(40, "salt pepper " * 20)]
+    found = language_model.language_scores(spark.createDataFrame(docs, SCHEMA).coalesce(1), F.col("doc_id") % 40 == 0, TOKENIZER)
+    scores = {r["doc_id"]: r["score"] for r in found.collect()}
+    untaught = language_model.language_scores(spark.createDataFrame(docs, SCHEMA).coalesce(1), F.col("doc_id") % 40 == 0, TOKENIZER,
+                                              windows_apart=100_000)
+    before = {r["doc_id"]: r["score"] for r in untaught.collect()}
+    assert scores[40] > before[40] + 5
+
+
 @pytest.mark.parametrize("docs", [[], [(2, "only held out")]])
 def test_without_training_texts(spark, docs):
     found = language_model.language_scores(spark.createDataFrame(docs, SCHEMA), F.lit(True), TOKENIZER).collect()
