@@ -128,11 +128,15 @@ def _tokenizer(path: str) -> tuple[WordIds, int]:
     tokenizer = Tokenizer.from_file(path)
     merges, kind = tokenizer.model, "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
     hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
-    letters = {b: 256 + n for n, b in enumerate(hidden)}
+    letters = {chr(b): chr(256 + n) for n, b in enumerate(hidden)}
+    ids = [array(kind, [number]).tobytes() for number in range(max(tokenizer.get_vocab().values()) + 1)]
 
     def encode(words: list[str]) -> list[bytes]:
-        spelled = (word.encode().decode("latin-1").translate(letters) for word in words)
-        return [array(kind, [token.id for token in merges.tokenize(word)]).tobytes() for word in spelled]
+        # All words are spelled together; no text holds the byte 255 that parts them.
+        spelled = b"\xff".join([word.encode() for word in words]).decode("latin-1")
+        for byte, letter in letters.items():
+            spelled = spelled.replace(byte, letter)
+        return [b"".join([ids[token.id] for token in merges.tokenize(word)]) for word in spelled.split("\xff")] if words else []
 
     return WordIds(encode), array(kind).itemsize
 

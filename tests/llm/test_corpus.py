@@ -269,6 +269,17 @@ def test_turns_without_conversation_are_kept(spark):
     assert found == {None: (3, 3), 0: (1, 0)}
 
 
+def test_words_spelled_together_keep_their_ids():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [*map(chr, range(0x250)), "", "a\x00b ÿ\xa0Ġ Ċ\n\n\tc", "日本語 🙂 naïve\xad", " ".join(map(chr, range(1, 0x250)))]
+    words, width = packing._tokenizer(path)
+    whole = Tokenizer.from_file(path)
+    assert [np.frombuffer(ids, f"<u{width}").tolist() for ids in words.of(texts)] == [
+        whole.encode(text, add_special_tokens=False).ids for text in texts]
+    assert words.encode([]) == []
+
+
 def test_equal_documents_are_packed_in_different_groups(spark):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.createDataFrame([(1, "same text")] * 900, "doc_id long, text string").coalesce(1)
