@@ -8,7 +8,9 @@ all others are confirmed on the full sets.
 
 Large groups don't lead to all their pairs. Texts with equal sets count as one. Then each text is
 compared with the best of its candidates among the first texts of its bands, and confirmed links
-are followed. Only pairs that still lie in different components are left, and all of them are compared.
+are followed. Of the texts whose bands still hold several components, the sets themselves are joined,
+rare members first: two sets that overlap enough share a member early in that order, with enough members
+behind it. So texts that are merely alike rarely meet, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -18,11 +20,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from enrollkit.llm.hashing import chunks, constants, mix, shingles, word_hashes
-from enrollkit.llm.tables import read_corpus, stored, text_of
+from enrollkit.llm.tables import portions, read_corpus, stored, text_of
 
 #: A pair of similarity 0.8 shares none of the bands with probability (1 - 0.8 ** ROWS) ** BANDS = 3e-6.
 BANDS, ROWS = 32, 5
@@ -55,7 +57,7 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
 
 def _sign(size: int):
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             counts, same, keys, sketches = [], [], [], []
             for _, found in _sets(batch, size):
                 counts.append(len(found))
@@ -73,13 +75,21 @@ def _sign(size: int):
 
 def _list_sets(size: int):
     def list_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             found = [hashes.tobytes() for _, hashes in _sets(batch, size)]
             yield pa.record_batch([batch["id"], pa.array(found, pa.binary())], ["id", "hashes"])
 
     return list_sets
 
 
+def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets with a row for each member."""
+    for batch in portions(batches):
+        members = np.frombuffer(b"".join(batch["hashes"].to_pylist()), np.int64)
+        facts = [np.repeat(batch[name].to_numpy(), batch["n"].to_numpy()) for name in ("id", "component", "n")]
+        yield pa.record_batch([*map(pa.array, facts), pa.array(members)], ["id", "component", "n", "member"])
+
+
 def _confirm(percent: int):
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,6 +117,29 @@ def _plausible(percent: int) -> Column:
     return sizes & (differing <= most)
 
 
+def _across(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that hold all links between ``sets`` (id, component, hashes) of different components.
+
+    Each set is ordered, members that few sets share first. ``left`` counts a member and those behind it.
+    The intersection of two sets can't exceed ``left`` of the first member that they share.
+    """
+    sized = sets.withColumn("n", (F.octet_length("hashes") / 8).cast("long"))
+    listed = stored(sized.select("id", "component", "n", "hashes").mapInArrow(
+        _members, "id long, component long, n long, member long"))
+    shared = (listed.groupBy("member").agg(F.count(F.lit(1)).alias("texts"), F.min("component").alias("low"),
+                                           F.max("component").alias("high")).filter("low < high"))
+    order = Window.partitionBy("id").orderBy(F.desc("texts"), F.desc("member"))
+    early = listed.join(shared.select("member", "texts"), "member").withColumn("left", F.row_number().over(order))
+    early = stored(early.filter(100 * F.col("left") >= percent * F.col("n")).drop("texts"))
+    a, b = (early.select("member", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "n", "left")]) for side in "ab")
+    # The smaller set of a pair needs more of its own members in the intersection than the larger one.
+    a = a.filter((100 + percent) * F.col("left_a") >= 2 * percent * F.col("n_a"))
+    enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_a") + F.col("n_b"))
+    ordered = F.struct("n_a", "id_a") < F.struct("n_b", "id_b")
+    pairs = a.join(b, (a["member"] == b["member"]) & (F.col("component_a") != F.col("component_b")) & ordered & enough)
+    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, component) of every id in ``links`` (a, b): the smallest id it is connected with.
 
@@ -167,10 +200,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     known = components(links)
     placed = shared.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    open_ = stored(placed.join(mixed.select("key"), "key").join(sketches, "id").select("key", "component", "id", "n", "sketch"))
-    a, b = (open_.toDF("key", *[f"{c}_{side}" for c in open_.columns[1:]]) for side in "ab")
-    across = a.join(b, (a["key"] == b["key"]) & (a["component_a"] < b["component_b"]) & _plausible(percent))
-    rest = confirmed(across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
+    open_ = placed.join(mixed.select("key"), "key").select("id", "component").distinct()
+    rest = confirmed(_across(sets.join(open_, "id"), percent))
     found = components(stored(links.union(rest)))
 
     classes = classes.join(found, classes["first"] == found["id"], "left").select(

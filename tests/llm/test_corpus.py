@@ -73,6 +73,27 @@ def test_near_duplicates(odd, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_alike_texts_without_links_are_rarely_compared(spark):
+    draw, base, rows = random.Random(3), prose(21, 200).split(), []
+    for i in range(120):  # variants of one text: a few are linked, most are just too far apart
+        words = list(base)
+        for place in draw.sample(range(200), draw.choice([4, 9, 18, 20, 22])):
+            words[place] = f"new{draw.randrange(10**9)}"
+        rows.append((i, " ".join(words)))
+    runs = {i: set(zip(text.split(), text.split()[1:])) for i, text in rows}
+    links = {(a, b) for a in runs for b in runs if a < b and 100 * len(runs[a] & runs[b]) >= 80 * len(runs[a] | runs[b])}
+    texts = spark.createDataFrame(rows, "id long, text string")
+    sets = texts.mapInArrow(near_dedup._list_sets(2), "id long, hashes binary").selectExpr("id", "id as component", "hashes")
+    pairs = {(min(r), max(r)) for r in near_dedup._across(sets, 80).collect()}
+    assert links and links <= pairs and len(pairs) < len(runs) * (len(runs) - 1) / 2 / 5
+    lowest = {i: i for i in runs}
+    for _ in runs:
+        for a, b in links:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    found = near_dedup.near_duplicates(texts, words=2, id_col="id").collect()
+    assert {r["id"]: r["component_id"] for r in found} == lowest
+
+
 def test_components_follow_long_chains(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 101)]
     got = near_dedup.components(spark.createDataFrame(links, "a long, b long")).collect()
