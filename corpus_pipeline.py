@@ -17,11 +17,13 @@ from enrollkit.llm.exact_dedup import exact_duplicates
 from enrollkit.llm.near_dedup import near_duplicates
 from enrollkit.llm.packing import pack_documents
 from enrollkit.llm.secrets import redacted
-from enrollkit.llm.tables import read_corpus, written
+from enrollkit.llm.tables import read_corpus, setting, written
 from enrollkit.llm.toxicity import THRESHOLD, fit_toxicity, held_out, toxicity_of
 from enrollkit.session import work_dir
 from enrollkit.sinks.publish import Output, publish, read_current
 
+#: Texts go to Python in batches of at most this size. Each task holds some copies of its batch at once.
+BATCH_BYTES = "8m"
 #: Identifiers may be missing or repeat, so duplicates are told apart by this key.
 ROW = "_row_of_stage"
 
@@ -86,6 +88,7 @@ def run(spark: SparkSession, location: str, name: str = "") -> DataFrame:
     for number, (title, stage) in enumerate(STAGES):
         out = Output(root, str(number))
         if not out.current(spark):
-            publish(stage(spark, docs, location), out, title=title, label=name, now=datetime.now())
+            with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+                publish(stage(spark, docs, location), out, title=title, label=name, now=datetime.now())
         docs = read_current(spark, out)
     return docs

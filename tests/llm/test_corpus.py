@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -338,3 +339,17 @@ def test_named_pipeline_run_is_taken_up(spark, monkeypatch):
         corpus_pipeline.run(spark, "", name)
     assert corpus_pipeline.run(spark, "", name).collect() == [(2, "b")]
     assert calls == ["first", "second", "second"]
+
+
+def test_pipeline_hands_texts_over_in_small_batches(spark, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["size"])
+
+    docs = spark.range(40, numPartitions=1).selectExpr("repeat(cast(id % 10 as string), 1000000) as text")
+    monkeypatch.setattr(corpus_pipeline, "read_corpus", lambda *_: docs)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", lambda spark, docs, _: docs.mapInArrow(sizes, "size long"))])
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    found = [r["size"] for r in corpus_pipeline.run(spark, "").collect()]
+    assert sum(found) >= 40_000_000 and max(found) < 10_000_000 and spark.conf.get(name) == before
