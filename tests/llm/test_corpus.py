@@ -114,6 +114,33 @@ def test_repeated_passages(odd, length):
         assert r["n_removed"] == gone.sum() and bytes(r["kept"]) == bytes(b for b, g in zip(text, gone) if not g)
 
 
+def test_repeated_passages_in_blocks_of_several_chunks(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "block_shape", lambda n_bytes: (3, 5))
+    draw = random.Random(6)
+    letters = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    twice, within, short = letters(700), letters(450), letters(399)
+    middles = [twice, f"{within}-{within}", short, f"{short}+", f"{twice}*", "", f"{twice}/{letters(9)}{short}="]
+    # Each text fills a chunk of its own; capitals end the passages.
+    texts = [f"{letters(600_000)}{chr(65 + i)}{middle}{chr(65 + i)}" for i, middle in enumerate(middles)] + [None]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    found = {r["doc_id"]: r for r in repeated_passages.remove_repeated(docs).collect()}
+    assert [(found[i]["n_removed"], found[i]["n_spans"]) for i in range(8)] == [(700, 1), (900, 2), (0, 0), (0, 0), (700, 1), (0, 0), (700, 1), (0, 0)]
+    left = [(text or "").replace(twice, "").replace(within, "").encode() for text in texts]
+    assert all(bytes(found[i]["kept"]) == left[i] for i in range(8))
+
+
+def test_rows_exchanged_for_passages_grow_like_the_corpus():
+    rng, rows = np.random.default_rng(3), []
+    for chunks in (160, 800, 4000):
+        together, parts = repeated_passages.block_shape(chunks << 20)
+        texts = pa.array([rng.integers(97, 123, 1 << 19, np.uint8).tobytes().decode() for _ in range(together)])
+        batch = pa.record_batch([pa.array(range(together)), texts], ["id", "text"])
+        blocks = repeated_passages._blocks(together)(batch.slice(i, 1) for i in range(together))
+        sent = repeated_passages._send(400, parts, None)(blocks)
+        rows.append(sum(map(len, sent)) * chunks / together)
+    assert rows[1] <= 5.5 * rows[0] and rows[2] <= 5.5 * rows[1]
+
+
 def test_difference_cover_reaches_all_pairs():
     for r in range(5):
         period, cover = repeated_passages.difference_cover(r)
