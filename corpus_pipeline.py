@@ -19,6 +19,7 @@ from enrollkit.llm.packing import pack_documents
 from enrollkit.llm.secrets import redacted
 from enrollkit.llm.tables import read_corpus, setting, written
 from enrollkit.llm.toxicity import THRESHOLD, fit_toxicity, held_out, toxicity_of
+from enrollkit.llm.word_tokens import KEPT_SPARINGLY
 from enrollkit.session import work_dir
 from enrollkit.sinks.publish import Output, publish, read_current
 
@@ -68,7 +69,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, location: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """The pieces of all documents in training sequences, with their token ids."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), keep=KEPT_SPARINGLY)
 
 
 STAGES = [

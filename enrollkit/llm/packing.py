@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollkit.llm.tables import portions, read_corpus, text_of
-from enrollkit.llm.word_tokens import WordIds
+from enrollkit.llm.word_tokens import KEPT, WordIds
 
 LENGTH = 1024
 DOCS_PER_GROUP = 2048
@@ -117,8 +117,8 @@ PIECES = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("length", pa.int
 
 
 @cache
-def _tokenizer(path: str) -> tuple[WordIds, int]:
-    """The tokenizer of this process, and the bytes that hold one of its ids.
+def _tokenizer(path: str, keep: int = KEPT) -> tuple[WordIds, int]:
+    """The tokenizer of this process, which remembers ``keep`` parts of texts, and the bytes that hold one of its ids.
 
     Words are already split, so they go straight to the merges, each byte as the letter that stands for
     it in byte-level vocabularies: itself if it is visible in Latin-1, else the next one from 256 on.
@@ -138,12 +138,12 @@ def _tokenizer(path: str) -> tuple[WordIds, int]:
             spelled = spelled.replace(byte, letter)
         return [b"".join([ids[token.id] for token in merges.tokenize(word)]) for word in spelled.split("\xff")] if words else []
 
-    return WordIds(encode), array(kind).itemsize
+    return WordIds(encode, keep), array(kind).itemsize
 
 
-def _token_rows(path: str, groups: int):
+def _token_rows(path: str, groups: int, keep: int):
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, width = _tokenizer(path)
+        words, width = _tokenizer(path, keep)
         end, copies = bytes(width), Counter()
         for batch in portions(batches):
             ids = [packed + end for packed in words.of(batch["text"].to_pylist())]
@@ -157,7 +157,7 @@ def _token_rows(path: str, groups: int):
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = LENGTH, docs_per_group: int = DOCS_PER_GROUP) -> DataFrame:
+                   length: int = LENGTH, docs_per_group: int = DOCS_PER_GROUP, keep: int = KEPT) -> DataFrame:
     """Pieces of documents and their places in sequences of at most ``length`` ids.
 
     A document's ids are those that the byte-level BPE file ``tokenizer`` gives its whole text,
@@ -165,12 +165,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     the identifier, start (the document's ids before it), length, ids (little-endian unsigned
     32-bit), doc_tokens, sequence_id, offset in the sequence. Every id is in exactly one piece.
     Rows with equal or null identifiers are packed as documents of their own. No rows in, none out.
+    Each process remembers the ids of about ``keep`` parts of texts: fewer take less memory and more time.
     """
     groups = max(1, -(-docs.count() // docs_per_group))
     keyed = docs.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
     keyed = keyed.select(F.xxhash64("id", "text").alias("row"), "id", "text")
     width = _tokenizer(tokenizer)[1]
-    tokens = keyed.mapInArrow(_token_rows(tokenizer, groups), "grp long, id long, ids binary")
+    tokens = keyed.mapInArrow(_token_rows(tokenizer, groups, keep), "grp long, id long, ids binary")
     pieces = tokens.groupBy("grp").applyInArrow(
         _pack_group(width, length),
         "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -23,6 +23,9 @@ SPLIT = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
+#: A process remembers about so many parts of texts, or a quarter of them where memory is short: that takes a
+#: quarter more time, and 80 MB instead of 160 MB and more.
+KEPT, KEPT_SPARINGLY = 400_000, 100_000
 #: A word may be followed by a run of these, which is a word of its own.
 _MARKS = ",.;:!?\"()"
 #: Begins a text's first part; no other part can begin so.
@@ -72,15 +75,16 @@ class WordIds:
     It remembers the parts and words of the latest texts, so common ones are encoded once.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], keep: int = 400_000):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], keep: int = KEPT):
+        self.encode, self.chunk = encode, 5 * keep
         self.parts, self.words = Remembered(keep), Remembered(keep // 2)
 
-    def of(self, texts: Iterable[str], chunk: int = 2_000_000,
+    def of(self, texts: Iterable[str], chunk: int | None = None,
            parts: Callable[[str], list[str]] = parts_of) -> Iterator[bytes]:
         """Packed ids of each text. New words are encoded together, ``chunk`` characters of
-        text at a time. ``parts`` cuts a text into parts that each follow a space."""
-        waiting, size = [], 0
+        text at a time; by default five for each part that is kept. ``parts`` cuts a text into
+        parts that each follow a space."""
+        waiting, size, chunk = [], 0, chunk or self.chunk
         for text in texts:
             waiting.append(parts(text))
             size += len(text)

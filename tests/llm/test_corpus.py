@@ -329,6 +329,14 @@ def test_words_spelled_together_keep_their_ids():
     assert words.encode([]) == []
 
 
+def test_tokenizers_that_remember_little_give_the_same_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [" ".join(f"{word}{seed % 90}" for word in prose(seed, 8).split()) for seed in range(400)]
+    sparing, _ = packing._tokenizer(path, 50)
+    assert list(sparing.of(texts)) == list(packing._tokenizer(path)[0].of(texts))
+    assert len(sparing.parts) + len(sparing.parts.earlier) < 400 < len(packing._tokenizer(path)[0].parts)
+
+
 def test_equal_documents_are_packed_in_different_groups(spark):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.createDataFrame([(1, "same text")] * 900, "doc_id long, text string").coalesce(1)
