@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from enrollkit.llm import attention, hashing
 from enrollkit.llm.packing import _tokenizer
-from enrollkit.llm.tables import portions, read_corpus, text_of, written
+from enrollkit.llm.tables import portions, read_corpus, setting, text_of, written
+from enrollkit.llm.word_tokens import KEPT_SPARINGLY
 
 CLASSES = 64
 ROUNDS = 3
@@ -39,6 +40,8 @@ COMMON, OWN = 2048, 8.0
 WORDS_AT_HAND = 250_000
 #: A task counts up to about so many different words before it hands them on.
 WORDS_GATHERED = 1_000_000
+#: Texts go to Python in batches of at most this size. Each task holds some copies of its batch at once.
+BATCH_BYTES = "8m"
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +72,7 @@ def _read_texts(texts: DataFrame, tokenizer: str, frequent: pd.DataFrame) -> Dat
     keys, logs = np.append(keys[order], 0), np.append(np.log10(frequent["n"].to_numpy(float)[order] + 1), 0)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, _ = _tokenizer(tokenizer)
+        words, _ = _tokenizer(tokenizer, KEPT_SPARINGLY)
         for batch in portions(batches):
             ids = pa.array(words.of(batch["text"].to_pylist(), parts=lower_words), pa.binary())
             for at, data, bounds in hashing.chunks(batch["text"]):
@@ -259,9 +262,10 @@ def language_scores(docs: DataFrame, held_out: Column, tokenizer: str, id_col: s
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text_of(text_col).alias("text"))
     training = texts.filter(~F.col("held_out"))
-    words = written(training.select("text").mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
-    frequent = words.orderBy(F.desc("n"), "key").limit(WORDS_AT_HAND).toPandas()
-    tokens = written(_read_texts(texts, tokenizer, frequent).withColumn("row", F.monotonically_increasing_id()))
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+        words = written(training.select("text").mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+        frequent = words.orderBy(F.desc("n"), "key").limit(WORDS_AT_HAND).toPandas()
+        tokens = written(_read_texts(texts, tokenizer, frequent).withColumn("row", F.monotonically_increasing_id()))
     learned = tokens.filter(~F.col("held_out"))
 
     from tokenizers import Tokenizer

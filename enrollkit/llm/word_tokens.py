@@ -24,7 +24,7 @@ SPLIT = regex.compile(
 
 
 #: A process remembers about so many parts of texts, or a quarter of them where memory is short: that takes a
-#: quarter more time, and 80 MB instead of 160 MB and more.
+#: third more time, and 80 MB instead of 160 MB and more.
 KEPT, KEPT_SPARINGLY = 400_000, 100_000
 #: A word may be followed by a run of these, which is a word of its own.
 _MARKS = ",.;:!?\"()"

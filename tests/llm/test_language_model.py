@@ -80,6 +80,20 @@ def test_few_texts_teach_the_model(spark):
     assert scores[40] > before[40] + 5
 
 
+def test_texts_are_read_in_small_batches(spark, monkeypatch):
+    name, seen = "spark.sql.execution.arrow.maxBytesPerBatch", []
+    before = spark.conf.get(name, None)
+
+    def stop(df):
+        seen.append(spark.conf.get(name))
+        raise InterruptedError
+
+    monkeypatch.setattr(language_model, "written", stop)
+    with pytest.raises(InterruptedError):
+        language_model.language_scores(spark.createDataFrame([(1, "a text")], SCHEMA), F.lit(False), TOKENIZER)
+    assert seen == [language_model.BATCH_BYTES] and spark.conf.get(name, None) == before
+
+
 @pytest.mark.parametrize("docs", [[], [(2, "only held out")]])
 def test_without_training_texts(spark, docs):
     found = language_model.language_scores(spark.createDataFrame(docs, SCHEMA), F.lit(True), TOKENIZER).collect()
