@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from enrollkit.llm import attention, hashing
 from enrollkit.llm.packing import _tokenizer
 from enrollkit.llm.tables import portions, read_corpus, setting, text_of, written
-from enrollkit.llm.word_tokens import KEPT_SPARINGLY
 
 CLASSES = 64
 ROUNDS = 3
@@ -58,9 +57,10 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
 
-def lower_words(text: str) -> list[str]:
-    """The stretches without ASCII white space, with A-Z as a-z."""
-    return [word.decode() for word in text.encode().lower().split()]
+def lower_words(texts: pa.Array) -> pa.Array:
+    """The stretches without ASCII white space, with A-Z as a-z, each behind a space."""
+    raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return pa.array([b" ".join([b"", *text.lower().split()]) for text in raw], pa.large_binary()).cast(pa.large_string())
 
 
 def _read_texts(texts: DataFrame, tokenizer: str, frequent: pd.DataFrame) -> DataFrame:
@@ -72,9 +72,9 @@ def _read_texts(texts: DataFrame, tokenizer: str, frequent: pd.DataFrame) -> Dat
     keys, logs = np.append(keys[order], 0), np.append(np.log10(frequent["n"].to_numpy(float)[order] + 1), 0)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, _ = _tokenizer(tokenizer, KEPT_SPARINGLY)
+        words, _ = _tokenizer(tokenizer)
         for batch in portions(batches):
-            ids = pa.array(words.of(batch["text"].to_pylist(), parts=lower_words), pa.binary())
+            ids = words.of_array(lower_words(batch["text"])).cast(pa.binary())
             for at, data, bounds in hashing.chunks(batch["text"]):
                 found, ends = hashing.word_hashes(data, bounds)
                 places = np.searchsorted(keys[:-1], found)

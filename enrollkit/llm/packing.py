@@ -18,10 +18,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrollkit.llm.tables import portions, read_corpus, text_of
+from enrollkit.llm.tables import read_corpus, text_of
 from enrollkit.llm.word_tokens import KEPT, WordIds
 
 LENGTH = 1024
@@ -141,23 +142,26 @@ def _tokenizer(path: str, keep: int = KEPT) -> tuple[WordIds, int]:
     return WordIds(encode, keep), array(kind).itemsize
 
 
-def _token_rows(path: str, groups: int, keep: int):
+_NOTHING = pa.scalar(b"", pa.large_binary())
+
+
+def _token_rows(path: str, groups: int):
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, width = _tokenizer(path, keep)
-        end, copies = bytes(width), Counter()
-        for batch in portions(batches):
-            ids = [packed + end for packed in words.of(batch["text"].to_pylist())]
+        words, width = _tokenizer(path)
+        end, copies = pa.scalar(bytes(width), pa.large_binary()), Counter()
+        for batch in batches:
+            ids = pc.binary_join_element_wise(words.of_array(batch["text"]), end, _NOTHING).cast(pa.binary())
             dealt = []
             for row in batch["row"].to_pylist():  # equal rows go to one group after the other
                 dealt.append((row + copies[row]) % groups)
                 copies[row] += 1
-            yield pa.record_batch([pa.array(dealt, pa.int64()), batch["id"], pa.array(ids, pa.binary())], ["grp", "id", "ids"])
+            yield pa.record_batch([pa.array(dealt, pa.int64()), batch["id"], ids], ["grp", "id", "ids"])
 
     return encode
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = LENGTH, docs_per_group: int = DOCS_PER_GROUP, keep: int = KEPT) -> DataFrame:
+                   length: int = LENGTH, docs_per_group: int = DOCS_PER_GROUP) -> DataFrame:
     """Pieces of documents and their places in sequences of at most ``length`` ids.
 
     A document's ids are those that the byte-level BPE file ``tokenizer`` gives its whole text,
@@ -165,13 +169,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     the identifier, start (the document's ids before it), length, ids (little-endian unsigned
     32-bit), doc_tokens, sequence_id, offset in the sequence. Every id is in exactly one piece.
     Rows with equal or null identifiers are packed as documents of their own. No rows in, none out.
-    Each process remembers the ids of about ``keep`` parts of texts: fewer take less memory and more time.
     """
     groups = max(1, -(-docs.count() // docs_per_group))
     keyed = docs.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
     keyed = keyed.select(F.xxhash64("id", "text").alias("row"), "id", "text")
     width = _tokenizer(tokenizer)[1]
-    tokens = keyed.mapInArrow(_token_rows(tokenizer, groups, keep), "grp long, id long, ids binary")
+    tokens = keyed.mapInArrow(_token_rows(tokenizer, groups), "grp long, id long, ids binary")
     pieces = tokens.groupBy("grp").applyInArrow(
         _pack_group(width, length),
         "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -1,104 +1,142 @@
 """Byte-level BPE ids of whole texts from the ids of their distinct words.
 
-The split pattern of these vocabularies always starts a new word at a space or line break that
-stands alone. So a text can be cut there, and the ids of parts seen before looked up. Only new parts are split into words by the pattern, and only
-new words are encoded. Encoded parts are bytes of little-endian ids, which makes the ids of
-a text one join.
+The split pattern of these vocabularies always starts a new word at a space or line break before
+a visible character, and behind a run of letters. So texts are cut there, many at once on their Arrow buffers. Only
+the distinct parts are looked up, and only new ones are split into words by the pattern and encoded. Encoded parts
+are bytes of little-endian ids, so laying them end to end gives the ids of the texts.
 """
 
 from __future__ import annotations
 
-import re
+import string
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: Unicode white space, as a regular-expression class body.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_RUN = re.compile(f"[ \n][{SPACE}]")
-_CUT = re.compile(f" (?=[^{SPACE}])")
+#: What a byte says about where parts begin, as bits: a part may begin with it, if a visible character follows; it
+#: begins such a character; it is a mark, which begins a part behind a letter; it is such a letter.
+_LEADS, _VISIBLE, _MARK, _LETTER = 1, 2, 4, 8
+_KINDS = bytes(_LEADS * (chr(b) in " \n") | _VISIBLE * (chr(b) not in " \t\n\v\f\r") | _MARK * (chr(b) in string.punctuation)
+               | _LETTER * (b < 128 and chr(b).isalpha()) for b in range(256))
+#: What other white space begins with in UTF-8. Some visible characters do as well; no part begins before those.
+_MAYBE_SPACE = np.array([0xC285, 0xC2A0, 0xE19A, 0xE280, 0xE281, 0xE380])
+#: Every character whose UTF-8 begins so is a letter, but for two.
+_LETTERS_FROM, _NO_LETTERS = np.array([0xC3, 0xC4, 0xC5, 0xD0, 0xD1]), np.array([0xC397, 0xC3B7])
 
 #: The pattern whose matches are encoded separately.
 SPLIT = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
-#: A process remembers about so many parts of texts, or a quarter of them where memory is short: that takes a
-#: third more time, and 80 MB instead of 160 MB and more.
-KEPT, KEPT_SPARINGLY = 400_000, 100_000
-#: A word may be followed by a run of these, which is a word of its own.
-_MARKS = ",.;:!?\"()"
-#: Begins a text's first part; no other part can begin so.
-_START = "\n\n"
-
-
-def parts_of(text: str) -> list[str]:
-    """The parts of a text. They stand for themselves after a space, unless they begin with a line
-    break; the first one is marked."""
-    parts = _CUT.split(text) if _RUN.search(text) else text.replace("\n", " \n").split(" ")
-    parts[0] = _START + parts[0]
-    return parts
-
-
-def _words(part: str) -> list[str]:
-    """The words that a part stands for."""
-    core = part.rstrip(_MARKS)
-    if core.isalpha():
-        return [f" {core}", part[len(core):]] if len(core) < len(part) else [f" {core}"]
-    return SPLIT.findall(part[2:] if part[:2] == _START else part if part[:1] == "\n" else f" {part}")
-
-
-class Remembered(dict):
-    """What was looked up lately: at most ``keep`` entries since it last began anew, and those before that.
-
-    An entry of a short word takes about 200 bytes.
-    """
+#: A process remembers the ids of about so many parts of texts, and of as many before them: about 30 bytes each.
+KEPT = 400_000
+#: Texts are cut into parts together up to this many bytes.
+CHUNK_BYTES = 8 << 20
+
+
+def parts_of(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The parts of all texts, which can be split into words one by one, and each text's bounds in them."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    if bounds[0] == bounds[-1]:
+        return texts.slice(0, 0), np.zeros(len(bounds), np.int64)
+    data = data.slice(bounds[0], bounds[-1] - bounds[0])
+    bounds = bounds - bounds[0]
+    raw, kinds = np.frombuffer(data, np.uint8), np.frombuffer(data.to_pybytes().translate(_KINDS), np.uint8)
+    begins = np.zeros(len(raw) + 1, bool)
+    np.not_equal(kinds[:-1] & (kinds[1:] >> 1) & _LEADS, 0, out=begins[:-2])
+    wide = np.flatnonzero(begins[:-2] & (raw[1:] >= 0xC2))
+    pairs = raw[wide + 1].astype(np.int64) << 8 | raw[wide + 2]
+    begins[wide[np.isin(pairs, _MAYBE_SPACE)]] = False
+    begins[bounds[1:] - 1] = False  # nothing of the same text follows
+    begins[1:-1] |= (kinds[1:] & (kinds[:-1] >> 1) & _MARK) != 0
+    wide = np.flatnonzero((kinds[2:] & _MARK != 0) & (raw[1:-1] >= 0x80))
+    pairs = raw[wide].astype(np.int64) << 8 | raw[wide + 1]
+    begins[wide[np.isin(raw[wide], _LETTERS_FROM) & ~np.isin(pairs, _NO_LETTERS)] + 2] = True
+    begins[bounds[:-1]] = True
+    starts = np.flatnonzero(begins[:-1])
+    parts = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(raw))), data)
+    return parts, np.searchsorted(starts, bounds)
+
+
+class Remembered:
+    """The ids of parts looked up lately: about ``keep`` since it last began anew, and those before that."""
 
     def __init__(self, keep: int):
-        super().__init__()
-        self.keep, self.earlier = keep, {}
-
-    def unknown(self, needed: set[str]) -> list[str]:
-        """Those of ``needed`` that have to be worked out and added; all others can be looked up afterwards."""
-        if len(self) > self.keep:
-            self.earlier = dict(self)
-            self.clear()
-        missing = needed.difference(self)
-        known = missing.intersection(self.earlier)
-        self.update(zip(known, map(self.earlier.__getitem__, known)))
-        return list(missing.difference(known))
+        self.keep = keep
+        self.latest = self.earlier = pa.table({"part": pa.array([], pa.large_string()), "ids": pa.array([], pa.large_binary())})
+
+    def __len__(self) -> int:
+        return len(self.latest)
+
+    def of(self, parts: pa.LargeStringArray, encode: Callable[[pa.LargeStringArray], list[bytes]]) -> pa.LargeBinaryArray:
+        """The ids of distinct parts; ``encode`` gives those of new ones."""
+        if len(self.latest) > self.keep:
+            self.latest, self.earlier = self.latest.slice(0, 0), self.latest
+        known = pa.concat_tables([self.latest, self.earlier]).combine_chunks()
+        places = pc.index_in(parts, value_set=known["part"])
+        new = parts.filter(places.is_null())
+        ids = pa.concat_arrays([*known["ids"].chunks, pa.array(encode(new), pa.large_binary())])
+        at = places.fill_null(-1).to_numpy().astype(np.int64)
+        at[at < 0] = len(known) + np.arange(len(new))
+        found = ids.take(pa.array(at))
+        fresh = pa.table({"part": parts, "ids": found}).filter(pa.array(at >= len(self.latest)))
+        self.latest = pa.concat_tables([self.latest, fresh]).combine_chunks()
+        return found
 
 
 class WordIds:
     """Ids of texts, by an ``encode`` that turns a list of words into a list of packed ids.
 
-    It remembers the parts and words of the latest texts, so common ones are encoded once.
+    It remembers the parts of the latest texts, so common ones are encoded once.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], keep: int = KEPT):
-        self.encode, self.chunk = encode, 5 * keep
-        self.parts, self.words = Remembered(keep), Remembered(keep // 2)
+        self.encode, self.chunk, self.parts = encode, 10 * keep, Remembered(keep)
 
-    def of(self, texts: Iterable[str], chunk: int | None = None,
-           parts: Callable[[str], list[str]] = parts_of) -> Iterator[bytes]:
+    def of(self, texts: Iterable[str], chunk: int | None = None) -> Iterator[bytes]:
         """Packed ids of each text. New words are encoded together, ``chunk`` characters of
-        text at a time; by default five for each part that is kept. ``parts`` cuts a text into
-        parts that each follow a space."""
+        text at a time; by default ten for each part that is kept."""
         waiting, size, chunk = [], 0, chunk or self.chunk
         for text in texts:
-            waiting.append(parts(text))
+            waiting.append(text)
             size += len(text)
             if size >= chunk:
-                yield from self._settle(waiting)
+                yield from self.of_array(pa.array(waiting, pa.large_string())).to_pylist()
                 waiting, size = [], 0
-        yield from self._settle(waiting)
-
-    def _settle(self, waiting: list[list[str]]) -> Iterator[bytes]:
-        new = self.parts.unknown(set().union(*waiting))
-        split = [_words(part) for part in new]
-        unknown = self.words.unknown(set().union(*split))
-        self.words.update(zip(unknown, self.encode(unknown)))
-        word, part = self.words.__getitem__, self.parts.__getitem__
-        self.parts.update(zip(new, [b"".join(map(word, words)) for words in split]))
-        for parts in waiting:
-            yield b"".join(map(part, parts))
+        yield from self.of_array(pa.array(waiting, pa.large_string())).to_pylist()
+
+    def of_array(self, texts: pa.Array) -> pa.LargeBinaryArray:
+        """Packed ids of each text of an Arrow array without nulls."""
+        texts = texts.cast(pa.large_string())
+        bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy())])
+        at, found = 0, [pa.array([], pa.large_binary())]
+        while at < len(texts):
+            end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + CHUNK_BYTES, "right")) - 1)
+            found.append(self._ids(texts.slice(at, end - at)))
+            at = end
+        return pa.concat_arrays(found)
+
+    def _ids(self, texts: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        parts, bounds = parts_of(texts)
+        coded = parts.dictionary_encode()
+        ids = self.parts.of(coded.dictionary, self._encode_parts).take(coded.indices)
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64)[bounds] if len(ids) else bounds
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), data])
+
+    def _encode_parts(self, parts: pa.LargeStringArray) -> list[bytes]:
+        """The ids of each part. Most are a single word."""
+        single = pc.match_substring_regex(parts, r"^ ?\pL+$")
+        parts, single = parts.to_numpy(zero_copy_only=False), single.to_numpy(zero_copy_only=False)
+        alone, split = parts[single].tolist(), list(map(SPLIT.findall, parts[~single]))
+        words = list(set().union(*split))
+        ids = self.encode(alone + words)
+        word = dict(zip(words, ids[len(alone):])).__getitem__
+        whole, joined = iter(ids), (b"".join(map(word, found)) for found in split)
+        return [next(whole if one else joined) for one in single.tolist()]

@@ -19,7 +19,7 @@ import pytest
 
 import corpus_pipeline
 from enrollkit.llm import (bpe, chat, exact_dedup, near_dedup, packing, quality_rules, repeated_passages, secrets,
-                           toxicity, warc)
+                           toxicity, warc, word_tokens)
 
 WORDS = [a + b for a in ("ba", "ko", "mi", "ru", "te", "vo") for b in ("lan", "ner", "sop", "tik")]
 COLUMNS = "doc_id long, text string, id string"
@@ -337,6 +337,28 @@ def test_tokenizers_that_remember_little_give_the_same_ids():
     assert len(sparing.parts) + len(sparing.parts.earlier) < 400 < len(packing._tokenizer(path)[0].parts)
 
 
+def test_parts_meet_only_where_words_do():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    from tokenizers import Tokenizer
+
+    draw, letters = random.Random(4), [*"ab1'.,*×éжλ日“—\t\r\xa0\x85\u2003\u3000", " ", " ", "\n", "'s", "µ", "ᚁ"]
+    texts = ["".join(draw.choices(letters, k=draw.randint(0, 30))) for _ in range(5000)]
+    words, width = packing._tokenizer(path)
+    ids = words.of_array(pa.array(["cut off", *texts]).slice(1)).to_pylist()
+    assert [np.frombuffer(some, f"<u{width}").tolist() for some in ids] == [
+        found.ids for found in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+
+
+def test_only_new_parts_of_texts_are_encoded():
+    path, seen = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), []
+    encode = packing._tokenizer(path)[0].encode
+    words = word_tokens.WordIds(lambda some: seen.extend(some) or encode(some))
+    marked = [f"so {word}{mark} {word}é{mark}" for word in WORDS for mark in ("", ",", ".", "?!")]
+    words.of_array(pa.array(marked))
+    words.of_array(pa.array(marked[::-1]))
+    assert sorted(seen) == sorted([*(f" {word}{end}" for word in WORDS for end in ("", "é")), "so", ",", ".", "?!"])
+
+
 def test_equal_documents_are_packed_in_different_groups(spark):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.createDataFrame([(1, "same text")] * 900, "doc_id long, text string").coalesce(1)
