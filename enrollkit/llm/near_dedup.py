@@ -7,8 +7,9 @@ estimate a high similarity closely. Candidates that the estimate clearly rules o
 all others are confirmed on the full sets.
 
 Large groups don't lead to all their pairs. Texts with equal sets count as one. Then each text is
-compared with the best of its candidates among the first texts of its bands, and confirmed links
-are followed. Of the texts whose bands still hold several components, the sets themselves are joined,
+compared with the best of its candidates among the leaders of its bands, and confirmed links
+are followed. A band is led by the text that meets most others in all its bands: of many copies with small changes,
+that is one near the original, which links them directly. Of the texts whose bands still hold several components, the sets themselves are joined,
 rare members first: two sets that overlap enough share a member early in that order, with enough members
 behind it. So texts that are merely alike rarely meet, and no link between components is lost.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from enrollkit.llm.hashing import chunks, constants, mix, shingles, word_hashes
-from enrollkit.llm.tables import portions, read_corpus, stored, text_of
+from enrollkit.llm.tables import portions, read_corpus, text_of, written
 
 #: A pair of similarity 0.8 shares none of the bands with probability (1 - 0.8 ** ROWS) ** BANDS = 3e-6.
 BANDS, ROWS = 32, 5
@@ -124,13 +125,13 @@ def _across(sets: DataFrame, percent: int) -> DataFrame:
     The intersection of two sets can't exceed ``left`` of the first member that they share.
     """
     sized = sets.withColumn("n", (F.octet_length("hashes") / 8).cast("long"))
-    listed = stored(sized.select("id", "component", "n", "hashes").mapInArrow(
+    listed = written(sized.select("id", "component", "n", "hashes").mapInArrow(
         _members, "id long, component long, n long, member long"))
     shared = (listed.groupBy("member").agg(F.count(F.lit(1)).alias("texts"), F.min("component").alias("low"),
                                            F.max("component").alias("high")).filter("low < high"))
     order = Window.partitionBy("id").orderBy(F.desc("texts"), F.desc("member"))
     early = listed.join(shared.select("member", "texts"), "member").withColumn("left", F.row_number().over(order))
-    early = stored(early.filter(100 * F.col("left") >= percent * F.col("n")).drop("texts"))
+    early = written(early.filter(100 * F.col("left") >= percent * F.col("n")).drop("texts"))
     a, b = (early.select("member", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "n", "left")]) for side in "ab")
     # The smaller set of a pair needs more of its own members in the intersection than the larger one.
     a = a.filter((100 + percent) * F.col("left_a") >= 2 * percent * F.col("n_a"))
@@ -146,15 +147,15 @@ def components(links: DataFrame) -> DataFrame:
     Each round takes the smallest label among neighbours, then the label of that label, so that
     the number of rounds grows with the logarithm of a chain's length.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")))
+    both = written(links.select("a", "b").union(links.select("b", "a")))
     labels = both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("component"))
-    labels = stored(labels)
+    labels = written(labels)
     while True:
         near = (both.join(labels, both["b"] == labels["id"]).groupBy("a").agg(F.min("component").alias("near")))
         lower = labels.join(near, labels["id"] == near["a"]).select(
             "id", F.col("component").alias("was"), F.least("component", "near").alias("label"))
         above = labels.select(F.col("id").alias("label"), F.col("component").alias("above"))
-        found = stored(lower.join(above, "label").select("id", "was", F.least("label", "above").alias("component")))
+        found = written(lower.join(above, "label").select("id", "was", F.least("label", "above").alias("component")))
         if found.filter("component < was").isEmpty():
             return found.select("id", "component")
         labels = found.select("id", "component")
@@ -170,15 +171,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     Rows that share an identifier share its component; rows without one keep to themselves (null, kept).
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
-    signed = stored(texts.mapInArrow(
+    signed = written(texts.mapInArrow(
         _sign(words), "id long, n long, same binary, keys array<long>, sketch array<long>"))
     some = signed.filter("n > 0 and id is not null")
     classes = some.groupBy("same").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("rows"))
-    firsts = stored(some.groupBy("same").agg(F.min(F.struct("id", "n", "sketch", "keys")).alias("of"))
+    firsts = written(some.groupBy("same").agg(F.min(F.struct("id", "n", "sketch", "keys")).alias("of"))
                     .select("of.*"))
     bands = firsts.select("id", F.explode("keys").alias("key"))
-    shared = bands.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).filter("leader < last")
-    shared = stored(bands.join(shared.drop("last"), "key"))
+    sizes = bands.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+    shared = written(bands.join(sizes, "key"))
+    # Of texts that meet equally many others, the one with the smallest identifier leads.
+    order = F.struct("met", -F.col("id"), "id")
+    ranked = shared.join(shared.groupBy("id").agg(F.sum("texts").alias("met")), "id")
+    leaders = ranked.groupBy("key").agg(F.max(order)["id"].alias("leader"))
+    shared = shared.drop("texts")
     sketches = firsts.select("id", "n", "sketch")
 
     def with_sketches(pairs: DataFrame) -> DataFrame:
@@ -187,22 +193,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         return pairs.filter(_plausible(percent))
 
     members = shared.select("id").distinct()
-    sets = stored(texts.join(members, "id").dropDuplicates(["id"]).mapInArrow(_list_sets(words), "id long, hashes binary"))
+    sets = written(texts.join(members, "id").dropDuplicates(["id"]).mapInArrow(_list_sets(words), "id long, hashes binary"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         for side in "ab":
             pairs = pairs.join(sets.toDF(side, f"hashes_{side}"), side)
         return pairs.mapInArrow(_confirm(percent), "a long, b long")
 
-    stars = shared.filter("leader < id").select(F.col("leader").alias("a"), F.col("id").alias("b")).groupBy("a", "b").count()
+    stars = shared.join(leaders, "key").filter("leader <> id").select(F.col("leader").alias("a"), F.col("id").alias("b")).groupBy("a", "b").count()
     best = with_sketches(stars.groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a")))
-    links = stored(confirmed(best.select("a", "b")))
+    links = written(confirmed(best.select("a", "b")))
     known = components(links)
     placed = shared.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     open_ = placed.join(mixed.select("key"), "key").select("id", "component").distinct()
     rest = confirmed(_across(sets.join(open_, "id"), percent))
-    found = components(stored(links.union(rest)))
+    found = components(written(links.union(rest)))
 
     classes = classes.join(found, classes["first"] == found["id"], "left").select(
         "same", F.coalesce("component", "first").alias("component_id"), "rows")

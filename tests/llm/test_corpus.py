@@ -95,6 +95,20 @@ def test_alike_texts_without_links_are_rarely_compared(spark):
     assert {r["id"]: r["component_id"] for r in found} == lowest
 
 
+def test_copies_with_small_changes_are_linked_by_their_original(spark, monkeypatch):
+    draw, base, left = random.Random(5), prose(22, 400).split(), []
+    rows = [(100, " ".join(base))]
+    for i in range(30):  # each is linked with the original, hardly any with each other
+        words = list(base)
+        for place in range(draw.randrange(20), 400, 66):
+            words[place] = f"new{draw.randrange(10**9)}"
+        rows.append((i, " ".join(words)))
+    across = near_dedup._across
+    monkeypatch.setattr(near_dedup, "_across", lambda sets, percent: left.append(sets.count()) or across(sets, percent))
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {0} and left == [0]
+
+
 def test_components_follow_long_chains(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 101)]
     got = near_dedup.components(spark.createDataFrame(links, "a long, b long")).collect()
